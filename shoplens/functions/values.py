@@ -27,8 +27,9 @@ def mask_prefix(value: Column) -> Column:
 
 
 def parse_age(text: Column) -> Column:
-    """The integer in the text after trimming white space, else null."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("int")
+    """The integer in the text after trimming white space, else null ('', 'unknown', '4.5' give null)."""
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int"))
 
 
 def share_pct(hits: Column, total: Column) -> Column:

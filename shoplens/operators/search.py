@@ -15,7 +15,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import text as X
@@ -99,19 +99,19 @@ def scored_search(sales: DataFrame, day: str, keyword: str | None, pattern: str
     return joined.drop("_n", "_avg", *[f"_df{i}" for i in range(len(terms))])
 
 
-def rank_order() -> list[Column]:
-    return [F.round(F.col("score"), 6).desc(), *[F.col(c).asc_nulls_first() for c in TIE_BREAK]]
+def rank_order(extra: Sequence[str] = ()) -> list[Column]:
+    """Score rounded to 6 places, descending, then user and SKU; ``extra`` columns fix remaining ties."""
+    return [F.round(F.col("score"), 6).desc(), *[F.col(c).asc_nulls_first() for c in [*TIE_BREAK, *extra]]]
 
 
-def page(ranked: DataFrame, page_no: int, size: int) -> DataFrame:
+def page(ranked: DataFrame, page_no: int, size: int, extra: Sequence[str] = ()) -> DataFrame:
     """Ranks (page_no-1)*size+1 .. page_no*size.  Plans as a top-k (TakeOrderedAndProject)."""
     if page_no < 1 or size < 1:
         raise ValueError("page numbers start at 1 and sizes at 1")
     first = (page_no - 1) * size
-    top = ranked.orderBy(*rank_order()).limit(first + size)
-    from pyspark.sql import Window
-
-    w = Window.orderBy(*rank_order())
+    top = ranked.orderBy(*rank_order(extra)).limit(first + size)
+    # At most page_no * size rows reach this window.
+    w = Window.orderBy(*rank_order(extra))
     return top.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") > F.lit(first))
 
 
