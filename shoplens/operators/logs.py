@@ -25,8 +25,16 @@ EVENT_INT_FIELDS = ["pgid", "npgid", "itemid"]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``obj`` (the body as a VARIANT object, null when invalid) and ``ts`` (server epoch ms)."""
-    return lines.withColumn("obj", L.parse_object(F.col("body"))).withColumn("ts", T.epoch_ms(F.col("received_at")))
+    """Replaces ``body`` with ``obj`` (the body as a VARIANT object, null when invalid) and adds ``ts``.
+
+    The parse sits inside a one-element generator.  Without it the optimizer
+    copies the parse expression into every filter pushed below the projection,
+    and each body is parsed several times.
+    """
+    others = [c for c in lines.columns if c != "body"]
+    return lines.select(*others, F.explode(F.array(L.parse_object(F.col("body")))).alias("obj")).withColumn(
+        "ts", T.epoch_ms(F.col("received_at"))
+    )
 
 
 def reject_bad_lines(lines: DataFrame) -> DataFrame:

@@ -24,8 +24,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy batch input over all cores when its files give fewer splits than cores.
+
+    Large inputs already have many splits and pass through unchanged; a small
+    input held in one row group would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def app_log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, APP_LOG_LINES)
+    return spread(read_table(spark, base, APP_LOG_LINES))
 
 
 def binlog_entries(spark: SparkSession, base: str) -> DataFrame:
