@@ -140,3 +140,181 @@ def facet(hits: DataFrame, column: str, size: int = 100) -> DataFrame:
     value = F.col(column).cast("string")
     counts = hits.where(F.col(column).isNotNull()).groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("hits"))
     return counts.orderBy(F.col("hits").desc(), F.col("value").asc()).limit(size)
+
+
+def sharded_terms(hits: DataFrame, column: str, size: int = 100, shard_size: int | None = None) -> DataFrame:
+    """Approximate top buckets the way a sharded terms count computes them.
+
+    Each input partition (a shard) counts its values and keeps only its
+    ``shard_size`` largest buckets; the shards' lists are summed and the
+    ``size`` largest kept.  Only shards x shard_size rows are shuffled,
+    whatever the number of distinct values.  A bucket's estimate misses at
+    most the counts it had on shards where it was not in the top list, so
+    the error stays below total / shard_size.
+    """
+    import pandas as pd
+
+    shard_size = shard_size or int(size * 1.5 + 10)
+    values = hits.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("value"))
+
+    def top_of_shard(batches):
+        counts = None
+        for pdf in batches:
+            vc = pdf["value"].value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        top = counts.sort_values(ascending=False, kind="stable").head(shard_size)
+        yield pd.DataFrame({"value": top.index.astype(str), "n": top.to_numpy().astype("int64")})
+
+    shard_tops = values.mapInPandas(top_of_shard, "value string, n long")
+    merged = shard_tops.groupBy("value").agg(F.sum("n").cast("double").alias("est_hits"))
+    return merged.orderBy(F.col("est_hits").desc(), F.col("value").asc()).limit(size)
+
+
+def title_band_counts(sales: DataFrame) -> DataFrame:
+    """Per (dt, sku_name): row count and age-band and gender counts.
+
+    Matching depends on the title only, so many requests can be answered from
+    these per-title counts.  The aggregate is partial before the shuffle, so
+    one title that sells far more than the rest costs one row per map task.
+    """
+    age = V.parse_age(F.col("user_age"))
+    g = F.col("user_gender")
+    bands = []
+    for name, lo, hi in AGE_BANDS:
+        cond = age.isNotNull()
+        if lo is not None:
+            cond = cond & (age >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (age < F.lit(hi))
+        bands.append(F.count_if(cond).alias(name))
+    return sales.groupBy("dt", "sku_name").agg(
+        F.count(F.lit(1)).alias("total"), *bands,
+        F.count_if(g == F.lit("M")).alias("male"),
+        F.count_if(g.isNotNull() & (g != F.lit("M"))).alias("female"),
+    )
+
+
+def join_titles(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on (dt, sku_name) where a null title equals a null title (a blank keyword matches those rows too)."""
+    r = right.withColumnRenamed("dt", "_dt").withColumnRenamed("sku_name", "_sku_name")
+    cond = (left["dt"] == r["_dt"]) & left["sku_name"].eqNullSafe(r["_sku_name"])
+    return left.join(r, cond).drop("_dt", "_sku_name")
+
+
+BAND_COLUMNS = ["total", "under_20", "20_to_29", "30_and_over", "male", "female"]
+
+
+def request_terms(requests: DataFrame, pattern: str = X.TOKEN_PATTERN) -> DataFrame:
+    """Requests with ``q`` (distinct keyword tokens) and ``blank``."""
+    return requests.select(
+        "*",
+        F.array_distinct(X.tokens_with_pattern(F.col("keyword"), pattern)).alias("q"),
+        X.is_blank(F.col("keyword")).alias("blank"),
+    )
+
+
+def matched_titles(requests: DataFrame, titles: DataFrame, pattern: str = X.TOKEN_PATTERN) -> DataFrame:
+    """(request_id, dt, sku_name) for every title of the request's day holding all its tokens.
+
+    An inverted-index join: request tokens meet title tokens on (dt, token),
+    and a title matches when it met every distinct token.  Blank keywords
+    match every title of the day; non-blank keywords without tokens match none.
+    """
+    req = request_terms(requests, pattern)
+    title_tokens = titles.select("dt", "sku_name", F.explode(F.array_distinct(
+        X.tokens_with_pattern(F.col("sku_name"), pattern))).alias("token"))
+    keyed = req.where(~F.col("blank") & (F.size("q") > 0)).select(
+        "request_id", "dt", F.size("q").alias("n_q"), F.explode("q").alias("token"))
+    by_tokens = (
+        keyed.join(title_tokens, ["dt", "token"])
+        .groupBy("request_id", "dt", "sku_name", "n_q")
+        .agg(F.count(F.lit(1)).alias("m"))
+        .where(F.col("m") == F.col("n_q"))
+        .select("request_id", "dt", "sku_name")
+    )
+    whole_day = req.where(F.col("blank")).select("request_id", "dt").join(titles.select("dt", "sku_name"), "dt")
+    return by_tokens.unionByName(whole_day)
+
+
+def answer_requests(requests: DataFrame, sales: DataFrame, pattern: str = X.TOKEN_PATTERN) -> DataFrame:
+    """Per request: total hits and the five share percentages (age bands, then gender)."""
+    days = requests.select("dt").distinct()
+    titles = title_band_counts(sales.join(days, "dt", "left_semi"))
+    matched = matched_titles(requests, titles, pattern)
+    sums = join_titles(matched, titles).groupBy("request_id").agg(
+        *[F.sum(c).alias(c) for c in BAND_COLUMNS]
+    )
+    answered = requests.select("request_id").join(sums, "request_id", "left")
+    total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
+    return answered.select(
+        "request_id",
+        total.alias("total"),
+        V.share_pct(F.coalesce(F.col("under_20"), F.lit(0)), total).alias("under_20"),
+        V.share_pct(F.coalesce(F.col("20_to_29"), F.lit(0)), total).alias("age_20_to_29"),
+        V.share_pct(F.coalesce(F.col("30_and_over"), F.lit(0)), total).alias("age_30_and_over"),
+        V.share_pct(F.coalesce(F.col("male"), F.lit(0)), total).alias("male"),
+        V.share_pct(F.coalesce(F.col("female"), F.lit(0)), total).alias("female"),
+    )
+
+
+def scored_titles(requests: DataFrame, sales: DataFrame, pattern: str = X.TOKEN_PATTERN) -> DataFrame:
+    """(request_id, dt, sku_name, score): BM25 of each matching title for each request.
+
+    Every quantity BM25 needs is per title or per (day, token), so scores are
+    computed once per distinct title, not once per sale row.
+    """
+    days = requests.select("dt").distinct()
+    day_sales = sales.join(days, "dt", "left_semi")
+    titles = day_sales.groupBy("dt", "sku_name").agg(F.count(F.lit(1)).alias("rows"))
+    titles = titles.withColumn("tokens", X.tokens_with_pattern(F.col("sku_name"), pattern))
+    day_stats = titles.groupBy("dt").agg(
+        F.sum("rows").cast("double").alias("n_docs"),
+        (F.sum(F.col("rows") * F.size("tokens")) / F.sum("rows")).alias("avg_len"),
+    )
+    doc_freq = (
+        titles.select("dt", "rows", F.explode(F.array_distinct("tokens")).alias("token"))
+        .groupBy("dt", "token").agg(F.sum("rows").cast("double").alias("df"))
+    )
+    term_freq = titles.select("dt", "sku_name", F.size("tokens").cast("double").alias("len"),
+                              F.explode("tokens").alias("token")).groupBy("dt", "sku_name", "len", "token").agg(
+        F.count(F.lit(1)).cast("double").alias("f"))
+    req = request_terms(requests, pattern)
+    keyed = req.where(~F.col("blank") & (F.size("q") > 0)).select(
+        "request_id", "dt", F.size("q").alias("n_q"), F.explode("q").alias("token"))
+    idf = F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
+    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("len") / F.col("avg_len"))
+    term_score = idf * F.col("f") * F.lit(K1 + 1) / (F.col("f") + norm)
+    by_tokens = (
+        keyed.join(term_freq, ["dt", "token"])
+        .join(doc_freq, ["dt", "token"])
+        .join(day_stats, "dt")
+        .groupBy("request_id", "dt", "sku_name", "n_q")
+        .agg(F.count(F.lit(1)).alias("m"), F.sum(term_score).alias("score"))
+        .where(F.col("m") == F.col("n_q"))
+        .select("request_id", "dt", "sku_name", "score")
+    )
+    whole_day = req.where(F.col("blank")).select("request_id", "dt").join(
+        titles.select("dt", "sku_name"), "dt").withColumn("score", F.lit(0.0))
+    return by_tokens.unionByName(whole_day)
+
+
+def request_pages(requests: DataFrame, sales: DataFrame, tie_break: Sequence[str] = (),
+                  pattern: str = X.TOKEN_PATTERN) -> DataFrame:
+    """Each request's requested page of ranked hits (requests need start_page >= 1).
+
+    The deepest page bounds how many rows any request needs; that bound is a
+    literal, so Spark keeps a per-partition top-k before the shuffle
+    (WindowGroupLimit) even for a request that matches a whole day.
+    """
+    deepest = requests.agg(F.max(F.col("start_page") * F.col("page_size"))).first()[0] or 0
+    scores = scored_titles(requests, sales, pattern)
+    rows = join_titles(scores, sales.join(requests.select("dt").distinct(), "dt", "left_semi"))
+    w = Window.partitionBy("request_id").orderBy(*rank_order(tie_break))
+    ranked = rows.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= F.lit(int(deepest)))
+    bounds = requests.select("request_id", "start_page", "page_size")
+    return ranked.join(bounds, "request_id").where(
+        (F.col("rank") > (F.col("start_page") - 1) * F.col("page_size"))
+        & (F.col("rank") <= F.col("start_page") * F.col("page_size"))
+    )

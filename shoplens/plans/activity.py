@@ -190,3 +190,11 @@ def _received_on(lines: DataFrame, days) -> DataFrame:
         end = F.lit(f"{_shift(day, 1)}T00:00:00Z").cast("timestamp")
         cond = cond | ((F.col("received_at") >= start) & (F.col("received_at") < end))
     return lines.where(cond)
+
+
+def approx_dau_by_day(spark: SparkSession, base: str, relative_error: float = 0.01) -> DataFrame:
+    """Daily active devices estimated with HyperLogLog++ (partial sketches merge before the shuffle)."""
+    keys = LG.startup_keys(_lines(spark, base))
+    return keys.groupBy("log_date").agg(
+        F.approx_count_distinct("mid", rsd=relative_error).cast("double").alias("est_devices")
+    )
