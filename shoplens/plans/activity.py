@@ -198,3 +198,44 @@ def approx_dau_by_day(spark: SparkSession, base: str, relative_error: float = 0.
     return keys.groupBy("log_date").agg(
         F.approx_count_distinct("mid", rsd=relative_error).cast("double").alias("est_devices")
     )
+
+
+def thirds(lines: DataFrame) -> list[int]:
+    """Two line_id cut points splitting the id range into three loads (one small aggregate)."""
+    lo, hi = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    if lo is None:
+        return []
+    return [lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3]
+
+
+def dau_incremental_load(spark: SparkSession, base: str, cut_points: list[int] | None = None,
+                         table: str | None = None) -> DataFrame:
+    """Load startups in successive line_id ranges, appending only devices not yet seen that day."""
+    from shoplens.operators import device_table as DT
+    from shoplens.session import run_dir
+
+    lines = tables.read_table(spark, base, tables.APP_LOG_LINES)
+    cuts = thirds(lines) if cut_points is None else sorted(cut_points)
+    table = table or run_dir(spark, "daily_devices_loaded")
+    bounds = [None, *cuts, None]
+    for k in range(1, len(bounds)):
+        lo, hi = bounds[k - 1], bounds[k]
+        part = lines
+        if lo is not None:
+            part = part.where(F.col("line_id") > F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col("line_id") <= F.lit(hi))
+        DT.load_increment(LG.startup_keys(tables.spread(part)), table, k)
+    return DT.read_loads(spark, table)
+
+
+def dau_backfill(spark: SparkSession, base: str, days: tuple[str, ...] = BACKFILL_DAYS,
+                 table: str | None = None) -> DataFrame:
+    """Recompute exact daily-device rows for ``days`` and replace those partitions; returns those days."""
+    from shoplens.operators import device_table as DT
+    from shoplens.session import run_dir
+
+    table = table or run_dir(spark, "daily_devices")
+    startups = LG.startup_keys(_received_on(_lines(spark, base), list(days)))
+    DT.backfill_days(startups, list(days), table)
+    return DT.read_devices(spark, table).where(F.col("log_date").isin(*[F.to_date(F.lit(d)) for d in days]))
