@@ -1,0 +1,29 @@
+"""An append-only changelog of keyed values written from update-mode queries.
+
+Each micro-batch writes the rows whose value changed into its own
+``batch_id`` folder, overwriting it when a batch is replayed after a failure,
+so the log is exactly-once.  Readers take the latest value of each key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def writer(path: str):
+    """A ``foreachBatch`` function that stores each batch's changed rows under its batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The latest value of every key across all batches."""
+    log = spark.read.schema(f"{schema}, batch_id long").parquet(path)
+    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
+    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
