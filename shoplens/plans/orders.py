@@ -124,6 +124,6 @@ def order_rejects(spark: SparkSession, base: str) -> DataFrame:
     return C.rejected_orders(_entries(spark, base))
 
 
-def change_feed_to_order_topic(spark: SparkSession, base: str) -> DataFrame:
+def order_topic_messages(spark: SparkSession, base: str) -> DataFrame:
     """Each inserted order image as one camelCase JSON message (the order topic's payload)."""
     return C.images_to_json(_entries(spark, base))

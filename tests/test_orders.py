@@ -34,7 +34,7 @@ def test_matches_sql(spark, base, name, job, sql):
 
 def test_relay_messages_parse_to_the_same_objects(spark):
     base = sf_dir("0.01")
-    got = {(r.entry_id, r.row_pos): json.loads(r.value) for r in O.change_feed_to_order_topic(spark, base).collect()}
+    got = {(r.entry_id, r.row_pos): json.loads(r.value) for r in O.order_topic_messages(spark, base).collect()}
     want = {(e, p): json.loads(v) for e, p, v in duck(base).sql(O.CHANGE_FEED_TO_ORDER_TOPIC_SQL).fetchall()}
     assert got == want
     assert all(isinstance(v, str) for obj in got.values() for v in obj.values())

@@ -56,7 +56,7 @@ def test_live_hourly_order_amount_matches_sql(spark, base):
 
 def test_relay_publishes_each_image_once(spark, base):
     got = ST.change_feed_to_order_topic(spark, base, slices=3)
-    batch = O.change_feed_to_order_topic(spark, base)
+    batch = O.order_topic_messages(spark, base)
     a = sorted((r.entry_id, r.row_pos, json.dumps(json.loads(r.value), sort_keys=True)) for r in got.collect())
     b = sorted((r.entry_id, r.row_pos, json.dumps(json.loads(r.value), sort_keys=True)) for r in batch.collect())
     assert a == b
