@@ -4,10 +4,12 @@ A device (``mid``) is active on a UTC day when it has a startup line that
 day.  Its first startup of the day is the earliest by ``received_at``, ties
 by the smallest ``line_id``.
 
-Dedup is a hash aggregate keyed by (log_date, mid) whose value is the
-minimum of a struct that starts with the ordering fields.  Unlike a window
-over the group, the aggregate combines rows map-side before the shuffle, so
-a device that posts a third of all lines costs one row per map task.
+Dedup is an aggregate keyed by (log_date, mid) whose value is the minimum of
+a struct that starts with the ordering fields.  Unlike a window over the
+group, the aggregate combines rows map-side before the shuffle, so a device
+that posts a third of all lines costs one row per map task.  (A struct
+buffer makes it a sort-based aggregate; counting jobs that need only the
+first time use a plain min, a hash aggregate.)
 """
 
 from __future__ import annotations
@@ -40,10 +42,14 @@ def first_startup_per_device(startups: DataFrame, payload: Sequence[str] = ()) -
 
 
 def first_hour_per_device(startups: DataFrame) -> DataFrame:
-    """Narrow dedup for hourly counts: (log_date, mid, log_hour) of the first startup."""
-    first = F.min(F.struct("received_at", "ts")).alias("first")
+    """Narrow dedup for hourly counts: (log_date, mid, log_hour) of the first startup.
+
+    Only the earliest time matters here, so the aggregate is a plain min of a
+    timestamp: a hash aggregate with a fixed-width buffer.
+    """
+    first = F.min("received_at").alias("first")
     return startups.groupBy(*DAY_KEYS).agg(first).select(
-        *DAY_KEYS, T.utc_hour(F.col("first.ts")).alias("log_hour")
+        *DAY_KEYS, T.utc_hour(T.epoch_ms(F.col("first"))).alias("log_hour")
     )
 
 

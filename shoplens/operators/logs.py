@@ -60,10 +60,19 @@ def stamp_and_route(lines: DataFrame) -> DataFrame:
     )
 
 
+def may_be_startup(body: F.Column) -> F.Column:
+    """Cheap text test every startup body passes: the word appears literally, or the body has escapes.
+
+    Dropping the other lines before the JSON parse skips most of the parsing.
+    """
+    return body.contains("startup") | body.contains("\\")
+
+
 def startup_rows(lines: DataFrame) -> DataFrame:
     """Typed startup rows: line_id, mid, uid, os, area, ch, vs, app_id, ts, log_date, log_hour,
     log_hour_minute, plus received_at (full precision, for ordering)."""
-    parsed = parse_lines(lines.select("line_id", "received_at", "body"))
+    candidates = lines.select("line_id", "received_at", "body").where(may_be_startup(F.col("body")))
+    parsed = parse_lines(candidates)
     obj = F.col("obj")
     return parsed.where(L.is_startup(obj)).select(
         "line_id",
@@ -79,7 +88,8 @@ def startup_rows(lines: DataFrame) -> DataFrame:
 
 def startup_keys(lines: DataFrame) -> DataFrame:
     """The narrow form of startup rows that counting jobs need: line_id, received_at, mid, ts, log_date."""
-    parsed = parse_lines(lines.select("line_id", "received_at", "body"))
+    candidates = lines.select("line_id", "received_at", "body").where(may_be_startup(F.col("body")))
+    parsed = parse_lines(candidates)
     obj = F.col("obj")
     return parsed.where(L.is_startup(obj)).select(
         "line_id",

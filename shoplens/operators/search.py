@@ -6,8 +6,8 @@ whole day; a non-blank keyword without tokens matches nothing.
 
 Relevance is BM25 (k1 = 1.2, b = 0.75) with statistics taken from all rows
 of the day.  The keyword is a literal, so its tokens are known when the plan
-is built: the day's statistics are one conditional aggregate (a single row,
-joined to the hits by broadcast) and paging is a top-k.
+is built: the day's statistics are one conditional aggregate read through
+scalar subqueries, and paging is a top-k.
 """
 
 from __future__ import annotations
@@ -81,22 +81,23 @@ def scored_search(sales: DataFrame, day: str, keyword: str | None, pattern: str
         return hits.withColumn("score", F.lit(0.0))
     terms = list(dict.fromkeys(q))
     stats = day_df.agg(
-        F.count(F.lit(1)).cast("double").alias("_n"),
-        F.avg(F.size("tokens").cast("double")).alias("_avg"),
-        *[F.sum(F.array_contains("tokens", F.lit(t)).cast("long")).cast("double").alias(f"_df{i}")
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.avg(F.size("tokens").cast("double")).alias("avg"),
+        *[F.sum(F.array_contains("tokens", F.lit(t)).cast("long")).cast("double").alias(f"df{i}")
           for i, t in enumerate(terms)],
     )
+    # Day statistics enter as scalar subqueries over one aggregate (Spark merges them into one).
+    n_docs = stats.select("n").scalar()
+    avg_len = stats.select("avg").scalar()
     length = F.size("tokens").cast("double")
-    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * length / F.col("_avg"))
+    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * length / avg_len)
     score = F.lit(0.0)
     for i, t in enumerate(terms):
-        dfv = F.col(f"_df{i}")
-        idf = F.log(F.lit(1.0) + (F.col("_n") - dfv + F.lit(0.5)) / (dfv + F.lit(0.5)))
+        dfv = stats.select(f"df{i}").scalar()
+        idf = F.log(F.lit(1.0) + (n_docs - dfv + F.lit(0.5)) / (dfv + F.lit(0.5)))
         tf = term_count(F.col("tokens"), t)
         score = score + idf * tf * F.lit(K1 + 1) / (tf + norm)
-    # The statistics frame is exactly one row, so a broadcast is safe at any scale.
-    joined = hits.crossJoin(F.broadcast(stats)).withColumn("score", score)
-    return joined.drop("_n", "_avg", *[f"_df{i}" for i in range(len(terms))])
+    return hits.withColumn("score", score)
 
 
 def rank_order(extra: Sequence[str] = ()) -> list[Column]:

@@ -146,8 +146,10 @@ def sale_detail_search_service(spark: SparkSession, base: str, day: str = DEMO_D
     detail = page.agg(F.array_sort(F.collect_list(F.struct(
         "rank", "score", "user_id", "sku_id", "sku_name", "user_gender", "user_age",
         F.col("order_amount").cast("double").alias("order_amount"), "dt"))).alias("detail"))
-    return total.crossJoin(facet).crossJoin(detail).select(
-        F.lit(day).alias("dt"), F.lit(keyword).alias("keyword"), "total",
-        F.coalesce("facet", F.array().cast("array<struct<value:string,hits:bigint>>")).alias("facet"),
-        F.coalesce("detail", F.array()).alias("detail"),
+    return spark.range(1).select(
+        F.lit(day).alias("dt"), F.lit(keyword).cast("string").alias("keyword"),
+        total.select("total").scalar().alias("total"),
+        F.coalesce(facet.select("facet").scalar(), F.array().cast("array<struct<value:string,hits:bigint>>"))
+        .alias("facet"),
+        detail.select("detail").scalar().alias("detail"),
     )
