@@ -69,6 +69,11 @@ FROM c
 """.replace("__PATTERN__", SQL_TOKEN_PATTERN)
 
 
+REJECTED_SEARCH_REQUESTS_SQL = """
+SELECT request_id, 'start_page must be at least 1' AS reason FROM search_requests WHERE NOT (start_page >= 1)
+"""
+
+
 def _sales(spark: SparkSession, base: str) -> DataFrame:
     return tables.sale_detail(spark, base)
 
