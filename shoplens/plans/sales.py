@@ -226,3 +226,32 @@ def sale_detail_report(spark: SparkSession, base: str, day: str = DEMO_DAY, keyw
     day_rows = E.read_search_table(spark, search_table).withColumn("user_age", F.col("user_age").cast("string"))
     hits = S.search(day_rows, day, keyword)
     return _report_rows(S.band_counts(hits))
+
+
+def sale_detail_response(spark: SparkSession, base: str, day: str = DEMO_DAY, keyword: str | None = DEMO_KEYWORD,
+                         page_no: int = 1, size: int = 10) -> DataFrame:
+    """The dashboard's whole answer as one row: total, share groups (age first, gender second) and the page.
+
+    Every part is bounded (one aggregate row, five shares, ``size`` rows), so
+    it is gathered with scalar subqueries into a single row.
+    """
+    search_table = run_dir(spark, "search_table")
+    E.export_day(_sales(spark, base), day, search_table)
+    shares = sale_detail_report(spark, base, day, keyword, search_table)
+    option = F.struct(F.col("name"), F.col("pct").alias("value"))
+    groups = shares.groupBy("grp").agg(F.min("pos").alias("pos"), F.array_sort(F.collect_list(
+        F.struct("pos", option.alias("option")))).alias("opts"))
+    stat = groups.agg(F.array_sort(F.collect_list(F.struct(
+        "pos", F.col("grp").alias("title"), F.transform("opts", lambda o: o["option"]).alias("options")))).alias("s"))
+    stat = stat.select(F.transform("s", lambda g: F.struct(g["title"].alias("title"), g["options"].alias("options")))
+                       .alias("stat"))
+    rows = E.read_search_table(spark, search_table).withColumn("user_age", F.col("user_age").cast("string"))
+    page = S.page(S.scored_search(rows, day, keyword), page_no, size, PAGE_TIE_BREAK)
+    detail = page.agg(F.array_sort(F.collect_list(F.struct(
+        "rank", "score", "user_id", "sku_id", "sku_name", "user_gender", "user_age",
+        F.col("order_amount").cast("double").alias("order_amount"), "dt"))).alias("detail"))
+    return spark.range(1).select(
+        shares.agg(F.max("total")).scalar().alias("total"),
+        stat.select("stat").scalar().alias("stat"),
+        F.coalesce(detail.select("detail").scalar(), F.array()).alias("detail"),
+    )

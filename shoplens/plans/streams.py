@@ -22,6 +22,7 @@ from shoplens.streaming import collector as SC
 from shoplens.streaming import devices as SD
 from shoplens.streaming import orders as SO
 from shoplens.streaming.replay import replay, run_available
+from shoplens.streaming.topics import write_topic
 
 SLICES = 4
 
@@ -119,14 +120,20 @@ def live_hourly_order_amount(spark: SparkSession, base: str, slices: int = SLICE
                          F.coalesce(V.cents(F.col("amount")), F.lit(0.0)).alias("order_amount"))
 
 
-def collect_app_logs(spark: SparkSession, base: str, slices: int = SLICES) -> DataFrame:
-    """The collector: stamped lines published by topic, a daily text archive and a quarantine."""
+def collect_app_logs(spark: SparkSession, base: str, slices: int = SLICES, topic_format: str = "parquet",
+                     topic_options: dict | None = None) -> DataFrame:
+    """The collector: stamped lines published by topic, a daily text archive and a quarantine.
+
+    With ``topic_format="kafka"`` the lines go to Kafka topics named by the
+    ``topic`` column; the result then reads the folder topics only when they exist.
+    """
     root = run_dir(spark, "collector")
     lines = tables.read_table(spark, base, tables.APP_LOG_LINES)
 
     def run_once() -> None:
         feed = _feed(spark, lines, f"{root}/feed")
-        run_available(_file_sink(SC.published(feed), f"{root}/topics", f"{root}/ckpt/topics", "topic"))
+        run_available(write_topic(SC.published(feed), f"{root}/ckpt/topics", topic_format, topic_options,
+                                  f"{root}/topics"))
         run_available(_file_sink(SC.archived(feed), f"{root}/archive", f"{root}/ckpt/archive", "log_date", "text"))
         run_available(_file_sink(SC.quarantined(feed), f"{root}/quarantine", f"{root}/ckpt/quarantine", None))
 
@@ -135,14 +142,15 @@ def collect_app_logs(spark: SparkSession, base: str, slices: int = SLICES) -> Da
     return topics.select("line_id", "topic", "ts", "log_date", "value")
 
 
-def change_feed_to_order_topic(spark: SparkSession, base: str, slices: int = SLICES) -> DataFrame:
+def change_feed_to_order_topic(spark: SparkSession, base: str, slices: int = SLICES, topic_format: str = "parquet",
+                               topic_options: dict | None = None) -> DataFrame:
     """The change-feed relay: each inserted order image published once to the order topic."""
     root = run_dir(spark, "order_relay")
     entries = tables.read_table(spark, base, tables.BINLOG_ENTRIES)
 
     def run_once() -> None:
         messages = SO.relay_messages(_feed(spark, entries, f"{root}/feed"))
-        run_available(_file_sink(messages, f"{root}/topics", f"{root}/ckpt/topics", "topic"))
+        run_available(write_topic(messages, f"{root}/ckpt/topics", topic_format, topic_options, f"{root}/topics"))
 
     replay(entries, "entry_id", f"{root}/feed", slices, run_once)
     published = spark.read.schema("entry_id long, row_pos int, value string, topic string").parquet(f"{root}/topics")

@@ -23,8 +23,8 @@ def read_topic(spark: SparkSession, topic: str, format: str = "kafka", options:
 def write_topic(messages: DataFrame, checkpoint: str, format: str = "kafka", options: dict | None = None,
                 path: str | None = None) -> DataStreamWriter:
     """Publish rows with ``topic`` and ``value`` columns (other columns are kept in file sinks)."""
-    writer = messages.writeStream.format(format).options(**(options or {})).option("checkpointLocation", checkpoint)
     if format == "kafka":
         return messages.select("topic", "value").writeStream.format("kafka").options(**(options or {})).option(
             "checkpointLocation", checkpoint)
-    return writer.partitionBy("topic").option("path", path)
+    writer = messages.writeStream.format(format).options(**(options or {})).option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").partitionBy("topic").option("path", path)

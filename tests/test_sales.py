@@ -96,3 +96,15 @@ def test_export_rerun_and_empty_day(spark, tmp_path):
         assert E.export_day(sales, "2024-01-01", path) == 0
     assert caught
     assert sorted(map(tuple, E.read_search_table(spark, path).collect()), key=repr) == first
+
+
+def test_sale_detail_response_holds_report_and_page(spark):
+    base = sf_dir("0.01")
+    row = SA.sale_detail_response(spark, base, D, K, 1, 5).first()
+    report = {r.name: r.pct for r in SA.sale_detail_report(spark, base, D, K).collect()}
+    assert row.total == SA.search_sales(spark, base, D, K).count()
+    assert [g.title for g in row.stat] == ["age", "gender"]
+    assert [o.name for o in row.stat[0].options] == ["under_20", "20_to_29", "30_and_over"]
+    assert {o.name: o.value for g in row.stat for o in g.options} == report
+    page = SA.sale_detail_page(spark, base, D, K, 1, 5).collect()
+    assert [(d["rank"], d.user_id, d.sku_id) for d in row.detail] == [(p["rank"], p.user_id, p.sku_id) for p in page]
