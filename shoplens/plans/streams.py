@@ -125,17 +125,16 @@ def collect_app_logs(spark: SparkSession, base: str, slices: int = SLICES, topic
     """The collector: stamped lines published by topic, a daily text archive and a quarantine.
 
     With ``topic_format="kafka"`` the lines go to Kafka topics named by the
-    ``topic`` column; the result then reads the folder topics only when they exist.
+    ``topic`` column instead of the folder, which the result then reads.
     """
     root = run_dir(spark, "collector")
     lines = tables.read_table(spark, base, tables.APP_LOG_LINES)
 
     def run_once() -> None:
         feed = _feed(spark, lines, f"{root}/feed")
-        run_available(write_topic(SC.published(feed), f"{root}/ckpt/topics", topic_format, topic_options,
-                                  f"{root}/topics"))
-        run_available(_file_sink(SC.archived(feed), f"{root}/archive", f"{root}/ckpt/archive", "log_date", "text"))
-        run_available(_file_sink(SC.quarantined(feed), f"{root}/quarantine", f"{root}/ckpt/quarantine", None))
+        write = SC.batch_writer(f"{root}/topics", f"{root}/archive", f"{root}/quarantine", topic_format,
+                                topic_options)
+        run_available(feed.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/ckpt/collector"))
 
     replay(lines, "line_id", f"{root}/feed", slices, run_once)
     topics = spark.read.schema(SC.PUBLISHED_SCHEMA).parquet(f"{root}/topics")

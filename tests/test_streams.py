@@ -77,3 +77,28 @@ def test_collector_stamps_and_routes(spark, base):
         obj["ts"] = ts
         assert value == obj
         assert r.topic == ("startup" if obj.get("type") == "startup" else "event")
+
+
+def test_collector_archive_and_quarantine(spark, base, tmp_path):
+    from shoplens.streaming import collector as SC
+    from shoplens.streaming.replay import replay, run_available
+    from shoplens.sources import tables
+
+    root = str(tmp_path)
+    lines = tables.read_table(spark, base, tables.APP_LOG_LINES)
+
+    def run_once():
+        feed = spark.readStream.schema(lines.schema).parquet(f"{root}/feed")
+        w = SC.batch_writer(f"{root}/topics", f"{root}/archive", f"{root}/quarantine")
+        run_available(feed.writeStream.foreachBatch(w).option("checkpointLocation", f"{root}/ckpt"))
+
+    replay(lines, "line_id", f"{root}/feed", 2, run_once)
+    # A rerun with nothing new changes nothing.
+    run_once()
+    archive = spark.read.text(f"{root}/archive")
+    quarantine = spark.read.schema(SC.QUARANTINE_SCHEMA).parquet(f"{root}/quarantine")
+    rejected = A.reject_bad_log_lines(spark, base)
+    assert sorted(r.line_id for r in quarantine.collect()) == sorted(r.line_id for r in rejected.collect())
+    assert archive.count() == lines.count() - rejected.count()
+    per_day = {r.log_date: r["count"] for r in archive.groupBy("log_date").count().collect()}
+    assert sum(per_day.values()) == archive.count()
