@@ -217,26 +217,24 @@ def request_terms(requests: DataFrame, pattern: str = X.TOKEN_PATTERN) -> DataFr
 
 
 def matched_titles(requests: DataFrame, titles: DataFrame, pattern: str = X.TOKEN_PATTERN) -> DataFrame:
-    """(request_id, dt, sku_name) for every title of the request's day holding all its tokens.
+    """(request_id, dt, sku_name) for every title of the request's day holding all its keyword tokens.
 
     An inverted-index join: request tokens meet title tokens on (dt, token),
-    and a title matches when it met every distinct token.  Blank keywords
-    match every title of the day; non-blank keywords without tokens match none.
+    and a title matches when it met every distinct token.  Only requests with
+    tokens take part; blank keywords are answered from day totals instead.
     """
     req = request_terms(requests, pattern)
     title_tokens = titles.select("dt", "sku_name", F.explode(F.array_distinct(
         X.tokens_with_pattern(F.col("sku_name"), pattern))).alias("token"))
     keyed = req.where(~F.col("blank") & (F.size("q") > 0)).select(
         "request_id", "dt", F.size("q").alias("n_q"), F.explode("q").alias("token"))
-    by_tokens = (
+    return (
         keyed.join(title_tokens, ["dt", "token"])
         .groupBy("request_id", "dt", "sku_name", "n_q")
         .agg(F.count(F.lit(1)).alias("m"))
         .where(F.col("m") == F.col("n_q"))
         .select("request_id", "dt", "sku_name")
     )
-    whole_day = req.where(F.col("blank")).select("request_id", "dt").join(titles.select("dt", "sku_name"), "dt")
-    return by_tokens.unionByName(whole_day)
 
 
 def answer_requests(requests: DataFrame, sales: DataFrame, pattern: str = X.TOKEN_PATTERN) -> DataFrame:
@@ -244,10 +242,14 @@ def answer_requests(requests: DataFrame, sales: DataFrame, pattern: str = X.TOKE
     days = requests.select("dt").distinct()
     titles = title_band_counts(sales.join(days, "dt", "left_semi"))
     matched = matched_titles(requests, titles, pattern)
-    sums = join_titles(matched, titles).groupBy("request_id").agg(
+    by_keyword = join_titles(matched, titles).groupBy("request_id").agg(
         *[F.sum(c).alias(c) for c in BAND_COLUMNS]
     )
-    answered = requests.select("request_id").join(sums, "request_id", "left")
+    # A blank keyword matches its whole day: one row of day totals per request.
+    day_totals = titles.groupBy("dt").agg(*[F.sum(c).alias(c) for c in BAND_COLUMNS])
+    blank = request_terms(requests, pattern).where(F.col("blank")).select("request_id", "dt")
+    by_day = blank.join(day_totals, "dt").drop("dt")
+    answered = requests.select("request_id").join(by_keyword.unionByName(by_day), "request_id", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
     return answered.select(
         "request_id",
@@ -261,7 +263,7 @@ def answer_requests(requests: DataFrame, sales: DataFrame, pattern: str = X.TOKE
 
 
 def scored_titles(requests: DataFrame, sales: DataFrame, pattern: str = X.TOKEN_PATTERN) -> DataFrame:
-    """(request_id, dt, sku_name, score): BM25 of each matching title for each request.
+    """(request_id, dt, sku_name, score): BM25 of each matching title for each keyword request.
 
     Every quantity BM25 needs is per title or per (day, token), so scores are
     computed once per distinct title, not once per sale row.
@@ -296,9 +298,7 @@ def scored_titles(requests: DataFrame, sales: DataFrame, pattern: str = X.TOKEN_
         .where(F.col("m") == F.col("n_q"))
         .select("request_id", "dt", "sku_name", "score")
     )
-    whole_day = req.where(F.col("blank")).select("request_id", "dt").join(
-        titles.select("dt", "sku_name"), "dt").withColumn("score", F.lit(0.0))
-    return by_tokens.unionByName(whole_day)
+    return by_tokens
 
 
 def request_pages(requests: DataFrame, sales: DataFrame, tie_break: Sequence[str] = (),
@@ -306,14 +306,23 @@ def request_pages(requests: DataFrame, sales: DataFrame, tie_break: Sequence[str
     """Each request's requested page of ranked hits (requests need start_page >= 1).
 
     The deepest page bounds how many rows any request needs; that bound is a
-    literal, so Spark keeps a per-partition top-k before the shuffle
-    (WindowGroupLimit) even for a request that matches a whole day.
+    literal, so Spark keeps a per-partition top-k before each shuffle
+    (WindowGroupLimit).  Blank keywords all rank a day the same way (every
+    score is 0), so each requested day is ranked once and shared.
     """
-    deepest = requests.agg(F.max(F.col("start_page") * F.col("page_size"))).first()[0] or 0
+    deepest = int(requests.agg(F.max(F.col("start_page") * F.col("page_size"))).first()[0] or 0)
+    day_sales = sales.join(requests.select("dt").distinct(), "dt", "left_semi")
     scores = scored_titles(requests, sales, pattern)
-    rows = join_titles(scores, sales.join(requests.select("dt").distinct(), "dt", "left_semi"))
-    w = Window.partitionBy("request_id").orderBy(*rank_order(tie_break))
-    ranked = rows.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= F.lit(int(deepest)))
+    rows = join_titles(scores, day_sales)
+    per_request = Window.partitionBy("request_id").orderBy(*rank_order(tie_break))
+    by_keyword = rows.withColumn("rank", F.row_number().over(per_request).cast("bigint")).where(
+        F.col("rank") <= F.lit(deepest))
+    per_day = Window.partitionBy("dt").orderBy(*rank_order(tie_break))
+    day_top = day_sales.withColumn("score", F.lit(0.0)).withColumn(
+        "rank", F.row_number().over(per_day).cast("bigint")).where(F.col("rank") <= F.lit(deepest))
+    blank = request_terms(requests, pattern).where(F.col("blank")).select("request_id", "dt")
+    by_day = blank.join(day_top, "dt")
+    ranked = by_keyword.unionByName(by_day.select(*by_keyword.columns))
     bounds = requests.select("request_id", "start_page", "page_size")
     return ranked.join(bounds, "request_id").where(
         (F.col("rank") > (F.col("start_page") - 1) * F.col("page_size"))
