@@ -63,6 +63,17 @@ def first_day_per_device(startups: DataFrame) -> DataFrame:
     return startups.groupBy("mid").agg(F.min("log_date").alias("first_day"))
 
 
+def device_days(startups: DataFrame) -> DataFrame:
+    """(mid, first_day, days): each device's first active day and the set of days it was active.
+
+    One shuffle by device serves both daily active counts and new-device
+    counts.  A device's day set is bounded by the calendar span of the data.
+    """
+    return startups.groupBy("mid").agg(
+        F.min("log_date").alias("first_day"), F.collect_set("log_date").alias("days")
+    )
+
+
 def new_devices_per_day(startups: DataFrame) -> DataFrame:
     """(log_date, new_devices): devices whose first ever startup day is that day."""
     return (

@@ -48,43 +48,44 @@ FROM grid LEFT JOIN dev USING (day, hour) LEFT JOIN ord USING (day, hour)
 
 
 def _device_days(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct (log_date, mid) pairs: the one shuffle both device counts derive from."""
-    keys = LG.startup_keys(tables.app_log_lines(spark, base))
-    return keys.select("log_date", "mid").distinct()
+    """(mid, first_day, days): one parse and one shuffle that both device figures derive from."""
+    return D.device_days(LG.startup_keys(tables.app_log_lines(spark, base)))
 
 
-def realtime_total(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
-    """Headline figures for ``day``: active devices, new devices and order amount, in the dashboard's order."""
-    d = F.to_date(F.lit(day))
-    pairs = _device_days(spark, base)
-    first_days = pairs.groupBy("mid").agg(F.min("log_date").alias("first_day"))
-    dau = pairs.where(F.col("log_date") == d).agg(F.count(F.lit(1)).cast("double").alias("value"))
-    new = first_days.agg(F.count_if(F.col("first_day") == d).cast("double").alias("value"))
-    orders = C.accepted_orders(tables.binlog_entries(spark, base)).where(F.col("create_date") == d)
-    amount = orders.agg(F.coalesce(V.cents(F.sum("amount")), F.lit(0.0)).alias("value"))
+def _labelled(df: DataFrame, pos: int, id_: str, name: str, value: str) -> F.Column:
+    return F.struct(F.lit(pos).alias("pos"), F.lit(id_).alias("id"), F.lit(name).alias("name"),
+                    F.col(value).cast("double").alias("value"))
 
-    def labelled(df: DataFrame, pos: int, id_: str, name: str) -> DataFrame:
-        return df.select(F.lit(pos).alias("pos"), F.lit(id_).alias("id"), F.lit(name).alias("name"), "value")
 
-    return (
-        labelled(dau, 1, "dau", "active_devices")
-        .unionByName(labelled(new, 2, "mid", "new_devices"))
-        .unionByName(labelled(amount, 3, "orderAmount", "order_amount"))
+def realtime_total(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
+    """Headline figures for ``day``: active devices, new devices and order amount, in the dashboard's order.
+
+    Both device figures come from one pass over the per-device summary.
+    """
+    d = F.to_date(F.lit(day))
+    devices = _device_days(spark, base).agg(
+        F.count_if(F.array_contains("days", d)).alias("dau"),
+        F.count_if(F.col("first_day") == d).alias("new_devices"),
     )
+    device_rows = devices.select(F.explode(F.array(
+        _labelled(devices, 1, "dau", "active_devices", "dau"),
+        _labelled(devices, 2, "mid", "new_devices", "new_devices"),
+    )).alias("r")).select("r.*")
+    orders = C.accepted_orders(tables.binlog_entries(spark, base)).where(F.col("create_date") == d)
+    amount = orders.agg(F.coalesce(V.cents(F.sum("amount")), F.lit(0.0)).alias("value")).select(
+        F.lit(3).alias("pos"), F.lit("orderAmount").alias("id"), F.lit("order_amount").alias("name"), "value")
+    return device_rows.unionByName(amount)
 
 
 def daily_totals_all_days(spark: SparkSession, base: str) -> DataFrame:
     """The three headline figures (plus the order count) for every day in the data."""
-    pairs = _device_days(spark, base)
-    dau = pairs.groupBy(F.col("log_date").alias("day")).agg(F.count(F.lit(1)).alias("dau"))
-    new = (
-        pairs.groupBy("mid").agg(F.min("log_date").alias("day"))
-        .groupBy("day").agg(F.count(F.lit(1)).alias("new_devices"))
-    )
+    per_device_day = _device_days(spark, base).select(F.explode("days").alias("day"), "first_day")
+    devices = per_device_day.groupBy("day").agg(
+        F.count(F.lit(1)).alias("dau"), F.count_if(F.col("day") == F.col("first_day")).alias("new_devices"))
     orders = C.accepted_orders(tables.binlog_entries(spark, base))
     per_day = C.amount_by(orders, F.col("create_date").alias("day"))
-    # All three inputs hold one row per day, so these joins are small.
-    joined = dau.join(per_day, "day", "full").join(new, "day", "left")
+    # Both inputs hold one row per day, so this join is small.
+    joined = devices.join(per_day, "day", "full")
     return joined.select(
         "day",
         F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),
