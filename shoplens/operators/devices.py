@@ -111,7 +111,7 @@ def hourly_today_vs_yesterday(first_hours: DataFrame, day: str, day_col: str, ho
         F.sum(F.when(F.col(day_col) == prev, value)).alias("yesterday"),
     )
     spark = first_hours.sparkSession
-    axis = spark.createDataFrame([(h,) for h in hours_of_day()], "hour string")
+    axis = spark.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("hour"))
     return axis.join(F.broadcast(per_hour), "hour", "left").select(
         "hour",
         F.coalesce(F.col("today"), F.lit(zero)).alias("today"),
