@@ -46,11 +46,6 @@ def utc_day_start(ms: Column) -> Column:
     return F.timestamp_millis(F.floor(ms / F.lit(MS_PER_DAY)) * F.lit(MS_PER_DAY))
 
 
-def utc_hour_start(ms: Column) -> Column:
-    """Start of the UTC hour holding the instant, as a timestamp."""
-    return F.timestamp_millis(F.floor(ms / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR))
-
-
 def is_full_datetime(text: Column) -> Column:
     """True when the text is exactly 'yyyy-MM-dd HH:mm:ss' and names a real date and time."""
     return F.coalesce(

@@ -119,18 +119,6 @@ def hourly_today_vs_yesterday(first_hours: DataFrame, day: str, day_col: str, ho
     )
 
 
-def incremental_loads(startups: DataFrame, cut_points: Sequence[int]) -> DataFrame:
-    """Tag each startup with its load number: load k holds line_id in (cut[k-2], cut[k-1]]."""
-    load_no = F.lit(len(cut_points) + 1)
-    for i in range(len(cut_points), 0, -1):
-        load_no = F.when(F.col("line_id") <= F.lit(cut_points[i - 1]), F.lit(i)).otherwise(load_no)
-    return startups.withColumn("load_no", load_no.cast("int"))
-
-
 def drop_seen_devices(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Rows whose (log_date, mid) is not in the seen set (a left anti join; AQE picks the strategy)."""
     return batch.join(seen.select(*DAY_KEYS), DAY_KEYS, "left_anti")
-
-
-def merge_seen_devices(seen: DataFrame, new: DataFrame) -> DataFrame:
-    return seen.select(*DAY_KEYS).unionByName(new.select(*DAY_KEYS)).distinct()

@@ -168,7 +168,10 @@ def sales(spark):
 
 def shares(hits):
     row = S.band_counts(hits).first()
-    pct = lambda n: 0.0 if row.total == 0 else (int(1000 * n / row.total + 0.5)) / 10
+
+    def pct(n):
+        return 0.0 if row.total == 0 else int(1000 * n / row.total + 0.5) / 10
+
     return [pct(row[c]) for c in ["under_20", "20_to_29", "30_and_over"]], [pct(row.male), pct(row.female)]
 
 

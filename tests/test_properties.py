@@ -4,7 +4,6 @@ import string
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from shoplens.operators import search as S
 from shoplens.plans import activity as A
