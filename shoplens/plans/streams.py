@@ -79,13 +79,16 @@ def live_hourly_dau(spark: SparkSession, base: str, slices: int = SLICES) -> Dat
                             ["window_start"], ["devices"])
 
 
-def run_orders(spark: SparkSession, base: str, root: str, slices: int = SLICES, with_hourly: bool = False) -> None:
+def run_orders(spark: SparkSession, base: str, root: str, slices: int = SLICES, with_hourly: bool = False,
+               with_rejects: bool = True) -> None:
+    """Run the order stream (order table, optionally its quarantine and live hourly amounts)."""
     entries = tables.read_table(spark, base, tables.BINLOG_ENTRIES)
 
     def run_once() -> None:
         feed = _feed(spark, entries, f"{root}/feed")
         run_available(_file_sink(SO.accepted_stream(feed), f"{root}/orders", f"{root}/ckpt/orders", "create_date"))
-        run_available(_file_sink(SO.rejected_stream(feed), f"{root}/rejects", f"{root}/ckpt/rejects", None))
+        if with_rejects:
+            run_available(_file_sink(SO.rejected_stream(feed), f"{root}/rejects", f"{root}/ckpt/rejects", None))
         if with_hourly:
             table = spark.readStream.schema(SO.ORDER_TABLE_SCHEMA).parquet(f"{root}/orders")
             w = (SO.hourly_amounts(table).writeStream.outputMode("update")
@@ -113,7 +116,7 @@ def order_stream_rejects(spark: SparkSession, base: str, slices: int = SLICES) -
 def live_hourly_order_amount(spark: SparkSession, base: str, slices: int = SLICES) -> DataFrame:
     """Order count and exact amount per UTC creation hour, kept by an update-mode stream."""
     root = run_dir(spark, "live_hourly_orders")
-    run_orders(spark, base, root, slices, with_hourly=True)
+    run_orders(spark, base, root, slices, with_hourly=True, with_rejects=False)
     latest = changelog.latest(spark, f"{root}/hourly", "window_start timestamp, orders long, amount decimal(38,6)",
                               ["window_start"], ["orders", "amount"])
     return latest.select("window_start", "orders",
