@@ -59,8 +59,14 @@ def export_day(sales: DataFrame, day: str, path: str) -> int:
 
 
 def export_all_days(sales: DataFrame, path: str) -> int:
-    """Export every day in one job (each present day's partition is replaced)."""
-    return write_search_days(project_sale_detail(sales), path)
+    """Export every day in one job (each present day's partition is replaced).
+
+    Rows are range-partitioned by (dt, user_id, sku_id) first, so each write
+    task covers a contiguous slice of one or two days and writes one or two
+    files, instead of every task writing a small file into every day.
+    """
+    rows = project_sale_detail(sales).repartitionByRange("dt", "user_id", "sku_id")
+    return write_search_days(rows, path)
 
 
 def read_search_table(spark: SparkSession, path: str) -> DataFrame:
