@@ -16,7 +16,7 @@ def read_topic(spark: SparkSession, topic: str, format: str = "kafka", options:
     """A stream of the topic's messages as a ``value`` string column."""
     reader = spark.readStream.format(format).options(**(options or {}))
     if format == "kafka":
-        return reader.option("subscribe", topic).load().selectExpr("CAST(value AS STRING) AS value")
+        return reader.option("subscribe", topic).load().selectExpr("CAST(value AS STRING) AS value", "offset")
     return reader.schema("value string").load(f"{path}/topic={topic}")
 
 
@@ -28,3 +28,18 @@ def write_topic(messages: DataFrame, checkpoint: str, format: str = "kafka", opt
             "checkpointLocation", checkpoint)
     writer = messages.writeStream.format(format).options(**(options or {})).option("checkpointLocation", checkpoint)
     return writer.outputMode("append").partitionBy("topic").option("path", path)
+
+
+def lines_from_topic(messages: DataFrame) -> DataFrame:
+    """Stamped topic messages as log lines (line_id, received_at, body) for the device stream.
+
+    The collector has already replaced ``ts`` with the server time, so that is
+    the line's time.  Kafka's offset stands in for the line id (a folder topic
+    has none); the stream keeps whichever line of a device-day arrives first.
+    """
+    from pyspark.sql import functions as F
+
+    offset = F.col("offset") if "offset" in messages.columns else F.lit(None)
+    ts = F.get_json_object(F.col("value"), "$.ts").cast("long")
+    return messages.select(offset.cast("long").alias("line_id"), F.timestamp_millis(ts).alias("received_at"),
+                           F.col("value").alias("body"))

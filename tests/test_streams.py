@@ -102,3 +102,21 @@ def test_collector_archive_and_quarantine(spark, base, tmp_path):
     assert archive.count() == lines.count() - rejected.count()
     per_day = {r.log_date: r["count"] for r in archive.groupBy("log_date").count().collect()}
     assert sum(per_day.values()) == archive.count()
+
+
+def test_device_stream_from_published_topic(spark, base, tmp_path):
+    from shoplens.streaming import devices as SD
+    from shoplens.streaming.topics import lines_from_topic, read_topic
+
+    topics = ST.collect_app_logs(spark, base, slices=1)
+    root = str(tmp_path)
+    topics.select("value", F.lit("startup").alias("topic")).where(
+        F.get_json_object("value", "$.type") == "startup").write.partitionBy("topic").parquet(f"{root}/topics")
+    stream = lines_from_topic(read_topic(spark, "startup", format="parquet", path=f"{root}/topics"))
+    w = (SD.daily_devices(stream).writeStream.format("parquet").option("path", f"{root}/devices")
+         .option("checkpointLocation", f"{root}/ckpt").partitionBy("log_date"))
+    from shoplens.streaming.replay import run_available
+
+    run_available(w)
+    got = {(r.log_date, r.mid) for r in spark.read.schema(SD.DEVICE_TABLE_SCHEMA).parquet(f"{root}/devices").collect()}
+    assert got == {(r.log_date, r.mid) for r in A.dau_daily_first_start(spark, base).collect()}
