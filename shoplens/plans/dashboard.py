@@ -112,3 +112,14 @@ def hourly_history_all_days(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("devices", F.lit(0)).cast("bigint").alias("devices"),
         F.coalesce("order_amount", F.lit(0.0)).alias("order_amount"),
     )
+
+
+def realtime_hour(spark: SparkSession, base: str, metric: str, day: str = DEMO_DAY) -> DataFrame:
+    """The dashboard's hourly chart by metric id: ``dau`` or ``orderAmount``; other ids are an error."""
+    from shoplens.plans.activity import realtime_hour_dau
+    from shoplens.plans.orders import realtime_hour_order_amount
+
+    charts = {"dau": realtime_hour_dau, "orderAmount": realtime_hour_order_amount}
+    if metric not in charts:
+        raise ValueError(f"unknown hourly metric {metric!r}; expected one of {sorted(charts)}")
+    return charts[metric](spark, base, day)

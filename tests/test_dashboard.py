@@ -29,3 +29,11 @@ def test_history_hours_sum_to_daily_devices(spark):
     hist = DB.hourly_history_all_days(spark, base).groupBy("day").sum("devices").collect()
     totals = {r.day: r.dau for r in DB.daily_totals_all_days(spark, base).collect()}
     assert {r.day: r["sum(devices)"] for r in hist} == totals
+
+
+def test_hourly_chart_by_metric_id(spark):
+    base = sf_dir("0.001")
+    assert DB.realtime_hour(spark, base, "dau").count() == 24
+    assert DB.realtime_hour(spark, base, "orderAmount").count() == 24
+    with pytest.raises(ValueError):
+        DB.realtime_hour(spark, base, "mid")
