@@ -11,7 +11,7 @@ DEMO_KEYWORD = "手机"
 
 
 def render(sql: str, **params: object) -> str:
-    """Fill ``__NAME__`` placeholders of a SQL text with quoted-free parameter text."""
+    """Fill the ``__NAME__`` placeholders of a SQL text with parameter values, as given."""
     for name, value in params.items():
         sql = sql.replace(f"__{name.upper()}__", str(value))
     return sql
