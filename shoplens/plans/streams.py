@@ -24,7 +24,7 @@ from shoplens.streaming import orders as SO
 from shoplens.streaming.replay import replay, run_available
 from shoplens.streaming.topics import write_topic
 
-SLICES = 3
+SLICES = 2
 
 
 def _feed(spark: SparkSession, source: DataFrame, feed_dir: str) -> DataFrame:
