@@ -1,0 +1,35 @@
+"""Map-side combine for streaming dedup.
+
+Streaming dedup shuffles every row to the state-store task of its key; it
+has no partial step.  A key that holds a third of a micro-batch (a hot
+device, an entry delivered many times) would load one task with a third of
+the batch.  Keeping the first row of each key within each input partition
+is stateless and cuts every key to at most one row per partition before the
+shuffle; the stateful dedup after it keeps the first of those.  Built-in
+operators cannot drop duplicates per partition without a shuffle, so this
+step runs as ``mapInPandas`` over Arrow batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def first_in_partition(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key was not seen earlier in the same partition (arrival order kept)."""
+    keys = list(keys)
+
+    def first_rows(batches):
+        seen: set[str] = set()
+        for pdf in batches:
+            parts = [pdf[k].astype("int64") if str(pdf[k].dtype).startswith("datetime") else pdf[k] for k in keys]
+            key = parts[0].astype(str)
+            for part in parts[1:]:
+                key = key + "\x1f" + part.astype(str)
+            fresh = ~key.duplicated() & ~key.isin(seen)
+            seen.update(key[fresh])
+            yield pdf[fresh.to_numpy()]
+
+    return df.mapInPandas(first_rows, df.schema)

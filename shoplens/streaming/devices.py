@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import timecols as T
 from shoplens.operators import logs as LG
+from shoplens.streaming.combine import first_in_partition
 
 # A day is closed once the watermark passes its start plus this delay:
 # with whole-day event times, 26 hours keeps the previous day open.
@@ -27,25 +28,6 @@ DEVICE_TABLE_SCHEMA = (
 )
 
 
-def first_in_partition(startups: DataFrame) -> DataFrame:
-    """Keep the first row of each (day_start, mid) within each partition of a micro-batch.
-
-    Streaming dedup has no map-side combine, so a device posting a third of
-    all lines would send a third of every batch to one state-store task.
-    This stateless step cuts each key to one row per input partition before
-    the shuffle; the stateful dedup after it keeps the first of those.
-    """
-    def first_rows(batches):
-        seen: set[str] = set()
-        for pdf in batches:
-            key = pdf["day_start"].astype("int64").astype(str) + "|" + pdf["mid"].astype(str)
-            fresh = ~key.duplicated() & ~key.isin(seen)
-            seen.update(key[fresh])
-            yield pdf[fresh.to_numpy()]
-
-    return startups.mapInPandas(first_rows, startups.schema)
-
-
 def daily_devices(lines: DataFrame, lateness: str = DAY_LATENESS, observe: bool = True,
                   combine: bool = True) -> DataFrame:
     """Each (UTC day, mid) once, from the first startup line that arrives for it."""
@@ -53,7 +35,7 @@ def daily_devices(lines: DataFrame, lateness: str = DAY_LATENESS, observe: bool
     if observe:
         startups = startups.observe("dedup_in", F.count(F.lit(1)).alias("rows_in"))
     if combine:
-        startups = first_in_partition(startups)
+        startups = first_in_partition(startups, ["day_start", "mid"])
     deduped = startups.withWatermark("day_start", lateness).dropDuplicates(["day_start", "mid"])
     if observe:
         deduped = deduped.observe("dedup_out", F.count(F.lit(1)).alias("rows_out"))

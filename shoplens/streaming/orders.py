@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import timecols as T
 from shoplens.functions import values as V
 from shoplens.operators import changefeed as C
+from shoplens.streaming.combine import first_in_partition
 
 ENTRY_LATENESS = "6 hours"
 ORDER_LATENESS = "48 hours"
@@ -33,6 +34,7 @@ REJECT_SCHEMA = "entry_id long, row_pos int, id string, create_time string"
 def unique_order_images(entries: DataFrame, lateness: str = ENTRY_LATENESS) -> DataFrame:
     """(entry_id, row_pos, image) of inserted order rows, each entry once."""
     inserts = C.order_insert_entries(entries).select("entry_id", "logged_at", "rows")
+    inserts = first_in_partition(inserts, ["entry_id", "logged_at"])
     unique = inserts.withWatermark("logged_at", lateness).dropDuplicates(["entry_id", "logged_at"])
     return C.explode_images(unique)
 

@@ -120,3 +120,15 @@ def test_device_stream_from_published_topic(spark, base, tmp_path):
     run_available(w)
     got = {(r.log_date, r.mid) for r in spark.read.schema(SD.DEVICE_TABLE_SCHEMA).parquet(f"{root}/devices").collect()}
     assert got == {(r.log_date, r.mid) for r in A.dau_daily_first_start(spark, base).collect()}
+
+
+def test_first_in_partition_cuts_a_hot_key_to_one_row_per_partition(spark):
+    from shoplens.streaming.combine import first_in_partition
+
+    # A made-up hot device holding most rows, spread over four partitions.
+    rows = [(i, "hot" if i % 4 else f"d{i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "n long, mid string").repartition(4)
+    out = first_in_partition(df.withColumn("day_start", F.lit("2020-01-01").cast("timestamp")), ["day_start", "mid"])
+    got = out.collect()
+    assert sum(1 for r in got if r.mid == "hot") <= 4
+    assert {r.mid for r in got} == {m for _, m in rows}
