@@ -29,8 +29,12 @@ AGE_BANDS = [("under_20", None, 20), ("20_to_29", 20, 30), ("30_and_over", 30, N
 TIE_BREAK = ["user_id", "sku_id"]
 
 
+# White space as the column rule ``functions.text.is_blank`` reads it: ASCII white space or any Unicode space.
+_ASCII_SPACE = set(" \t\n\x0b\f\r")
+
+
 def is_blank_keyword(keyword: str | None) -> bool:
-    return keyword is None or all(ch.isspace() or unicodedata.category(ch).startswith("Z") for ch in keyword)
+    return keyword is None or all(ch in _ASCII_SPACE or unicodedata.category(ch).startswith("Z") for ch in keyword)
 
 
 def keyword_token_list(spark: SparkSession, keyword: str | None, pattern: str = X.TOKEN_PATTERN) -> list[str]:
