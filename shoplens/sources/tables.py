@@ -24,16 +24,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+# Inputs below this size are cheap to reshuffle; larger ones keep their file splits.
+SPREAD_LIMIT_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a CPU-heavy batch input over all cores when its files give fewer splits than cores.
+    """Spread a small, CPU-heavy batch input over all cores when its files give fewer splits than cores.
 
-    Large inputs already have many splits and pass through unchanged; a small
-    input held in one row group would otherwise be parsed by a single task.
+    A small input held in one row group would otherwise be parsed by a
+    single task.  Inputs over ``SPREAD_LIMIT_BYTES`` pass through unchanged:
+    reshuffling them would cost more than the parse it spreads.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size < SPREAD_LIMIT_BYTES else df
 
 
 def app_log_lines(spark: SparkSession, base: str) -> DataFrame:
