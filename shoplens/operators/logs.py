@@ -68,17 +68,25 @@ def may_be_startup(body: F.Column) -> F.Column:
     return body.contains("startup") | body.contains("\\")
 
 
+def _with_fields(parsed: DataFrame, string_keys: list[str], int_keys: list[str]) -> DataFrame:
+    """Adds ``f``, the typed fields of ``obj``, behind a one-element generator so they are read once."""
+    fields = L.typed_fields(F.col("obj"), string_keys, int_keys)
+    others = [c for c in parsed.columns if c != "obj"]
+    return parsed.select(*others, F.explode(F.array(fields)).alias("f"))
+
+
 def startup_rows(lines: DataFrame) -> DataFrame:
     """Typed startup rows: line_id, mid, uid, os, area, ch, vs, app_id, ts, log_date, log_hour,
     log_hour_minute, plus received_at (full precision, for ordering)."""
     candidates = lines.select("line_id", "received_at", "body").where(may_be_startup(F.col("body")))
-    parsed = parse_lines(candidates)
-    obj = F.col("obj")
-    return parsed.where(L.is_startup(obj)).select(
+    parsed = parse_lines(candidates).where(L.is_startup(F.col("obj")))
+    rows = _with_fields(parsed, ["mid", *[key for _, key in STARTUP_FIELDS]], [])
+    f = F.col("f")
+    return rows.select(
         "line_id",
         "received_at",
-        L.json_string(obj, "mid").alias("mid"),
-        *[L.json_string(obj, key).alias(name) for name, key in STARTUP_FIELDS],
+        L.typed_string(f, "mid").alias("mid"),
+        *[L.typed_string(f, key).alias(name) for name, key in STARTUP_FIELDS],
         "ts",
         T.utc_date(F.col("ts")).alias("log_date"),
         T.utc_hour(F.col("ts")).alias("log_hour"),
@@ -104,10 +112,13 @@ def event_rows(lines: DataFrame) -> DataFrame:
     """Typed rows of every valid line routed to the event topic."""
     parsed = parse_lines(lines.select("line_id", "received_at", "body"))
     obj = F.col("obj")
-    return parsed.where(obj.isNotNull() & ~L.is_startup_topic(obj)).select(
+    events = parsed.where(obj.isNotNull() & ~L.is_startup_topic(obj))
+    rows = _with_fields(events, [key for _, key in EVENT_STRING_FIELDS], EVENT_INT_FIELDS)
+    f = F.col("f")
+    return rows.select(
         "line_id",
-        *[L.json_string(obj, key).alias(name) for name, key in EVENT_STRING_FIELDS],
-        *[L.json_int(obj, key).alias(key) for key in EVENT_INT_FIELDS],
+        *[L.typed_string(f, key).alias(name) for name, key in EVENT_STRING_FIELDS],
+        *[L.typed_int(f, key).alias(key) for key in EVENT_INT_FIELDS],
         "ts",
         T.utc_date(F.col("ts")).alias("log_date"),
     )
