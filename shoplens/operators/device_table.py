@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,8 +52,6 @@ def load_increment(startups: DataFrame, path: str, load_no: int) -> int:
         F.lit(load_no).alias("load_no"), "mid", "line_id", "ts", "log_hour", "log_date")
     if _exists(spark, path):
         firsts = D.drop_seen_devices(firsts, read_loads(spark, path))
-    from pyspark.sql import Observation
-
     added = Observation(f"load_{load_no}")
     firsts.observe(added, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("log_date").parquet(path)
     return int(added.get["n"])
@@ -74,11 +72,14 @@ def backfill_days(startups: DataFrame, days: Sequence[str], path: str) -> None:
     wanted = [F.to_date(F.lit(d)) for d in days]
     rows = D.first_startup_per_device(startups.where(F.col("log_date").isin(*wanted))).select(
         "mid", "line_id", "ts", "log_hour", "log_hour_minute", "log_date")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # The days the rows fill are observed during the write, so the rows are computed once.
+    filled = Observation("backfilled_days")
+    (rows.observe(filled, F.collect_set(F.date_format("log_date", "yyyy-MM-dd")).alias("days"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_date").parquet(path))
+    refilled = set(filled.get["days"] or [])
     present = {r.log_date.isoformat() for r in read_devices(spark, path).where(F.col("log_date").isin(*wanted))
                .select("log_date").distinct().collect()}
-    refilled = {r.log_date.isoformat() for r in rows.select("log_date").distinct().collect()}
     stale = sorted(present - refilled)
     if not stale:
         return
