@@ -81,10 +81,10 @@ def _sales(spark: SparkSession, base: str) -> DataFrame:
 def dictionary_words(dictionary: DataFrame) -> list[str]:
     """The dictionary's words; the list is fixed and small, and its size is checked before use."""
     words = dictionary.select(F.lower("word").alias("w")).where(F.col("w").isNotNull() & (F.col("w") != "")).distinct()
-    n = words.count()
-    if n > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"dictionary has {n} words; at most {MAX_DICTIONARY_WORDS} are supported")
-    return [r.w for r in words.collect()]
+    taken = [r.w for r in words.limit(MAX_DICTIONARY_WORDS + 1).collect()]
+    if len(taken) > MAX_DICTIONARY_WORDS:
+        raise ValueError(f"dictionary has more than {MAX_DICTIONARY_WORDS} words; the segmenter takes at most that")
+    return taken
 
 
 def search_with_dictionary(spark: SparkSession, base: str, day: str = DEMO_DAY,
