@@ -2,15 +2,11 @@
 
 A text is lower-cased; each Han-script character is one token and each
 maximal run of other Unicode letters or digits is one token; everything else
-separates.  With a dictionary, a dictionary word starting at a position is
-taken whole (the longest one wins) before those rules apply.
+separates.  (Dictionary segmentation is a join; see ``operators.segment``.)
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,13 +19,6 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
-def dictionary_pattern(words: Iterable[str]) -> str:
-    """Token pattern with the dictionary words (lower-cased) tried first, longest first."""
-    lowered = sorted({w.lower() for w in words if w}, key=lambda w: (-len(w), w))
-    quoted = [re.sub(r"([\\\[\]{}()*+?.^$|&-])", r"\\\1", w) for w in lowered]
-    return "|".join(quoted + [TOKEN_PATTERN])
-
-
 def tokens_with_pattern(text: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0), F.array().cast("array<string>"))
 

@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions import text as X
 from shoplens.operators import search as S
+from shoplens.operators import segment as SG
 from shoplens.plans import DEMO_DAY, DEMO_KEYWORD
 from shoplens.plans.sales import PAGE_TIE_BREAK, SQL_TOKEN_PATTERN
 from shoplens.sources import tables
 
-# A dictionary this size still compiles to a quick alternation; larger word
-# lists need a different segmenter and are refused rather than truncated.
-MAX_DICTIONARY_WORDS = 50_000
-
 SEARCH_WITH_DICTIONARY_SQL = r"""
 WITH words AS (
   SELECT DISTINCT lower(word) AS w FROM search_dictionary WHERE word IS NOT NULL AND word <> ''
@@ -78,20 +74,10 @@ def _sales(spark: SparkSession, base: str) -> DataFrame:
     return tables.sale_detail(spark, base)
 
 
-def dictionary_words(dictionary: DataFrame) -> list[str]:
-    """The dictionary's words; the list is fixed and small, and its size is checked before use."""
-    words = dictionary.select(F.lower("word").alias("w")).where(F.col("w").isNotNull() & (F.col("w") != "")).distinct()
-    taken = [r.w for r in words.limit(MAX_DICTIONARY_WORDS + 1).collect()]
-    if len(taken) > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"dictionary has more than {MAX_DICTIONARY_WORDS} words; the segmenter takes at most that")
-    return taken
-
-
 def search_with_dictionary(spark: SparkSession, base: str, day: str = DEMO_DAY,
                            keyword: str | None = DEMO_KEYWORD) -> DataFrame:
     """Keyword hits of ``day`` when dictionary words are kept whole as tokens."""
-    pattern = X.dictionary_pattern(dictionary_words(tables.search_dictionary(spark, base)))
-    hits = S.search(_sales(spark, base), day, keyword, pattern)
+    hits = SG.search_segmented(_sales(spark, base), day, keyword, tables.search_dictionary(spark, base))
     return hits.select("user_id", "sku_id", "sku_name", "dt")
 
 

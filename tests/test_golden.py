@@ -9,7 +9,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.functions import text as X
 from shoplens.operators import changefeed as C
 from shoplens.operators import logs as LG
 from shoplens.operators import search as S
@@ -189,7 +188,10 @@ def test_search_cases(spark, sales, keyword, users, ages, genders):
 
 
 def test_dictionary_keeps_a_word_whole(spark, sales):
-    hits = S.search(sales, "2020-06-13", "手机", X.dictionary_pattern(["手机"]))
+    from shoplens.operators.segment import search_segmented
+
+    words = spark.createDataFrame([("手机",)], "word string")
+    hits = search_segmented(sales, "2020-06-13", "手机", words)
     assert sorted(r.user_id for r in hits.collect()) == ["1", "2", "3", "4", "5"]
     assert shares(hits) == ([20.0, 40.0, 40.0], [40.0, 40.0])
 

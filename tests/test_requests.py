@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.plans import activity as A
 from shoplens.plans import render
@@ -25,22 +24,25 @@ def test_dictionary_search_matches_sql(spark, base, keyword):
 
 
 def test_dictionary_keeps_words_whole(spark):
-    from shoplens.functions import text as X
+    from shoplens.operators.segment import segment
 
-    row = spark.range(1).select(
-        X.tokens_with_pattern(F.lit("Oskri 双卡手机壳 咖啡机"), X.dictionary_pattern(["手机", "手机壳", "咖啡"])).alias("t")
-    ).first()
-    assert row.t == ["oskri", "双", "卡", "手机壳", "咖啡", "机"]
+    words = spark.createDataFrame([("手机",), ("手机壳",), ("咖啡",), ("",)], "word string")
+    texts = spark.createDataFrame([("Oskri 双卡手机壳 咖啡机",), ("",), ("手机!!壳",)], "t string")
+    got = {r.t: list(r.tokens) for r in segment(texts, "t", words).collect()}
+    assert got == {"Oskri 双卡手机壳 咖啡机": ["oskri", "双", "卡", "手机壳", "咖啡", "机"], "": [],
+                   "手机!!壳": ["手机", "壳"]}
 
 
 def test_empty_dictionary_equals_plain_search(spark):
-    from shoplens.functions import text as X
     from shoplens.operators import search as S
+    from shoplens.operators.segment import search_segmented
     from shoplens.sources import tables
 
     sales = tables.sale_detail(spark, sf_dir("0.01"))
-    plain = S.search(sales, D, "手机").count()
-    assert S.search(sales, D, "手机", X.dictionary_pattern([])).count() == plain
+    none = spark.createDataFrame([], "word string")
+    for kw in ["手机", "Air Purifier", "", "!!"]:
+        plain = sorted(map(tuple, S.search(sales, D, kw).select("user_id", "sku_id").collect()))
+        assert sorted(map(tuple, search_segmented(sales, D, kw, none).select("user_id", "sku_id").collect())) == plain
 
 
 @pytest.mark.parametrize("base", BASES, ids=IDS)
