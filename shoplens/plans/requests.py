@@ -65,6 +65,49 @@ FROM c
 """.replace("__PATTERN__", SQL_TOKEN_PATTERN)
 
 
+SERVE_SEARCH_REQUEST_PAGES_SQL = r"""
+WITH reqs AS (
+  SELECT request_id, dt, start_page, page_size,
+         list_distinct(regexp_extract_all(lower(coalesce(keyword, '')), '__PATTERN__')) AS qt,
+         coalesce(regexp_replace(keyword, '[\s\p{Z}]+', '', 'g') = '', true) AS blank
+  FROM search_requests WHERE start_page >= 1
+),
+rows AS (
+  SELECT *, regexp_extract_all(lower(coalesce(sku_name, '')), '__PATTERN__') AS tokens
+  FROM sale_detail_daycount WHERE dt IN (SELECT dt FROM reqs)
+),
+stats AS (SELECT dt, count(*) AS n, avg(len(tokens)) AS avgdl FROM rows GROUP BY dt),
+hits AS (
+  SELECT row_number() OVER () AS rid, r.request_id, r.start_page, r.page_size, s.*
+  FROM reqs r JOIN rows s ON s.dt = r.dt
+  WHERE r.blank OR (len(r.qt) > 0 AND list_has_all(s.tokens, r.qt))
+),
+terms AS (SELECT request_id, dt, unnest(qt) AS t FROM reqs WHERE NOT blank),
+dfs AS (
+  SELECT t.request_id, t.t, (SELECT count(*) FROM rows s WHERE s.dt = t.dt AND list_contains(s.tokens, t.t)) AS df
+  FROM terms t
+),
+term_scores AS (
+  SELECT h.rid,
+         ln(1 + (st.n - d.df + 0.5) / (d.df + 0.5))
+         * len(list_filter(h.tokens, lambda x: x = d.t)) * 2.2
+         / (len(list_filter(h.tokens, lambda x: x = d.t)) + 1.2 * (0.25 + 0.75 * len(h.tokens) / st.avgdl)) AS ts
+  FROM hits h JOIN dfs d ON d.request_id = h.request_id JOIN stats st ON st.dt = h.dt
+),
+scored AS (
+  SELECT h.*, coalesce((SELECT sum(ts) FROM term_scores x WHERE x.rid = h.rid), 0.0) AS score FROM hits h
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, user_id NULLS FIRST,
+    sku_id NULLS FIRST, sku_name NULLS FIRST, order_amount NULLS FIRST, user_age NULLS FIRST,
+    user_gender NULLS FIRST) AS rank
+  FROM scored
+)
+SELECT request_id, rank, score, user_id, sku_id, sku_name, user_gender, user_age,
+       CAST(order_amount AS DOUBLE) AS order_amount, dt
+FROM ranked WHERE rank > (start_page - 1) * page_size AND rank <= start_page * page_size
+""".replace("__PATTERN__", SQL_TOKEN_PATTERN)
+
 REJECTED_SEARCH_REQUESTS_SQL = """
 SELECT request_id, 'start_page must be at least 1' AS reason FROM search_requests WHERE NOT (start_page >= 1)
 """

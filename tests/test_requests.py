@@ -105,3 +105,8 @@ def test_search_service_response(spark):
     assert [d["rank"] for d in row.detail] == list(range(1, min(5, row.total) + 1))
     hits = [f.hits for f in row.facet]
     assert hits == sorted(hits, reverse=True)
+
+
+@pytest.mark.parametrize("base", BASES, ids=IDS)
+def test_request_pages_match_sql(spark, base):
+    assert_same_rows(RQ.serve_search_request_pages(spark, base), duck(base), RQ.SERVE_SEARCH_REQUEST_PAGES_SQL)
