@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import timecols as T
@@ -97,7 +97,7 @@ def hours_of_day() -> list[str]:
 
 
 def hourly_today_vs_yesterday(first_hours: DataFrame, day: str, day_col: str, hour_col: str,
-                              value: F.Column, zero) -> DataFrame:
+                              value: Column, zero) -> DataFrame:
     """24 rows (hour, today, yesterday) from rows labelled with a day and an hour.
 
     One scan of the two days, one conditional aggregate per hour, then a

@@ -7,7 +7,7 @@ surrounding white space) parses as one JSON object.  The server time
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import logs as L
@@ -60,7 +60,7 @@ def stamp_and_route(lines: DataFrame) -> DataFrame:
     )
 
 
-def may_be_startup(body: F.Column) -> F.Column:
+def may_be_startup(body: Column) -> Column:
     """Cheap text test every startup body passes: the word appears literally, or the body has escapes.
 
     Dropping the other lines before the JSON parse skips most of the parsing.

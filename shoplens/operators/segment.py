@@ -14,7 +14,7 @@ distinct text.  Nothing about the dictionary passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RUN = r"^[\p{L}\p{N}&&[^\p{IsHan}]]+"
@@ -47,7 +47,7 @@ def segment(texts: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
     return with_starts.select(column, _scan(F.lower(F.col(column)), F.col("starts")).alias("tokens"))
 
 
-def _scan(low: F.Column, starts: F.Column) -> F.Column:
+def _scan(low: Column, starts: Column) -> Column:
     """Tokens of one lower-cased text given the longest word length starting at each position."""
     empty = F.array().cast("array<string>")
     init = F.struct(F.lit(1).alias("next"), empty.alias("toks"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import values as V
@@ -52,7 +52,7 @@ def _device_days(spark: SparkSession, base: str) -> DataFrame:
     return D.device_days(LG.startup_keys(tables.app_log_lines(spark, base)))
 
 
-def _labelled(df: DataFrame, pos: int, id_: str, name: str, value: str) -> F.Column:
+def _labelled(pos: int, id_: str, name: str, value: str) -> Column:
     return F.struct(F.lit(pos).alias("pos"), F.lit(id_).alias("id"), F.lit(name).alias("name"),
                     F.col(value).cast("double").alias("value"))
 
@@ -68,8 +68,8 @@ def realtime_total(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataF
         F.count_if(F.col("first_day") == d).alias("new_devices"),
     )
     device_rows = devices.select(F.explode(F.array(
-        _labelled(devices, 1, "dau", "active_devices", "dau"),
-        _labelled(devices, 2, "mid", "new_devices", "new_devices"),
+        _labelled(1, "dau", "active_devices", "dau"),
+        _labelled(2, "mid", "new_devices", "new_devices"),
     )).alias("r")).select("r.*")
     orders = C.accepted_orders(tables.binlog_entries(spark, base)).where(F.col("create_date") == d)
     amount = orders.agg(F.coalesce(V.cents(F.sum("amount")), F.lit(0.0)).alias("value")).select(
