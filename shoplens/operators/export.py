@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions import text as X
 from shoplens.functions import values as V
 
 SEARCH_TABLE_SCHEMA = T.StructType(
@@ -37,10 +38,15 @@ def project_sale_detail(sales: DataFrame) -> DataFrame:
 
 
 def write_search_days(rows: DataFrame, path: str) -> int:
-    """Replace the ``dt`` partitions present in ``rows``; other days stay.  Returns the rows written."""
+    """Replace the ``dt`` partitions present in ``rows``; other days stay.  Returns the rows written.
+
+    Each row is stored with its title's search ``tokens`` beside the 19
+    columns, so searches over the table do not tokenize again.
+    """
     seen = Observation("export")
     (
-        rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        rows.withColumn("tokens", X.tokens(F.col("sku_name")))
+        .observe(seen, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
@@ -69,6 +75,13 @@ def export_all_days(sales: DataFrame, path: str) -> int:
     return write_search_days(rows, path)
 
 
-def read_search_table(spark: SparkSession, path: str) -> DataFrame:
-    """The search table with its declared schema (``dt`` stays text, not an inferred date)."""
-    return spark.read.schema(SEARCH_TABLE_SCHEMA).parquet(path)
+def read_search_table(spark: SparkSession, path: str, tokens: bool = False) -> DataFrame:
+    """The search table with its declared schema (``dt`` stays text, not an inferred date).
+
+    With ``tokens`` the stored title tokens come along as a ``tokens`` column.
+    """
+    schema = SEARCH_TABLE_SCHEMA
+    if tokens:
+        schema = T.StructType(schema.fields + [T.StructField("tokens", T.ArrayType(T.StringType()))])
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*SEARCH_COLUMNS, *(["tokens"] if tokens else []))

@@ -46,6 +46,9 @@ def keyword_token_list(spark: SparkSession, keyword: str | None, pattern: str =
 
 
 def with_tokens(df: DataFrame, pattern: str = X.TOKEN_PATTERN) -> DataFrame:
+    """Adds title ``tokens``; rows that already carry plain tokens (the search table) keep them."""
+    if pattern == X.TOKEN_PATTERN and "tokens" in df.columns:
+        return df.withColumn("tokens", F.coalesce(F.col("tokens"), X.tokens(F.col("sku_name"))))
     return df.withColumn("tokens", X.tokens_with_pattern(F.col("sku_name"), pattern))
 
 

@@ -223,7 +223,8 @@ def sale_detail_report(spark: SparkSession, base: str, day: str = DEMO_DAY, keyw
     if search_table is None:
         search_table = run_dir(spark, "search_table")
         E.export_day(_sales(spark, base), day, search_table)
-    day_rows = E.read_search_table(spark, search_table).withColumn("user_age", F.col("user_age").cast("string"))
+    day_rows = E.read_search_table(spark, search_table, tokens=True).withColumn(
+        "user_age", F.col("user_age").cast("string"))
     hits = S.search(day_rows, day, keyword)
     return _report_rows(S.band_counts(hits))
 
@@ -245,7 +246,8 @@ def sale_detail_response(spark: SparkSession, base: str, day: str = DEMO_DAY, ke
         "pos", F.col("grp").alias("title"), F.transform("opts", lambda o: o["option"]).alias("options")))).alias("s"))
     stat = stat.select(F.transform("s", lambda g: F.struct(g["title"].alias("title"), g["options"].alias("options")))
                        .alias("stat"))
-    rows = E.read_search_table(spark, search_table).withColumn("user_age", F.col("user_age").cast("string"))
+    rows = E.read_search_table(spark, search_table, tokens=True).withColumn(
+        "user_age", F.col("user_age").cast("string"))
     page = S.page(S.scored_search(rows, day, keyword), page_no, size, PAGE_TIE_BREAK)
     detail = page.agg(F.array_sort(F.collect_list(F.struct(
         "rank", "score", "user_id", "sku_id", "sku_name", "user_gender", "user_age",
