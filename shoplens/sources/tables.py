@@ -35,11 +35,16 @@ def spread(df: DataFrame) -> DataFrame:
     single task.  Inputs over ``SPREAD_LIMIT_BYTES`` pass through unchanged:
     reshuffling them would cost more than the parse it spreads.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        # Sessions without these internals (a remote client) read the input as it is.
         return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if size < SPREAD_LIMIT_BYTES else df
+    if splits >= cores or size >= SPREAD_LIMIT_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def app_log_lines(spark: SparkSession, base: str) -> DataFrame:
