@@ -160,6 +160,12 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
             .withColumn("contaminated", F.col("n_hit") > 0))
 
 
+def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents without any window of a benchmark item; rows without a doc_id stay."""
+    found = stored(benchmark_hits(docs, items).where("contaminated").select("doc_id").distinct(), "contaminated")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in pieces(batch.column(0)):

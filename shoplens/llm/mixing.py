@@ -85,6 +85,12 @@ def with_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int
             .drop("plan_source", "plan_repeats", "plan_cut"))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """Documents as often as the mix takes them."""
+    return (with_copies(docs).where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+            .select(docs.columns))
+
+
 def mixed_words(spark: SparkSession, base: str) -> DataFrame:
     """Words that the mix takes of every document."""
     size = word_count(F.col("text"))

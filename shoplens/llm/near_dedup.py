@@ -166,6 +166,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """Documents without their near duplicates: of each component, the one with the smallest doc_id.
+
+    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    """
+    found = stored(near_duplicates(docs), "components")
+    kept = docs.join(found.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = stored(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept.select(docs.columns)
+    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(docs.columns)
+
+
 def _shared(index: DataFrame) -> DataFrame:
     """Rows of buckets that hold more than one node."""
     full = index.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")

@@ -136,6 +136,11 @@ def with_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = N
     return docs.select(text, *docs.columns).mapInArrow(_scorer(shared), schema)
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents whose quality score is accepted, unchanged."""
+    return with_quality(docs, labels).where(F.col("score") >= ACCEPTED_SCORE).select(docs.columns)
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document, learned without the held-out fold's labels."""
     held_out = fold(F.col("doc_id"), FOLDS) == 0
