@@ -225,26 +225,32 @@ _REMOVED = "doc_id bigint, text_hash bigint, first bigint, last bigint"
 def _find_removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges whose passages an earlier document has, from segments sorted by anchor and document.
 
-    Anchors are taken together until their distinct segments fill a sort.  An
-    anchor with more than that is sorted in turns; segments with a passage
-    that was new come along to the next turn.
+    Equal passages have equal anchors, so only segments of one anchor can
+    overlap.  Anchors with several distinct segments are taken together until
+    they fill a sort.  An anchor with more than that is sorted in turns;
+    segments with a passage that was new come along to the next turn.
     """
     # Each distinct segment, with its first document and that document's places of it.
+    group: dict[bytes, tuple[int, list]] = {}
     known: dict[bytes, tuple[int, list]] = {}
-    held, turn, anchor = 0, SORTED_BYTES, None
+    held, grown, turn, anchor = 0, 0, SORTED_BYTES, None
 
     def sort() -> tuple[list, dict]:
-        least = first_owners(list(known), np.array([owner for owner, _ in known.values()]))
-        rows, fresh, start = [], {}, 0
-        for segment, (owner, places) in known.items():
-            gone = least[start:start + len(segment) - PASSAGE_BYTES + 1] < owner
-            start += len(segment) + 1
-            if not gone.all():
-                fresh[segment] = (owner, [])
-            if gone.any():
-                edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).tolist()
-                rows += [(doc_id, text_hash, at + i, at + j - 1 + PASSAGE_BYTES)
-                         for doc_id, text_hash, at in places for i, j in zip(edges[::2], edges[1::2])]
+        """Removed ranges of the known segments, and the segments that have a passage of their own."""
+        segments, owners = list(known), np.array([owner for owner, _ in known.values()])
+        steps = np.array([len(segment) + 1 for segment in segments])
+        least = first_owners(segments, owners)
+        gone = least < np.repeat(owners, steps)
+        starts = np.cumsum(steps) - steps
+        own = np.bincount(np.repeat(np.arange(len(steps)), steps)[~gone & (least < np.iinfo(np.int64).max)], minlength=len(steps))
+        fresh = {segments[i]: (int(owners[i]), []) for i in np.flatnonzero(own)}
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], gone))))
+        segment = np.searchsorted(starts, edges[::2], side="right") - 1
+        rows = []
+        for i, first, last in zip(segment.tolist(), (edges[::2] - starts[segment]).tolist(),
+                                  (edges[1::2] - starts[segment]).tolist()):
+            rows += [(doc_id, text_hash, at + first, at + last - 1 + PASSAGE_BYTES)
+                     for doc_id, text_hash, at in known[segments[i]][1]]
         return rows, fresh
 
     def ranges(rows: list) -> pa.RecordBatch:
@@ -252,23 +258,37 @@ def _find_removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                           names=["doc_id", "text_hash", "first", "last"])
 
+    def close() -> int:
+        """Move an anchor's segments to the next sort, if there are several; a single one overlaps no other."""
+        several = group if len(group) > 1 else {}
+        known.update(several)
+        return sum(map(len, several))
+
     for batch in batches:
         rows = []
         for key, doc_id, text_hash, at, segment in zip(*(c.to_pylist() for c in batch.columns)):
-            if held > turn:
+            if key != anchor:
+                held += close()
+                group, grown, turn = {}, 0, SORTED_BYTES
+                if held > SORTED_BYTES:
+                    rows += sort()[0]
+                    known, held = {}, 0
+            elif grown > turn:
+                held += close()
                 found, fresh = sort()
                 rows += found
-                known = fresh if key == anchor else {}
-                held = sum(map(len, known))
-                turn = 2 * held + SORTED_BYTES
+                group = {text: fresh[text] for text in group if text in fresh}
+                known, held, grown = {}, 0, 0
+                turn = SORTED_BYTES + sum(map(len, group))
             anchor = key
-            owner, places = known.setdefault(segment, (doc_id, []))
+            owner, places = group.setdefault(segment, (doc_id, []))
             if owner == doc_id:
-                held += 0 if places else len(segment)
+                grown += 0 if places else len(segment)
                 places.append((doc_id, text_hash, at))
             else:
                 rows.append((doc_id, text_hash, at, at + len(segment)))
         yield ranges(rows)
+    close()
     if known:
         yield ranges(sort()[0])
 
