@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One leading byte-order mark, possibly after white space, is not part of the body.
-_LEADING_BOM = r"^\s*\x{FEFF}"
+# White space at the ends and one leading byte-order mark are not part of the body.
+_AROUND = r"^\s*\x{FEFF}?\s*|\s+$"
 
 
 def clean_body(body: Column) -> Column:
-    """The body without a leading byte-order mark (white space is left to the parser)."""
-    return F.regexp_replace(body, _LEADING_BOM, "")
+    """The body without a leading byte-order mark and the white space around it."""
+    return F.regexp_replace(body, _AROUND, "")
 
 
 def parse_object(body: Column) -> Column:
-    """The body as a VARIANT when it parses as one JSON object, else null."""
+    """The body as a VARIANT when it parses as one JSON object, else null.
+
+    The parser stops after the first value, so text or another object behind
+    it is found by counting the values of the body put into an array.
+    """
     clean = clean_body(body)
-    return F.when(clean.rlike(r"^\s*\{"), F.try_parse_json(clean))
+    alone = F.json_array_length(F.concat(F.lit("["), clean, F.lit("]"))) == 1
+    return F.when(clean.startswith("{") & alone, F.try_parse_json(clean))
 
 
 def _field(v: Column, key: str) -> Column:

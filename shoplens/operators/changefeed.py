@@ -58,10 +58,12 @@ def order_images(entries: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Filters come first so only order inserts are exploded; the dedup shuffle
     carries the narrow (entry_id, row_pos, values) rows, not whole entries.
+    Copies of an entry are equal in every column, so a filter on the values
+    (a day, for example) is applied before that shuffle.
     """
     wanted = list(dict.fromkeys(["id", "create_time", *names]))
     images = explode_images(order_insert_entries(entries).select("entry_id", "rows"))
-    return images.select("entry_id", "row_pos", *image_columns(wanted)).dropDuplicates(["entry_id", "row_pos"])
+    return images.select("entry_id", "row_pos", *image_columns(wanted)).distinct()
 
 
 def is_accepted(id_col: Column, create_time: Column) -> Column:

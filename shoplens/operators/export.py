@@ -55,24 +55,35 @@ def write_search_days(rows: DataFrame, path: str) -> int:
     return int(seen.get["rows"])
 
 
+def empty_day(rows: DataFrame, day: str, path: str) -> None:
+    """Replace one day's partition with no rows, which a dynamic overwrite cannot express."""
+    none = rows.where("false").withColumn("tokens", X.tokens(F.col("sku_name"))).drop("dt")
+    none.write.mode("overwrite").parquet(f"{path}/dt={day}")
+
+
 def export_day(sales: DataFrame, day: str, path: str) -> int:
-    """Export one day.  A source day with no rows is reported and leaves the table as it was."""
+    """Export one day.  A source day with no rows is reported and leaves that day of the table empty."""
     rows = project_sale_detail(sales.where(F.col("dt") == F.lit(day)))
     written = write_search_days(rows, path)
     if written == 0:
-        warnings.warn(f"sale-detail day {day} has no rows; search table left unchanged", stacklevel=2)
+        warnings.warn(f"sale-detail day {day} has no rows; it is now empty in the search table", stacklevel=2)
+        empty_day(rows, day, path)
     return written
 
 
 def export_all_days(sales: DataFrame, path: str) -> int:
-    """Export every day in one job (each present day's partition is replaced).
+    """Export every day in one job; days that the source no longer has become empty.
 
     Rows are range-partitioned by (dt, user_id, sku_id) first, so each write
     task covers a contiguous slice of one or two days and writes one or two
     files, instead of every task writing a small file into every day.
     """
     rows = project_sale_detail(sales).repartitionByRange("dt", "user_id", "sku_id")
-    return write_search_days(rows, path)
+    written = write_search_days(rows, path)
+    exported = read_search_table(sales.sparkSession, path).select("dt").distinct()
+    for row in exported.join(sales.select("dt").distinct(), "dt", "left_anti").collect():
+        empty_day(rows, row["dt"], path)
+    return written
 
 
 def read_search_table(spark: SparkSession, path: str, tokens: bool = False) -> DataFrame:

@@ -150,34 +150,16 @@ def facet(hits: DataFrame, column: str, size: int = 100) -> DataFrame:
     return counts.orderBy(F.col("hits").desc(), F.col("value").asc()).limit(size)
 
 
-def sharded_terms(hits: DataFrame, column: str, size: int = 100, shard_size: int | None = None) -> DataFrame:
-    """Approximate top buckets the way a sharded terms count computes them.
-
-    Each input partition (a shard) counts its values and keeps only its
-    ``shard_size`` largest buckets; the shards' lists are summed and the
-    ``size`` largest kept.  Only shards x shard_size rows are shuffled,
-    whatever the number of distinct values.  A bucket's estimate misses at
-    most the counts it had on shards where it was not in the top list, so
-    the error stays below total / shard_size.
-    """
-    import pandas as pd
+def approx_facet(hits: DataFrame, column: str, size: int = 100, tracked: int = 10_000) -> DataFrame:
+    """Approximate top buckets from one frequent-items sketch of fixed size.
 
-    shard_size = shard_size or int(size * 1.5 + 10)
+    The sketch tracks ``tracked`` values, so a count is off by a small share
+    of all hits at most, however many distinct values there are.
+    """
     values = hits.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("value"))
-
-    def top_of_shard(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf["value"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        top = counts.sort_values(ascending=False, kind="stable").head(shard_size)
-        yield pd.DataFrame({"value": top.index.astype(str), "n": top.to_numpy().astype("int64")})
-
-    shard_tops = values.mapInPandas(top_of_shard, "value string, n long")
-    merged = shard_tops.groupBy("value").agg(F.sum("n").cast("double").alias("est_hits"))
-    return merged.orderBy(F.col("est_hits").desc(), F.col("value").asc()).limit(size)
+    top = values.agg(F.expr(f"approx_top_k(value, {int(size)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("value"), F.col("t.count").cast("double").alias("est_hits"))
 
 
 def title_band_counts(sales: DataFrame) -> DataFrame:

@@ -225,7 +225,7 @@ def dau_incremental_load(spark: SparkSession, base: str, cut_points: list[int] |
             part = part.where(F.col("line_id") > F.lit(lo))
         if hi is not None:
             part = part.where(F.col("line_id") <= F.lit(hi))
-        DT.load_increment(LG.startup_keys(tables.spread(part)), table, k)
+        DT.load_increment(LG.startup_keys(part), table, k)
     return DT.read_loads(spark, table)
 
 

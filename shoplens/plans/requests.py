@@ -128,7 +128,7 @@ def approx_facet_counts(spark: SparkSession, base: str, day: str = DEMO_DAY, key
                         column: str = "user_id", size: int = 100) -> DataFrame:
     """Approximate top buckets of the day's hits over ``column``, counted shard by shard."""
     hits = S.search(_sales(spark, base), day, keyword)
-    return S.sharded_terms(hits, column, size)
+    return S.approx_facet(hits, column, size)
 
 
 def _answerable(requests: DataFrame) -> DataFrame:

@@ -230,14 +230,17 @@ def sale_detail_report(spark: SparkSession, base: str, day: str = DEMO_DAY, keyw
 
 
 def sale_detail_response(spark: SparkSession, base: str, day: str = DEMO_DAY, keyword: str | None = DEMO_KEYWORD,
-                         page_no: int = 1, size: int = 10) -> DataFrame:
+                         page_no: int = 1, size: int = 10, search_table: str | None = None) -> DataFrame:
     """The dashboard's whole answer as one row: total, share groups (age first, gender second) and the page.
 
+    Answers from an exported search table and writes nothing when one is given.
+
     Every part is bounded (one aggregate row, five shares, ``size`` rows), so
     it is gathered with scalar subqueries into a single row.
     """
-    search_table = run_dir(spark, "search_table")
-    E.export_day(_sales(spark, base), day, search_table)
+    if search_table is None:
+        search_table = run_dir(spark, "search_table")
+        E.export_day(_sales(spark, base), day, search_table)
     shares = sale_detail_report(spark, base, day, keyword, search_table)
     option = F.struct(F.col("name"), F.col("pct").alias("value"))
     groups = shares.groupBy("grp").agg(F.min("pos").alias("pos"), F.array_sort(F.collect_list(

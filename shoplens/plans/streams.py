@@ -1,10 +1,9 @@
 """Streaming jobs run over the stored tables.
 
-Each job replays its source table in stream order (``line_id`` or
-``entry_id``) into a feed folder, a few slices at a time, and runs its
-queries with an available-now trigger after each slice; every slice is a
-restart from the checkpoints.  All folders live under the shared work folder.
-The result is the job's output table read back.
+Each job reads its source table as a stream, some files at a time, until
+nothing new is there; run again on the same folders, it goes on from its
+checkpoints with the files added since.  All folders live under the shared
+work folder.  The result is the job's output table read back.
 """
 
 from __future__ import annotations
@@ -21,141 +20,112 @@ from shoplens.streaming import changelog
 from shoplens.streaming import collector as SC
 from shoplens.streaming import devices as SD
 from shoplens.streaming import orders as SO
-from shoplens.streaming.replay import replay, run_available
+from shoplens.streaming.replay import run_available
 from shoplens.streaming.topics import write_topic
 
-SLICES = 2
-
-
-def _feed(spark: SparkSession, source: DataFrame, feed_dir: str) -> DataFrame:
-    return spark.readStream.schema(source.schema).parquet(feed_dir)
-
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, partition: str | None, fmt: str = "parquet"):
     w = df.writeStream.format(fmt).outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
     return w.partitionBy(partition) if partition else w
 
 
-def run_daily_devices(spark: SparkSession, base: str, root: str, slices: int = SLICES,
+def run_daily_devices(spark: SparkSession, base: str, root: str,
                       with_hourly: bool = False) -> list[dict]:
     """Run the daily-device stream (and optionally its live hourly counts); returns progress reports."""
-    lines = tables.read_table(spark, base, tables.APP_LOG_LINES)
-    progress: list[dict] = []
-
-    def run_once() -> None:
-        devices = SD.daily_devices(_feed(spark, lines, f"{root}/feed"))
-        progress.extend(run_available(_file_sink(devices, f"{root}/devices", f"{root}/ckpt/devices", "log_date")))
-        if with_hourly:
-            table = spark.readStream.schema(SD.DEVICE_TABLE_SCHEMA).parquet(f"{root}/devices")
-            hourly = SD.hourly_new_devices(table)
-            w = (hourly.writeStream.outputMode("update").foreachBatch(changelog.writer(f"{root}/hourly"))
-                 .option("checkpointLocation", f"{root}/ckpt/hourly"))
-            run_available(w)
-
-    replay(lines, "line_id", f"{root}/feed", slices, run_once)
+    devices = SD.daily_devices(tables.stream_table(spark, base, tables.APP_LOG_LINES))
+    progress = run_available(_file_sink(devices, f"{root}/devices", f"{root}/ckpt/devices", "log_date"))
+    if with_hourly:
+        table = spark.readStream.schema(SD.DEVICE_TABLE_SCHEMA).parquet(f"{root}/devices")
+        run_available(SD.hourly_new_devices(table).writeStream.outputMode("update")
+                      .foreachBatch(changelog.writer(f"{root}/hourly")).option("checkpointLocation", f"{root}/ckpt/hourly"))
     return progress
 
 
-def dau_stream(spark: SparkSession, base: str, slices: int = SLICES) -> DataFrame:
+def dau_stream(spark: SparkSession, base: str) -> DataFrame:
     """Each (UTC day, device) once, written by the streaming job to a day-partitioned table."""
     root = run_dir(spark, "dau_stream")
-    run_daily_devices(spark, base, root, slices)
+    run_daily_devices(spark, base, root)
     return spark.read.schema(SD.DEVICE_TABLE_SCHEMA).parquet(f"{root}/devices").select(*SD.DEVICE_COLUMNS)
 
 
-def dedup_batch_counts(spark: SparkSession, base: str, slices: int = SLICES) -> DataFrame:
+def dedup_batch_counts(spark: SparkSession, base: str) -> DataFrame:
     """Startup rows taken in and device rows emitted by the daily-device stream, summed over micro-batches."""
     root = run_dir(spark, "dau_stream_counts")
-    per_batch = SD.batch_counts(run_daily_devices(spark, base, root, slices))
+    per_batch = SD.batch_counts(run_daily_devices(spark, base, root))
     counts = spark.createDataFrame(per_batch or [(0, 0, 0)], "batch_id long, rows_in long, rows_out long")
     return counts.agg(F.sum("rows_in").alias("rows_in"), F.sum("rows_out").alias("rows_out"))
 
 
-def live_hourly_dau(spark: SparkSession, base: str, slices: int = SLICES) -> DataFrame:
+def live_hourly_dau(spark: SparkSession, base: str) -> DataFrame:
     """Newly active devices per UTC hour, kept by an update-mode stream over the daily-device table."""
     root = run_dir(spark, "live_hourly_dau")
-    run_daily_devices(spark, base, root, slices, with_hourly=True)
+    run_daily_devices(spark, base, root, with_hourly=True)
     return changelog.latest(spark, f"{root}/hourly", "window_start timestamp, devices long",
                             ["window_start"], ["devices"])
 
 
-def run_orders(spark: SparkSession, base: str, root: str, slices: int = SLICES, with_hourly: bool = False,
+def run_orders(spark: SparkSession, base: str, root: str, with_hourly: bool = False,
                with_rejects: bool = True) -> None:
     """Run the order stream (order table, optionally its quarantine and live hourly amounts)."""
-    entries = tables.read_table(spark, base, tables.BINLOG_ENTRIES)
-
-    def run_once() -> None:
-        feed = _feed(spark, entries, f"{root}/feed")
-        run_available(_file_sink(SO.accepted_stream(feed), f"{root}/orders", f"{root}/ckpt/orders", "create_date"))
-        if with_rejects:
-            run_available(_file_sink(SO.rejected_stream(feed), f"{root}/rejects", f"{root}/ckpt/rejects", None))
-        if with_hourly:
-            table = spark.readStream.schema(SO.ORDER_TABLE_SCHEMA).parquet(f"{root}/orders")
-            w = (SO.hourly_amounts(table).writeStream.outputMode("update")
-                 .foreachBatch(changelog.writer(f"{root}/hourly"))
-                 .option("checkpointLocation", f"{root}/ckpt/hourly"))
-            run_available(w)
-
-    replay(entries, "entry_id", f"{root}/feed", slices, run_once)
+    feed = tables.stream_table(spark, base, tables.BINLOG_ENTRIES)
+    run_available(_file_sink(SO.accepted_stream(feed), f"{root}/orders", f"{root}/ckpt/orders", "create_date"))
+    if with_rejects:
+        run_available(_file_sink(SO.rejected_stream(feed), f"{root}/rejects", f"{root}/ckpt/rejects", None))
+    if with_hourly:
+        table = spark.readStream.schema(SO.ORDER_TABLE_SCHEMA).parquet(f"{root}/orders")
+        run_available(SO.hourly_amounts(table).writeStream.outputMode("update")
+                      .foreachBatch(changelog.writer(f"{root}/hourly")).option("checkpointLocation", f"{root}/ckpt/hourly"))
 
 
-def order_stream(spark: SparkSession, base: str, slices: int = SLICES) -> DataFrame:
+def order_stream(spark: SparkSession, base: str) -> DataFrame:
     """Accepted orders with masked phones and time labels, as written by the streaming order job."""
     root = run_dir(spark, "order_stream")
-    run_orders(spark, base, root, slices)
+    run_orders(spark, base, root)
     return spark.read.schema(SO.ORDER_TABLE_SCHEMA).parquet(f"{root}/orders").select(*SO.ORDER_COLUMNS)
 
 
-def order_stream_rejects(spark: SparkSession, base: str, slices: int = SLICES) -> DataFrame:
+def order_stream_rejects(spark: SparkSession, base: str) -> DataFrame:
     """The order job's quarantine: images without an id or a full creation time."""
     root = run_dir(spark, "order_stream")
-    run_orders(spark, base, root, slices)
+    run_orders(spark, base, root)
     return spark.read.schema(SO.REJECT_SCHEMA).parquet(f"{root}/rejects")
 
 
-def live_hourly_order_amount(spark: SparkSession, base: str, slices: int = SLICES) -> DataFrame:
+def live_hourly_order_amount(spark: SparkSession, base: str) -> DataFrame:
     """Order count and exact amount per UTC creation hour, kept by an update-mode stream."""
     root = run_dir(spark, "live_hourly_orders")
-    run_orders(spark, base, root, slices, with_hourly=True, with_rejects=False)
-    latest = changelog.latest(spark, f"{root}/hourly", "window_start timestamp, orders long, amount decimal(38,6)",
-                              ["window_start"], ["orders", "amount"])
-    return latest.select("window_start", "orders",
+    run_orders(spark, base, root, with_hourly=True, with_rejects=False)
+    latest = changelog.latest(
+        spark, f"{root}/hourly", "logged_hour timestamp, window_start timestamp, orders long, amount decimal(38,6)",
+        ["logged_hour", "window_start"], ["orders", "amount"])
+    hours = latest.groupBy("window_start").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+    return hours.select("window_start", "orders",
                          F.coalesce(V.cents(F.col("amount")), F.lit(0.0)).alias("order_amount"))
 
 
-def collect_app_logs(spark: SparkSession, base: str, slices: int = SLICES, topic_format: str = "parquet",
+def collect_app_logs(spark: SparkSession, base: str, topic_format: str = "parquet",
                      topic_options: dict | None = None) -> DataFrame:
     """The collector: stamped lines published by topic, a daily text archive and a quarantine.
 
-    With ``topic_format="kafka"`` the lines go to Kafka topics named by the
-    ``topic`` column instead of the folder, which the result then reads.
+    ``topic_format`` is a file format; to publish to Kafka, run the stream
+    with ``collector.batch_writer`` and read the topics from there.
     """
     root = run_dir(spark, "collector")
-    lines = tables.read_table(spark, base, tables.APP_LOG_LINES)
-
-    def run_once() -> None:
-        feed = _feed(spark, lines, f"{root}/feed")
-        write = SC.batch_writer(f"{root}/topics", f"{root}/archive", f"{root}/quarantine", topic_format,
-                                topic_options)
-        run_available(feed.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/ckpt/collector"))
-
-    replay(lines, "line_id", f"{root}/feed", slices, run_once)
-    topics = spark.read.schema(SC.PUBLISHED_SCHEMA).parquet(f"{root}/topics")
+    feed = tables.stream_table(spark, base, tables.APP_LOG_LINES)
+    write = SC.batch_writer(f"{root}/topics", f"{root}/archive", f"{root}/quarantine", topic_format, topic_options)
+    run_available(feed.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/ckpt/collector"))
+    topics = spark.read.schema(SC.PUBLISHED_SCHEMA).format(topic_format).load(f"{root}/topics")
     return topics.select("line_id", "topic", "ts", "log_date", "value")
 
 
-def change_feed_to_order_topic(spark: SparkSession, base: str, slices: int = SLICES, topic_format: str = "parquet",
+def change_feed_to_order_topic(spark: SparkSession, base: str, topic_format: str = "parquet",
                                topic_options: dict | None = None) -> DataFrame:
     """The change-feed relay: each inserted order image published once to the order topic."""
     root = run_dir(spark, "order_relay")
-    entries = tables.read_table(spark, base, tables.BINLOG_ENTRIES)
-
-    def run_once() -> None:
-        messages = SO.relay_messages(_feed(spark, entries, f"{root}/feed"))
-        run_available(write_topic(messages, f"{root}/ckpt/topics", topic_format, topic_options, f"{root}/topics"))
-
-    replay(entries, "entry_id", f"{root}/feed", slices, run_once)
-    published = spark.read.schema("entry_id long, row_pos int, value string, topic string").parquet(f"{root}/topics")
+    messages = SO.relay_messages(tables.stream_table(spark, base, tables.BINLOG_ENTRIES))
+    run_available(write_topic(messages, f"{root}/ckpt/topics", topic_format, topic_options, f"{root}/topics"))
+    published = (spark.read.schema("entry_id long, row_pos int, value string, topic string").format(topic_format)
+                 .load(f"{root}/topics"))
     return published.select("entry_id", "row_pos", "value")
 
 

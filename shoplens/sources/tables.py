@@ -24,31 +24,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-# Inputs below this size are cheap to reshuffle; larger ones keep their file splits.
-SPREAD_LIMIT_BYTES = 1 << 30
+def stream_table(spark: SparkSession, base: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stored table as a stream, some files at a time; files added later are read by the next run.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small, CPU-heavy batch input over all cores when its files give fewer splits than cores.
-
-    A small input held in one row group would otherwise be parsed by a
-    single task.  Inputs over ``SPREAD_LIMIT_BYTES`` pass through unchanged:
-    reshuffling them would cost more than the parse it spreads.
+    The path is a pattern, which a stream accepts for a table held in one file as well as for a folder.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        # Sessions without these internals (a remote client) read the input as it is.
-        return df
-    if splits >= cores or size >= SPREAD_LIMIT_BYTES:
-        return df
-    return df.repartition(cores)
+    path = table_path(base, name)
+    schema = read_table(spark, base, name).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def app_log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, APP_LOG_LINES))
+    return read_table(spark, base, APP_LOG_LINES)
 
 
 def binlog_entries(spark: SparkSession, base: str) -> DataFrame:

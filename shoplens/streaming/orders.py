@@ -26,7 +26,7 @@ ORDER_TABLE_SCHEMA = (
     "entry_id long, row_pos int, id string, user_id string, consignee string, consignee_tel string, "
     "order_status string, payment_way string, delivery_address string, province_id string, total_amount double, "
     "create_time string, create_hour string, create_hour_minute string, amount decimal(38,6), "
-    "event_time timestamp, create_date date"
+    "event_time timestamp, logged_at timestamp, create_date date"
 )
 REJECT_SCHEMA = "entry_id long, row_pos int, id string, create_time string"
 
@@ -36,14 +36,14 @@ def unique_order_images(entries: DataFrame, lateness: str = ENTRY_LATENESS) -> D
     inserts = C.order_insert_entries(entries).select("entry_id", "logged_at", "rows")
     inserts = first_in_partition(inserts, ["entry_id", "logged_at"])
     unique = inserts.withWatermark("logged_at", lateness).dropDuplicates(["entry_id", "logged_at"])
-    return C.explode_images(unique)
+    return unique.select("entry_id", "logged_at", F.posexplode("rows").alias("row_pos", "image"))
 
 
 def accepted_stream(entries: DataFrame) -> DataFrame:
     """Accepted orders, phone masked, with exact ``amount`` and UTC ``event_time`` for live counts."""
     images = unique_order_images(entries)
     names = ["id", "create_time", "total_amount", *C.ORDER_COLUMNS]
-    vals = images.select("entry_id", "row_pos", *C.image_columns(names))
+    vals = images.select("entry_id", "row_pos", "logged_at", *C.image_columns(names))
     ok = vals.where(C.is_accepted(F.col("id"), F.col("create_time")))
     amount = V.parse_amount(F.col("total_amount"))
     return ok.select(
@@ -56,6 +56,7 @@ def accepted_stream(entries: DataFrame) -> DataFrame:
         T.text_hour_minute(F.col("create_time")).alias("create_hour_minute"),
         amount.alias("amount"),
         T.text_instant_utc(F.col("create_time")).alias("event_time"),
+        "logged_at",
         T.text_date(F.col("create_time")).alias("create_date"),
     )
 
@@ -67,13 +68,18 @@ def rejected_stream(entries: DataFrame) -> DataFrame:
 
 
 def hourly_amounts(orders: DataFrame, lateness: str = ORDER_LATENESS) -> DataFrame:
-    """Per UTC creation hour: order count and exact amount, state bounded by an event-time watermark."""
+    """Order count and exact amount per hour of the feed and hour of creation.
+
+    State is bounded by the time at which the database logged an order, which
+    moves with the feed; a mistaken creation time far ahead closes no hour.
+    A creation hour's figures are the sum over its feed hours.
+    """
     counts = (
-        orders.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"))
+        orders.withWatermark("logged_at", lateness)
+        .groupBy(F.window("logged_at", "1 hour"), F.date_trunc("hour", "event_time").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
     )
-    return counts.select(F.col("window.start").alias("window_start"), "orders", "amount")
+    return counts.select(F.col("window.start").alias("logged_hour"), "window_start", "orders", "amount")
 
 
 def relay_messages(entries: DataFrame) -> DataFrame:

@@ -15,12 +15,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 
 def run_available(writer: DataStreamWriter) -> list:
-    """Run a query until it has processed everything available; return its progress reports."""
+    """Run a query until it has processed everything available; return the progress report of every batch.
+
+    A query remembers its latest reports only, so they are gathered while it runs.
+    """
     query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    reports, done = {}, False
+    while not done:
+        done = query.awaitTermination(1)
+        reports |= {report["batchId"]: report for report in query.recentProgress}
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return [p for p in query.recentProgress]
+    return list(reports.values())
 
 
 def slice_bounds(source: DataFrame, position: str, slices: int) -> list[tuple[int | None, int | None]]:

@@ -90,6 +90,9 @@ def test_collector_stamps_routes_and_rejects(spark):
         '﻿{"type":" event","mid":""}\n',
         '{bad',
         '[1,2]',
+        '{"a":1} trailing',
+        '{"a":1}{"b":2}',
+        '\f{"type":"startup","mid":"b"}\r\n',
     ]
     lines = spark.createDataFrame([(i, now, "c1", b) for i, b in enumerate(bodies)], LINES_SCHEMA)
     routed = {r.line_id: r for r in LG.stamp_and_route(lines).collect()}
@@ -98,10 +101,10 @@ def test_collector_stamps_routes_and_rejects(spark):
     assert routed[1].topic == "event"
     assert json.loads(routed[1].value) == {"type": "event", "pgid": 3, "x": {"y": 1}, "ts": stamp}
     assert routed[2].topic == "event" and routed[3].topic == "event" and routed[4].topic == "event"
-    assert sorted(r.line_id for r in LG.reject_bad_lines(lines).collect()) == [5, 6]
+    assert sorted(r.line_id for r in LG.reject_bad_lines(lines).collect()) == [5, 6, 7, 8]
     events = {r.line_id: r for r in LG.event_rows(lines).collect()}
     assert events[1].pgid == 3 and events[4].type == " event" and events[4].mid == ""
-    assert LG.startup_rows(lines).count() == 1
+    assert LG.startup_rows(lines).count() == 2
 
 
 def _image(id_, amount, create_time, tel):

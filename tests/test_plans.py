@@ -51,3 +51,10 @@ def test_device_dedup_aggregates_before_the_shuffle(spark):
     text = plan_text(A.dau_daily_first_start(spark, sf_dir("0.001")))
     assert "partial_min" in text
     assert "Window" not in text
+
+
+@pytest.mark.parametrize("job", [O.order_amount_total, O.order_amount_by_hour, O.realtime_hour_order_amount])
+def test_order_day_is_chosen_before_the_shuffle(spark, job):
+    text = plan_text(job(spark, sf_dir("0.001"), D))
+    below = text[text.rindex("Exchange hashpartitioning(entry_id"):]
+    assert "2025-06-10" in below or "20249" in below

@@ -108,3 +108,19 @@ def test_sale_detail_response_holds_report_and_page(spark):
     assert {o.name: o.value for g in row.stat for o in g.options} == report
     page = SA.sale_detail_page(spark, base, D, K, 1, 5).collect()
     assert [(d["rank"], d.user_id, d.sku_id) for d in row.detail] == [(p["rank"], p.user_id, p.sku_id) for p in page]
+
+
+def test_exports_leave_no_old_rows(spark, tmp_path):
+    from shoplens.operators import export as E
+
+    path = str(tmp_path / "search")
+    sales = spark.read.parquet(sf_dir("0.001") + "/sale_detail_daycount.parquet")
+    E.export_all_days(sales, path)
+    day = sales.agg({"dt": "max"}).first()[0]
+    rest = sales.where(sales.dt != day)
+    with pytest.warns(UserWarning):
+        assert E.export_day(rest, day, path) == 0
+    assert E.read_search_table(spark, path).count() == rest.count()
+    E.export_day(sales, day, path)
+    E.export_all_days(rest, path)
+    assert E.read_search_table(spark, path).count() == rest.count()

@@ -1,5 +1,6 @@
 """Streaming jobs: results against batch equivalents, restarts and state bounds."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -17,7 +18,7 @@ def base():
 
 
 def test_dau_stream_emits_each_pair_once_from_a_real_line(spark, base):
-    got = ST.dau_stream(spark, base, slices=3)
+    got = ST.dau_stream(spark, base)
     rows = got.collect()
     keys = [(r.log_date, r.mid) for r in rows]
     assert len(keys) == len(set(keys))
@@ -29,11 +30,11 @@ def test_dau_stream_emits_each_pair_once_from_a_real_line(spark, base):
 
 
 def test_dedup_batch_counts_match_sql(spark, base):
-    assert_same_rows(ST.dedup_batch_counts(spark, base, slices=3), duck(base), ST.DEDUP_BATCH_COUNTS_SQL)
+    assert_same_rows(ST.dedup_batch_counts(spark, base), duck(base), ST.DEDUP_BATCH_COUNTS_SQL)
 
 
 def test_live_hourly_dau_sums_to_daily_devices(spark, base):
-    hourly = ST.live_hourly_dau(spark, base, slices=3)
+    hourly = ST.live_hourly_dau(spark, base)
     per_day = hourly.groupBy(F.to_date("window_start").alias("log_date")).agg(F.sum("devices").alias("n"))
     daily = {r.log_date: r.n for r in per_day.collect()}
     exact = {r.day: r.dau for r in __import__("shoplens.plans.dashboard", fromlist=["x"]).daily_totals_all_days(
@@ -42,20 +43,20 @@ def test_live_hourly_dau_sums_to_daily_devices(spark, base):
 
 
 def test_order_stream_matches_sql(spark, base):
-    assert_same_rows(ST.order_stream(spark, base, slices=3), duck(base), ST.ORDER_STREAM_SQL)
+    assert_same_rows(ST.order_stream(spark, base), duck(base), ST.ORDER_STREAM_SQL)
 
 
 def test_order_stream_rejects_match_batch(spark, base):
-    got = ST.order_stream_rejects(spark, base, slices=2)
+    got = ST.order_stream_rejects(spark, base)
     assert_same_rows(got, duck(base), O.ORDER_REJECTS_SQL)
 
 
 def test_live_hourly_order_amount_matches_sql(spark, base):
-    assert_same_rows(ST.live_hourly_order_amount(spark, base, slices=3), duck(base), ST.LIVE_HOURLY_ORDER_AMOUNT_SQL)
+    assert_same_rows(ST.live_hourly_order_amount(spark, base), duck(base), ST.LIVE_HOURLY_ORDER_AMOUNT_SQL)
 
 
 def test_relay_publishes_each_image_once(spark, base):
-    got = ST.change_feed_to_order_topic(spark, base, slices=3)
+    got = ST.change_feed_to_order_topic(spark, base)
     batch = O.order_topic_messages(spark, base)
     a = sorted((r.entry_id, r.row_pos, json.dumps(json.loads(r.value), sort_keys=True)) for r in got.collect())
     b = sorted((r.entry_id, r.row_pos, json.dumps(json.loads(r.value), sort_keys=True)) for r in batch.collect())
@@ -63,7 +64,7 @@ def test_relay_publishes_each_image_once(spark, base):
 
 
 def test_collector_stamps_and_routes(spark, base):
-    got = {r.line_id: r for r in ST.collect_app_logs(spark, base, slices=3).collect()}
+    got = {r.line_id: r for r in ST.collect_app_logs(spark, base).collect()}
     rejected = {r.line_id for r in A.reject_bad_log_lines(spark, base).collect()}
     lines = duck(base).sql("SELECT line_id, body, epoch_us(received_at) // 1000 FROM app_log_lines").fetchall()
     assert len(got) + len(rejected) == len(lines)
@@ -108,7 +109,7 @@ def test_device_stream_from_published_topic(spark, base, tmp_path):
     from shoplens.streaming import devices as SD
     from shoplens.streaming.topics import lines_from_topic, read_topic
 
-    topics = ST.collect_app_logs(spark, base, slices=1)
+    topics = ST.collect_app_logs(spark, base)
     root = str(tmp_path)
     topics.select("value", F.lit("startup").alias("topic")).where(
         F.get_json_object("value", "$.type") == "startup").write.partitionBy("topic").parquet(f"{root}/topics")
@@ -132,3 +133,22 @@ def test_first_in_partition_cuts_a_hot_key_to_one_row_per_partition(spark):
     got = out.collect()
     assert sum(1 for r in got if r.mid == "hot") <= 4
     assert {r.mid for r in got} == {m for _, m in rows}
+
+
+def test_amounts_survive_an_order_dated_far_ahead(spark, tmp_path):
+    """Made-up feed in three files: one order has a creation time in 2099, and one entry comes again in a later file."""
+    from tests.test_golden import ENTRY_SCHEMA, _image
+
+    folder = f"{tmp_path}/binlog_entries.parquet"
+    times = ["2020-06-05 09:05:00", "2099-01-01 00:00:00", "2020-06-05 09:30:00"]
+    for i in range(len(times) + 1):
+        n = i % len(times)
+        row = [_image(str(n), "2.50", times[n], None)]
+        entry = (n, dt.datetime(2020, 6, 5, 10 + n, tzinfo=dt.timezone.utc), "ROWDATA", "db", "order_info", "INSERT", row)
+        spark.createDataFrame([entry], ENTRY_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    root = f"{tmp_path}/job"
+    ST.run_orders(spark, str(tmp_path), root, with_hourly=True)
+    ST.run_orders(spark, str(tmp_path), root, with_hourly=True)
+    assert spark.read.parquet(f"{root}/orders").count() == 3
+    got = {r.window_start.year: (r.orders, r.order_amount) for r in ST.live_hourly_order_amount(spark, str(tmp_path)).collect()}
+    assert got == {2020: (2, 5.0), 2099: (1, 2.5)}
