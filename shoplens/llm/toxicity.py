@@ -16,7 +16,7 @@ from shoplens.llm.words import ALPHANUMERIC, Words, mix, pieces, text_bytes, wor
 from shoplens.sources.tables import read_table
 
 # The model is fitted on at most this many labelled documents of each class.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 1500
 
 FOLDS, HELD_OUT_FOLD = 3, 1
 TOXIC_SCORE = 0.7
@@ -74,6 +74,16 @@ def sentences_of(column: pa.Array, used: np.ndarray | None = None) -> Sentences:
     return Sentences(text[new], words.starts[new], pairs // TRAITS, pairs % TRAITS)
 
 
+def sample_sentences(column: pa.Array) -> Sentences:
+    """The sentences of many texts, split a piece at a time to hold little besides the result."""
+    parts, texts, sentences = [], 0, 0
+    for a, b in pieces(column, 1 << 20):
+        found = sentences_of(column.slice(a, b - a))
+        parts.append([c.astype(np.int32) for c in (found.text + texts, found.first, found.sentence + sentences, found.trait)])
+        texts, sentences = b, sentences + len(found.text)
+    return Sentences(*map(np.concatenate, zip(*parts))) if parts else sentences_of(column)
+
+
 @dataclass
 class SentenceModel:
     """Logistic weights of sentence traits."""
@@ -93,7 +103,7 @@ class SentenceModel:
 
 def _telling(found: Sentences, labels: np.ndarray) -> np.ndarray:
     """Traits that toxic documents of the sample have clearly more often than clean ones."""
-    pairs = np.unique(found.text[found.sentence] * TRAITS + found.trait)
+    pairs = np.unique(found.text[found.sentence].astype(np.int64) * TRAITS + found.trait)
     toxic = np.bincount(pairs % TRAITS, labels[pairs // TRAITS], minlength=TRAITS)
     clean = np.bincount(pairs % TRAITS, minlength=TRAITS) - toxic
     ratio = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
@@ -168,7 +178,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column | None =
     """
     held_out = F.lit(False) if held_out is None else held_out
     sample = labelled_sample(docs, labels, "toxic", held_out, SAMPLE_PER_CLASS).toArrow().sort_by([("text", "ascending")])
-    found = sentences_of(sample.column("text").combine_chunks())
+    found = sample_sentences(sample.column("text").combine_chunks())
     model = fit_sentences(found, sample.column("label").to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("score", "offending")
