@@ -75,34 +75,38 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor and document, those whose anchor is in more than one document.
+    """Of rows sorted by anchor, text and document, those whose anchor is in several texts.
 
-    Rows of an anchor's first document wait until a second document shows up.
+    Copies of a text are left to their first document.  Rows of an anchor's
+    first text wait until a second text shows up.
     """
-    waiting, anchor, owner, shared = [], None, None, False
+    waiting, anchor, first_text, text, owner, shared = [], None, None, None, None, False
     for batch in batches:
         if not len(batch):
             continue
-        keys, docs = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        ends = np.append(new[1:], len(keys))
-        keep = np.repeat(docs[ends - 1] != docs[new], ends - new)
+        keys, texts, docs = (batch.column(i).to_numpy() for i in (0, 2, 1))
+        change = keys[1:] != keys[:-1]
+        runs = np.flatnonzero(np.concatenate(([True], change)))
+        of_text = np.flatnonzero(np.concatenate(([True], change | (texts[1:] != texts[:-1]))))
+        owners, ends = docs[of_text], np.append(runs[1:], len(keys))
+        first_texts = texts[runs]
         if keys[0] == anchor:
-            first = slice(0, ends[0])
-            shared = shared or docs[ends[0] - 1] != owner
-            keep[first] = shared
-            if shared:
+            first_texts[0] = first_text
+            if texts[0] == text:
+                owners[0] = owner
+        several = texts[ends - 1] != first_texts
+        if keys[0] == anchor:
+            several[0] |= shared
+            if several[0]:
                 yield from waiting
-                waiting = []
-        else:
-            waiting = []
-        if len(new) > 1 or keys[0] != anchor:
-            anchor, owner = keys[new[-1]], docs[new[-1]]
-            shared = bool(keep[new[-1]])
+        if keys[0] != anchor or several[0] or len(runs) > 1:
             waiting = []
+        own = docs == np.repeat(owners, np.diff(np.append(of_text, len(keys))))
+        rows = batch.select([1, 2, 3])
+        yield rows.filter(pa.array(own & np.repeat(several, ends - runs)))
+        anchor, first_text, text, owner, shared = keys[-1], first_texts[-1], texts[-1], owners[-1], several[-1]
         if not shared:
-            waiting.append(batch.slice(new[-1], len(keys) - new[-1]).select([1, 2, 3]))
-        yield batch.select([1, 2, 3]).filter(pa.array(keep))
+            waiting.append(rows.slice(runs[-1]).filter(pa.array(own[runs[-1]:])))
 
 
 _SEGMENTS = "anchor bigint, doc_id bigint, text_hash bigint, at bigint, segment binary"
@@ -323,7 +327,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     Passages are compared as UTF-8 bytes and within one document only;
     overlapping ones all count, as they stand in the input.  Equal passages
     share an anchor, so the surroundings of anchors found in several documents
-    are brought together by anchor and sorted there.
+    are brought together by anchor and sorted there.  Of copies of a whole
+    text only the first takes part; nothing is left of the others.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and
     kept (the remaining bytes, which may cut a character).  A null text is
@@ -334,12 +339,16 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     key = ["doc_id", "text_hash"]
     found = (docs.where("doc_id is not null").mapInArrow(_find_anchors, _ANCHORS)
-             .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+             .repartition("anchor").sortWithinPartitions("anchor", "text_hash", "doc_id")
              .mapInArrow(_repeated, "doc_id bigint, text_hash bigint, at bigint"))
     wanted = found.groupBy(*key).agg(F.collect_set("at").alias("wanted"))
     segments = (docs.join(wanted, key).select(*key, "text", "wanted").mapInArrow(_cut_segments, _SEGMENTS)
                 .repartition("anchor").sortWithinPartitions("anchor", "doc_id"))
-    removed = stored(segments.mapInArrow(_find_removed, _REMOVED), "removed")
+    sizes = docs.where("doc_id is not null").select(*key, F.octet_length("text").cast("bigint").alias("size"))
+    originals = sizes.groupBy("text_hash").agg(F.min("doc_id").alias("original"))
+    copies = (sizes.join(originals, "text_hash").where((F.col("doc_id") > F.col("original")) & (F.col("size") >= PASSAGE_BYTES))
+              .select(*key, F.lit(0).cast("bigint").alias("first"), F.col("size").alias("last")))
+    removed = stored(segments.mapInArrow(_find_removed, _REMOVED).union(copies), "removed")
     spans = removed.groupBy(*key).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     return docs.join(spans, key, "left").select("doc_id", "text", "spans").mapInArrow(_clean, _CLEANED)
 
