@@ -58,55 +58,48 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
-    return text[first], start[first] - offsets[text[first]], start[last] - offsets[text[first]], hashes[at[first]]
+    return text[first], start[first] - offsets[text[first]], start[last] - offsets[text[first]], hashes[at[first]] >> np.uint64(16)
 
 
-_ANCHORS = "anchor bigint, doc_id bigint, text_hash bigint, at bigint"
+_ANCHORS = "anchor bigint, doc_id bigint, at bigint"
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in pieces(batch.column(2)):
-            text, first, _, hashes = anchors(batch.column(2).slice(a, b - a))
-            rows = pa.array(text + a)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(rows),
-                                              batch.column(1).take(rows), pa.array(first)],
-                                             names=["anchor", "doc_id", "text_hash", "at"])
+        batch = batch.filter(batch.column(2))
+        for a, b in pieces(batch.column(1)):
+            text, first, _, hashes = anchors(batch.column(1).slice(a, b - a))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(text + a)),
+                                              pa.array(first)], names=["anchor", "doc_id", "at"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, text and document, those whose anchor is in several texts.
+    """Of rows sorted by anchor and document, those whose anchor is in several documents.
 
-    Copies of a text are left to their first document.  Rows of an anchor's
-    first text wait until a second text shows up.
+    Rows of an anchor's first document wait until a second document shows up.
     """
-    waiting, anchor, first_text, text, owner, shared = [], None, None, None, None, False
+    waiting, anchor, first, shared = [], None, None, False
     for batch in batches:
         if not len(batch):
             continue
-        keys, texts, docs = (batch.column(i).to_numpy() for i in (0, 2, 1))
-        change = keys[1:] != keys[:-1]
-        runs = np.flatnonzero(np.concatenate(([True], change)))
-        of_text = np.flatnonzero(np.concatenate(([True], change | (texts[1:] != texts[:-1]))))
-        owners, ends = docs[of_text], np.append(runs[1:], len(keys))
-        first_texts = texts[runs]
+        keys, docs = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        runs = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        ends = np.append(runs[1:], len(keys))
+        firsts = docs[runs]
         if keys[0] == anchor:
-            first_texts[0] = first_text
-            if texts[0] == text:
-                owners[0] = owner
-        several = texts[ends - 1] != first_texts
+            firsts[0] = first
+        several = docs[ends - 1] != firsts
         if keys[0] == anchor:
             several[0] |= shared
             if several[0]:
                 yield from waiting
         if keys[0] != anchor or several[0] or len(runs) > 1:
             waiting = []
-        own = docs == np.repeat(owners, np.diff(np.append(of_text, len(keys))))
-        rows = batch.select([1, 2, 3])
-        yield rows.filter(pa.array(own & np.repeat(several, ends - runs)))
-        anchor, first_text, text, owner, shared = keys[-1], first_texts[-1], texts[-1], owners[-1], several[-1]
+        rows = batch.select([1, 2])
+        yield rows.filter(pa.array(np.repeat(several, ends - runs)))
+        anchor, first, shared = keys[-1], firsts[-1], several[-1]
         if not shared:
-            waiting.append(rows.slice(runs[-1]).filter(pa.array(own[runs[-1]:])))
+            waiting.append(rows.slice(runs[-1]))
 
 
 _SEGMENTS = "anchor bigint, doc_id bigint, text_hash bigint, at bigint, segment binary"
@@ -115,6 +108,7 @@ _SEGMENTS = "anchor bigint, doc_id bigint, text_hash bigint, at bigint, segment
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each run of passages whose anchor other documents have too."""
     for batch in batches:
+        batch = batch.filter(batch.column(3).is_valid())
         for a, b in pieces(batch.column(2)):
             part = batch.slice(a, b - a)
             text, first, last, hashes = anchors(part.column(2))
@@ -302,12 +296,12 @@ _CLEANED = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kep
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in pieces(batch.column(1)):
+        for a, b in pieces(batch.column(2)):
             rows = []
-            for doc_id, text, spans in zip(*(c.slice(a, b - a).to_pylist() for c in batch.columns)):
+            for doc_id, text_hash, text, spans in zip(*(c.slice(a, b - a).to_pylist() for c in batch.columns)):
                 data = text.encode()
                 kept, done, removed, runs = [], 0, 0, 0
-                for first, last in sorted((s["first"], s["last"]) for s in spans or ()):
+                for first, last in sorted((s["first"], s["last"]) for s in spans or () if s["text_hash"] == text_hash):
                     if first > done or not runs:
                         kept.append(data[done:first])
                         runs += 1
@@ -337,20 +331,25 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    key = ["doc_id", "text_hash"]
-    found = (docs.where("doc_id is not null").mapInArrow(_find_anchors, _ANCHORS)
-             .repartition("anchor").sortWithinPartitions("anchor", "text_hash", "doc_id")
-             .mapInArrow(_repeated, "doc_id bigint, text_hash bigint, at bigint"))
-    wanted = found.groupBy(*key).agg(F.collect_set("at").alias("wanted"))
-    segments = (docs.join(wanted, key).select(*key, "text", "wanted").mapInArrow(_cut_segments, _SEGMENTS)
-                .repartition("anchor").sortWithinPartitions("anchor", "doc_id"))
-    sizes = docs.where("doc_id is not null").select(*key, F.octet_length("text").cast("bigint").alias("size"))
+    sizes = docs.where("doc_id is not null").select("doc_id", "text_hash", F.octet_length("text").cast("bigint").alias("size"))
     originals = sizes.groupBy("text_hash").agg(F.min("doc_id").alias("original"))
-    copies = (sizes.join(originals, "text_hash").where((F.col("doc_id") > F.col("original")) & (F.col("size") >= PASSAGE_BYTES))
-              .select(*key, F.lit(0).cast("bigint").alias("first"), F.col("size").alias("last")))
-    removed = stored(segments.mapInArrow(_find_removed, _REMOVED).union(copies), "removed")
-    spans = removed.groupBy(*key).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    return docs.join(spans, key, "left").select("doc_id", "text", "spans").mapInArrow(_clean, _CLEANED)
+    copies = stored(sizes.join(originals, "text_hash").where("doc_id > original").distinct(), "copies")
+    copied = copies.groupBy("doc_id").agg(F.collect_set("text_hash").alias("copied"))
+
+    # Every join has all documents on its left and the same key, so their texts are shuffled once.
+    new = F.col("doc_id").isNotNull() & ~F.coalesce(F.array_contains("copied", F.col("text_hash")), F.lit(False))
+    found = (docs.join(copied, "doc_id", "left").select("doc_id", "text", new.alias("new")).mapInArrow(_find_anchors, _ANCHORS)
+             .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+             .mapInArrow(_repeated, "doc_id bigint, at bigint"))
+    wanted = found.groupBy("doc_id").agg(F.collect_set("at").alias("wanted"))
+    segments = (docs.join(wanted, "doc_id", "left").select("doc_id", "text_hash", "text", "wanted")
+                .mapInArrow(_cut_segments, _SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc_id"))
+    whole = copies.where(F.col("size") >= PASSAGE_BYTES).select(
+        "doc_id", "text_hash", F.lit(0).cast("bigint").alias("first"), F.col("size").alias("last"))
+    spans = (segments.mapInArrow(_find_removed, _REMOVED).union(whole)
+             .groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "first", "last")).alias("spans")))
+    return (docs.join(spans, "doc_id", "left").select("doc_id", "text_hash", "text", "spans")
+            .mapInArrow(_clean, _CLEANED))
 
 
 def removed_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -127,7 +127,8 @@ def test_an_anchor_is_sorted_in_turns(limit, monkeypatch):
     texts = [f"{sentence(rng, 3 + i % 3)} {line} {sentence(rng, 3)}" for i in range(12)]
     texts += [texts[i][4:] for i in range(12)]
     whole = pa.table({"doc_id": range(24), "text_hash": range(24), "text": texts}).to_batches()
-    found = pa.Table.from_batches(substring_dedup._find_anchors(iter(whole)))
+    found = pa.Table.from_batches(substring_dedup._find_anchors(iter(pa.table({
+        "doc_id": range(24), "text": texts, "new": [True] * 24}).to_batches())))
     wanted = [[a for d, a in zip(found["doc_id"].to_pylist(), found["at"].to_pylist()) if d == i] for i in range(24)]
     segments = pa.Table.from_batches(substring_dedup._cut_segments(iter([
         pa.RecordBatch.from_arrays([*whole[0].columns, pa.array(wanted)], names=["doc_id", "text_hash", "text", "wanted"])])))
