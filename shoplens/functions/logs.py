@@ -56,14 +56,27 @@ def is_startup_topic(v: Column) -> Column:
     return F.coalesce(json_string(v, "type") == F.lit("startup"), F.lit(False))
 
 
-def stamp_time(v: Column, ts_ms: Column) -> Column:
+def stamp_time(v: Column, body: Column, ts_ms: Column) -> Column:
     """JSON text of the object with ``ts`` replaced by the server time in epoch ms.
 
-    Nested objects, arrays and number types are kept; key order is not.
+    Strings are written from the parsed object ``v``; other values are taken
+    from the ``body``, where 1.0 is still 1.0.  The last of repeated keys
+    counts.  Key order is not kept.
     """
-    m = F.try_variant_get(v, "$", "map<string,variant>")
-    kept = F.map_filter(m, lambda k, _: k != F.lit("ts"))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), ts_ms.cast("variant"))))
+    parsed = F.try_variant_get(v, "$", "map<string,variant>")
+    written = F.map_entries(F.from_json(clean_body(body), "map<string,string>"))
+
+    def field(key: Column, value: Column) -> Column:
+        text = F.element_at(F.filter(written, lambda e: e["key"] == key), -1)["value"]
+        is_text = F.schema_of_variant(value) == F.lit("STRING")
+        name = F.to_json(F.array(key))
+        return F.concat(F.substring(name, F.lit(2), F.length(name) - 2), F.lit(":"),
+                        F.when(is_text, F.to_json(value)).otherwise(F.coalesce(text, F.lit("null"))))
+
+    kept = F.filter(F.map_entries(parsed), lambda e: e["key"] != F.lit("ts"))
+    fields = F.transform(kept, lambda e: field(e["key"], e["value"]))
+    stamp = F.array(F.concat(F.lit('"ts":'), ts_ms.cast("string")))
+    return F.concat(F.lit("{"), F.array_join(F.concat(fields, stamp), ","), F.lit("}"))
 
 
 def typed_fields(v: Column, string_keys: list[str], int_keys: list[str]) -> Column:

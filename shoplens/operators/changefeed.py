@@ -89,36 +89,10 @@ def rejected_orders(entries: DataFrame) -> DataFrame:
     )
 
 
-def images_to_json(entries: DataFrame) -> DataFrame:
-    """(entry_id, row_pos, value): each inserted order image as one camelCase JSON object of strings.
-
-    Pairs with a null value are left out; text is not validated.  An entry
-    delivered again is sent once.
-    """
-    unique = order_insert_entries(entries).select("entry_id", "rows").dropDuplicates(["entry_id"])
-    images = explode_images(unique)
-    pairs = F.filter(F.col("image"), lambda p: p["value"].isNotNull())
-    camel = F.transform(pairs, lambda p: F.struct(V.snake_to_camel(p["name"]).alias("key"), p["value"].alias("value")))
-    return images.select("entry_id", "row_pos", F.to_json(F.map_from_entries(camel)).alias("value"))
-
-
 ORDER_COLUMNS = ["user_id", "consignee", "consignee_tel", "order_status", "payment_way", "delivery_address",
                  "province_id"]
 
 
-def decode_orders(entries: DataFrame) -> DataFrame:
-    """Accepted orders as typed rows with the phone masked; the raw phone never leaves this function."""
-    orders = accepted_orders(entries, ORDER_COLUMNS)
-    return orders.select(
-        "entry_id", "row_pos", "id", "user_id", "consignee",
-        V.mask_prefix(F.col("consignee_tel")).alias("consignee_tel"),
-        "order_status", "payment_way", "delivery_address", "province_id",
-        F.col("amount").cast("double").alias("total_amount"),
-        "create_time", "create_date", "create_hour",
-        T.text_hour_minute(F.col("create_time")).alias("create_hour_minute"),
-    )
-
-
 def amount_by(orders: DataFrame, *keys: str | Column) -> DataFrame:
     """Exact decimal sum of amounts per key, rounded to cents, as double (0.0 when all are null)."""
     return orders.groupBy(*keys).agg(

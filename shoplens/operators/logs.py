@@ -45,21 +45,6 @@ def reject_bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def stamp_and_route(lines: DataFrame) -> DataFrame:
-    """Valid lines with server time stamped into the JSON and the target topic.
-
-    Output: line_id, topic, ts, log_date, value.
-    """
-    parsed = parse_lines(lines.select("line_id", "received_at", "body")).where(F.col("obj").isNotNull())
-    return parsed.select(
-        "line_id",
-        F.when(L.is_startup_topic(F.col("obj")), F.lit(STARTUP_TOPIC)).otherwise(F.lit(EVENT_TOPIC)).alias("topic"),
-        F.col("ts"),
-        T.utc_date(F.col("ts")).alias("log_date"),
-        L.stamp_time(F.col("obj"), F.col("ts")).alias("value"),
-    )
-
-
 def may_be_startup(body: Column) -> Column:
     """Cheap text test every startup body passes: the word appears literally, or the body has escapes.
 

@@ -146,29 +146,39 @@ def dau_daily_first_start(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def dau_total(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
-    """Distinct devices with a startup on ``day``; 0 when there are none."""
-    keys = LG.startup_keys(_received_on(_lines(spark, base), [day]))
+def _active(spark: SparkSession, base: str, days: list[str], devices: DataFrame | None) -> DataFrame:
+    """First hour of each device on each of the ``days``, from the stored device table or else from the log lines."""
+    if devices is None:
+        return D.first_hour_per_device(LG.startup_keys(_received_on(_lines(spark, base), days)))
+    return devices.where(F.col("log_date").isin(*[F.to_date(F.lit(d)) for d in days])).select(*D.DAY_KEYS, "log_hour")
+
+
+def dau_total(spark: SparkSession, base: str, day: str = DEMO_DAY, devices: DataFrame | None = None) -> DataFrame:
+    """Distinct devices with a startup on ``day``; 0 when there are none.
+
+    Here and in the other figures, ``devices`` is the daily-device table that
+    the loads and streams keep; with it, no log line is read.
+    """
+    keys = _active(spark, base, [day], devices)
     return D.on_day(spark, day, D.devices_per_day(keys), "dau")
 
 
-def dau_by_hour(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
+def dau_by_hour(spark: SparkSession, base: str, day: str = DEMO_DAY, devices: DataFrame | None = None) -> DataFrame:
     """Devices first active in each UTC hour of ``day``; hours add up to the day's devices."""
-    keys = LG.startup_keys(_received_on(_lines(spark, base), [day]))
-    firsts = D.first_hour_per_device(keys).where(F.col("log_date") == F.to_date(F.lit(day)))
+    firsts = _active(spark, base, [day], devices).where(F.col("log_date") == F.to_date(F.lit(day)))
     return firsts.groupBy("log_hour").agg(F.count(F.lit(1)).alias("dau"))
 
 
-def new_devices(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
+def new_devices(spark: SparkSession, base: str, day: str = DEMO_DAY, devices: DataFrame | None = None) -> DataFrame:
     """Devices whose first ever startup day in the data is ``day``."""
-    keys = LG.startup_keys(_lines(spark, base))
+    keys = LG.startup_keys(_lines(spark, base)) if devices is None else devices
     return D.on_day(spark, day, D.new_devices_per_day(keys), "new_devices")
 
 
-def realtime_hour_dau(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
+def realtime_hour_dau(spark: SparkSession, base: str, day: str = DEMO_DAY,
+                      devices: DataFrame | None = None) -> DataFrame:
     """Newly active devices per hour for ``day`` and the day before, on all 24 hours."""
-    keys = LG.startup_keys(_received_on(_lines(spark, base), [day, _shift(day, -1)]))
-    firsts = D.first_hour_per_device(keys)
+    firsts = _active(spark, base, [day, _shift(day, -1)], devices)
     return D.hourly_today_vs_yesterday(firsts, day, "log_date", "log_hour", F.lit(1).cast("bigint"), 0).select(
         "hour", F.col("today").cast("bigint").alias("today"), F.col("yesterday").cast("bigint").alias("yesterday")
     )

@@ -11,7 +11,7 @@ from shoplens.operators import devices as D
 from shoplens.operators import logs as LG
 from shoplens.plans import DEMO_DAY
 from shoplens.plans.activity import LOG_OBJECTS_SQL
-from shoplens.plans.orders import ORDER_IMAGES_SQL
+from shoplens.plans.orders import ORDER_IMAGES_SQL, accepted
 from shoplens.sources import tables
 
 REALTIME_TOTAL_SQL = "WITH" + LOG_OBJECTS_SQL + "," + ORDER_IMAGES_SQL + """
@@ -47,9 +47,9 @@ FROM grid LEFT JOIN dev USING (day, hour) LEFT JOIN ord USING (day, hour)
 """
 
 
-def _device_days(spark: SparkSession, base: str) -> DataFrame:
+def _device_days(spark: SparkSession, base: str, devices: DataFrame | None) -> DataFrame:
     """(mid, first_day, days): one parse and one shuffle that both device figures derive from."""
-    return D.device_days(LG.startup_keys(tables.app_log_lines(spark, base)))
+    return D.device_days(LG.startup_keys(tables.app_log_lines(spark, base)) if devices is None else devices)
 
 
 def _labelled(pos: int, id_: str, name: str, value: str) -> Column:
@@ -57,13 +57,16 @@ def _labelled(pos: int, id_: str, name: str, value: str) -> Column:
                     F.col(value).cast("double").alias("value"))
 
 
-def realtime_total(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
+def realtime_total(spark: SparkSession, base: str, day: str = DEMO_DAY, devices: DataFrame | None = None,
+                   orders: DataFrame | None = None) -> DataFrame:
     """Headline figures for ``day``: active devices, new devices and order amount, in the dashboard's order.
 
-    Both device figures come from one pass over the per-device summary.
+    Both device figures come from one pass over the per-device summary.  Given
+    the stored tables of daily ``devices`` and ``orders``, this and the two
+    histories read those instead of the raw lines and the change feed.
     """
     d = F.to_date(F.lit(day))
-    devices = _device_days(spark, base).agg(
+    devices = _device_days(spark, base, devices).agg(
         F.count_if(F.array_contains("days", d)).alias("dau"),
         F.count_if(F.col("first_day") == d).alias("new_devices"),
     )
@@ -71,18 +74,19 @@ def realtime_total(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataF
         _labelled(1, "dau", "active_devices", "dau"),
         _labelled(2, "mid", "new_devices", "new_devices"),
     )).alias("r")).select("r.*")
-    orders = C.accepted_orders(tables.binlog_entries(spark, base)).where(F.col("create_date") == d)
+    orders = accepted(spark, base, orders).where(F.col("create_date") == d)
     amount = orders.agg(F.coalesce(V.cents(F.sum("amount")), F.lit(0.0)).alias("value")).select(
         F.lit(3).alias("pos"), F.lit("orderAmount").alias("id"), F.lit("order_amount").alias("name"), "value")
     return device_rows.unionByName(amount)
 
 
-def daily_totals_all_days(spark: SparkSession, base: str) -> DataFrame:
+def daily_totals_all_days(spark: SparkSession, base: str, devices: DataFrame | None = None,
+                          orders: DataFrame | None = None) -> DataFrame:
     """The three headline figures (plus the order count) for every day in the data."""
-    per_device_day = _device_days(spark, base).select(F.explode("days").alias("day"), "first_day")
+    per_device_day = _device_days(spark, base, devices).select(F.explode("days").alias("day"), "first_day")
     devices = per_device_day.groupBy("day").agg(
         F.count(F.lit(1)).alias("dau"), F.count_if(F.col("day") == F.col("first_day")).alias("new_devices"))
-    orders = C.accepted_orders(tables.binlog_entries(spark, base))
+    orders = accepted(spark, base, orders)
     per_day = C.amount_by(orders, F.col("create_date").alias("day"))
     # Both inputs hold one row per day, so this join is small.
     joined = devices.join(per_day, "day", "full")
@@ -95,15 +99,16 @@ def daily_totals_all_days(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def hourly_history_all_days(spark: SparkSession, base: str) -> DataFrame:
+def hourly_history_all_days(spark: SparkSession, base: str, devices: DataFrame | None = None,
+                            orders: DataFrame | None = None) -> DataFrame:
     """Devices first active and order amount per UTC hour, all 24 hours of every day in the data."""
-    keys = LG.startup_keys(tables.app_log_lines(spark, base))
+    if devices is None:
+        devices = D.first_hour_per_device(LG.startup_keys(tables.app_log_lines(spark, base)))
     devices = (
-        D.first_hour_per_device(keys)
-        .groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
+        devices.groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
         .agg(F.count(F.lit(1)).alias("devices"))
     )
-    orders = C.accepted_orders(tables.binlog_entries(spark, base))
+    orders = accepted(spark, base, orders)
     amounts = C.amount_by(orders, F.col("create_date").alias("day"), F.col("create_hour").alias("hour"))
     days = devices.select("day").unionByName(amounts.select("day")).distinct()
     grid = days.select("day", F.explode(F.array(*[F.lit(h) for h in D.hours_of_day()])).alias("hour"))

@@ -10,6 +10,7 @@ from shoplens.operators import devices as D
 from shoplens.functions import values as V
 from shoplens.plans import DEMO_DAY
 from shoplens.sources import tables
+from shoplens.streaming import orders as SO
 
 # Order images of inserted order_info rows (each entry once), as DuckDB SQL.
 ORDER_IMAGES_SQL = r"""
@@ -88,24 +89,36 @@ def _entries(spark: SparkSession, base: str) -> DataFrame:
     return tables.binlog_entries(spark, base)
 
 
-def order_amount_total(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
-    """Amount of the day's accepted new orders, exact in decimals, rounded to cents."""
-    orders = C.accepted_orders(_entries(spark, base)).where(F.col("create_date") == F.to_date(F.lit(day)))
+def accepted(spark: SparkSession, base: str, orders: DataFrame | None = None) -> DataFrame:
+    """Accepted orders from the stored order table, or else from the change feed."""
+    return C.accepted_orders(_entries(spark, base)) if orders is None else orders
+
+
+def order_amount_total(spark: SparkSession, base: str, day: str = DEMO_DAY,
+                       orders: DataFrame | None = None) -> DataFrame:
+    """Amount of the day's accepted new orders, exact in decimals, rounded to cents.
+
+    Here and in the other figures, ``orders`` is the order table that the
+    order stream keeps; with it, the change feed is not read.
+    """
+    orders = accepted(spark, base, orders).where(F.col("create_date") == F.to_date(F.lit(day)))
     total = orders.agg(F.sum("amount").alias("s"))
     return total.select(
         F.to_date(F.lit(day)).alias("order_date"), F.coalesce(V.cents(F.col("s")), F.lit(0.0)).alias("order_amount")
     )
 
 
-def order_amount_by_hour(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
+def order_amount_by_hour(spark: SparkSession, base: str, day: str = DEMO_DAY,
+                         orders: DataFrame | None = None) -> DataFrame:
     """Amount of the day's accepted new orders per creation hour."""
-    orders = C.accepted_orders(_entries(spark, base)).where(F.col("create_date") == F.to_date(F.lit(day)))
+    orders = accepted(spark, base, orders).where(F.col("create_date") == F.to_date(F.lit(day)))
     return C.amount_by(orders, "create_hour").select("create_hour", "order_amount")
 
 
-def realtime_hour_order_amount(spark: SparkSession, base: str, day: str = DEMO_DAY) -> DataFrame:
+def realtime_hour_order_amount(spark: SparkSession, base: str, day: str = DEMO_DAY,
+                               orders: DataFrame | None = None) -> DataFrame:
     """Hourly order amount for ``day`` and the day before, on all 24 hours."""
-    orders = C.accepted_orders(_entries(spark, base))
+    orders = accepted(spark, base, orders)
     d = F.to_date(F.lit(day))
     two_days = orders.where(F.col("create_date").isin(d, F.date_sub(d, 1)))
     per_hour = C.amount_by(two_days, "create_date", "create_hour")
@@ -126,4 +139,4 @@ def order_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def order_topic_messages(spark: SparkSession, base: str) -> DataFrame:
     """Each inserted order image as one camelCase JSON message (the order topic's payload)."""
-    return C.images_to_json(_entries(spark, base))
+    return SO.relay_messages(_entries(spark, base)).drop("topic")

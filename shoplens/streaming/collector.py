@@ -30,7 +30,7 @@ def stamped(lines: DataFrame) -> DataFrame:
         F.when(L.is_startup_topic(obj), F.lit(LG.STARTUP_TOPIC)).otherwise(F.lit(LG.EVENT_TOPIC)).alias("topic"),
         "ts",
         T.utc_date(F.col("ts")).alias("log_date"),
-        L.stamp_time(obj, F.col("ts")).alias("value"),
+        L.stamp_time(obj, F.col("raw"), F.col("ts")).alias("value"),
     )
 
 

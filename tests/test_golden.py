@@ -13,6 +13,8 @@ from shoplens.operators import changefeed as C
 from shoplens.operators import logs as LG
 from shoplens.operators import search as S
 from shoplens.streaming import devices as SD
+from shoplens.streaming import orders as SO
+from shoplens.streaming.collector import stamped
 from shoplens.streaming.replay import run_available
 
 UTC = dt.timezone.utc
@@ -93,14 +95,18 @@ def test_collector_stamps_routes_and_rejects(spark):
         '{"a":1} trailing',
         '{"a":1}{"b":2}',
         '\f{"type":"startup","mid":"b"}\r\n',
+        '{"price":1.0,"n":1,"n":2,"a \\"b\\"":"x\\n1.0","none":null,\n"list":[100.00,\n true]}',
     ]
     lines = spark.createDataFrame([(i, now, "c1", b) for i, b in enumerate(bodies)], LINES_SCHEMA)
-    routed = {r.line_id: r for r in LG.stamp_and_route(lines).collect()}
+    routed = {r.line_id: r for r in stamped(lines).where("valid").collect()}
     stamp = int(now.timestamp() * 1000)
     assert routed[0].topic == "startup" and json.loads(routed[0].value) == {"type": "startup", "mid": "a", "ts": stamp}
     assert routed[1].topic == "event"
     assert json.loads(routed[1].value) == {"type": "event", "pgid": 3, "x": {"y": 1}, "ts": stamp}
     assert routed[2].topic == "event" and routed[3].topic == "event" and routed[4].topic == "event"
+    assert json.loads(routed[10].value, parse_float=str) == {
+        "price": "1.0", "n": 2, 'a "b"': "x\n1.0", "none": None, "list": ["100.0", True], "ts": stamp}
+    assert "\n" not in routed[10].value
     assert sorted(r.line_id for r in LG.reject_bad_lines(lines).collect()) == [5, 6, 7, 8]
     events = {r.line_id: r for r in LG.event_rows(lines).collect()}
     assert events[1].pgid == 3 and events[4].type == " event" and events[4].mid == ""
@@ -136,7 +142,7 @@ def change_feed(spark):
 
 def test_change_feed_orders(spark):
     entries = change_feed(spark)
-    orders = {r.id: r for r in C.decode_orders(entries).collect()}
+    orders = {r.id: r for r in SO.accepted_stream(entries).collect()}
     assert sorted(orders) == ["1", "2", "3", "4"]
     assert orders["1"].consignee_tel == "138********" and orders["2"].consignee_tel == "12********"
     assert orders["3"].consignee_tel is None
@@ -145,7 +151,7 @@ def test_change_feed_orders(spark):
     hours = C.amount_by(C.accepted_orders(entries).where(F.col("create_date") == F.to_date(F.lit("2020-06-05"))),
                         "create_hour")
     assert {r.create_hour: r.order_amount for r in hours.collect()} == {"09": 100.30, "23": 50.00}
-    messages = [json.loads(r.value) for r in C.images_to_json(entries).collect()]
+    messages = [json.loads(r.value) for r in SO.relay_messages(entries).collect()]
     assert {"id": "3", "totalAmount": "50.00", "createTime": "2020-06-05 23:59:59"} in messages
     assert len(messages) == 5
 
