@@ -95,10 +95,8 @@ def live_hourly_order_amount(spark: SparkSession, base: str) -> DataFrame:
     """Order count and exact amount per UTC creation hour, kept by an update-mode stream."""
     root = run_dir(spark, "live_hourly_orders")
     run_orders(spark, base, root, with_hourly=True, with_rejects=False)
-    latest = changelog.latest(
-        spark, f"{root}/hourly", "logged_hour timestamp, window_start timestamp, orders long, amount decimal(38,6)",
-        ["logged_hour", "window_start"], ["orders", "amount"])
-    hours = latest.groupBy("window_start").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+    hours = changelog.latest(spark, f"{root}/hourly", "window_start timestamp, orders long, amount decimal(38,6)",
+                             ["window_start"], ["orders", "amount"])
     return hours.select("window_start", "orders",
                          F.coalesce(V.cents(F.col("amount")), F.lit(0.0)).alias("order_amount"))
 

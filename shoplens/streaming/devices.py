@@ -1,9 +1,9 @@
 """Streaming daily active devices and their live hourly counts.
 
-Dedup key is (UTC day start, mid) with a watermark on the day start: a
-watermark on a day column moves in whole days, so a day stays open until a
-line two days later arrives, its devices are emitted on first sight, and
-the state of closed days is evicted.  Counting happens after the dedup,
+Dedup key is (UTC day start, mid).  There is no watermark: lines may arrive
+in any order and however late, and a watermark would drop them.  State
+keeps every key seen, as many as the device table has rows, so run these
+streams with a state store on disk.  Counting happens after the dedup,
 since streams cannot count distinct values.
 """
 
@@ -16,11 +16,6 @@ from shoplens.functions import timecols as T
 from shoplens.operators import logs as LG
 from shoplens.streaming.combine import first_in_partition
 
-# A day is closed once the watermark passes its start plus this delay:
-# with whole-day event times, 26 hours keeps the previous day open.
-DAY_LATENESS = "26 hours"
-HOUR_LATENESS = "48 hours"
-
 DEVICE_COLUMNS = ["log_date", "mid", "uid", "os", "area", "ch", "vs", "app_id", "ts", "log_hour", "log_hour_minute"]
 DEVICE_TABLE_SCHEMA = (
     "mid string, uid string, os string, area string, ch string, vs string, app_id string, ts long, "
@@ -28,28 +23,23 @@ DEVICE_TABLE_SCHEMA = (
 )
 
 
-def daily_devices(lines: DataFrame, lateness: str = DAY_LATENESS, observe: bool = True,
-                  combine: bool = True) -> DataFrame:
+def daily_devices(lines: DataFrame, observe: bool = True, combine: bool = True) -> DataFrame:
     """Each (UTC day, mid) once, from the first startup line that arrives for it."""
     startups = LG.startup_rows(lines).withColumn("day_start", T.utc_day_start(F.col("ts")))
     if observe:
         startups = startups.observe("dedup_in", F.count(F.lit(1)).alias("rows_in"))
     if combine:
         startups = first_in_partition(startups, ["day_start", "mid"])
-    deduped = startups.withWatermark("day_start", lateness).dropDuplicates(["day_start", "mid"])
+    deduped = startups.dropDuplicates(["day_start", "mid"])
     if observe:
         deduped = deduped.observe("dedup_out", F.count(F.lit(1)).alias("rows_out"))
     return deduped.select(*DEVICE_COLUMNS)
 
 
-def hourly_new_devices(devices: DataFrame, lateness: str = HOUR_LATENESS) -> DataFrame:
-    """Per UTC hour: devices whose emitted (first) row of the day falls in it, with bounded state."""
+def hourly_new_devices(devices: DataFrame) -> DataFrame:
+    """Per UTC hour: devices whose emitted (first) row of the day falls in it; state is one row an hour."""
     timed = devices.withColumn("event_time", F.timestamp_millis(F.col("ts")))
-    counts = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("devices"))
-    )
+    counts = timed.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("devices"))
     return counts.select(F.col("window.start").alias("window_start"), "devices")
 
 

@@ -1,9 +1,10 @@
 """Streaming orders from the database change feed.
 
 Entries are delivered at least once; a copy has the same entry id and log
-time, so dedup on (entry_id, logged_at) with a watermark on logged_at keeps
-state bounded: copies that come back after the watermark are late and are
-dropped, which is right since the original was already taken.
+time, so entries are deduplicated on (entry_id, logged_at).  There is no
+watermark: it would drop late originals along with late copies.  State keeps
+the key of every order entry seen, so run these streams with a state store
+on disk.
 """
 
 from __future__ import annotations
@@ -16,9 +17,6 @@ from shoplens.functions import values as V
 from shoplens.operators import changefeed as C
 from shoplens.streaming.combine import first_in_partition
 
-ENTRY_LATENESS = "6 hours"
-ORDER_LATENESS = "48 hours"
-
 ORDER_COLUMNS = ["entry_id", "row_pos", "id", "user_id", "consignee", "consignee_tel", "order_status",
                  "payment_way", "delivery_address", "province_id", "total_amount", "create_time", "create_date",
                  "create_hour", "create_hour_minute"]
@@ -31,11 +29,11 @@ ORDER_TABLE_SCHEMA = (
 REJECT_SCHEMA = "entry_id long, row_pos int, id string, create_time string"
 
 
-def unique_order_images(entries: DataFrame, lateness: str = ENTRY_LATENESS) -> DataFrame:
+def unique_order_images(entries: DataFrame) -> DataFrame:
     """(entry_id, row_pos, image) of inserted order rows, each entry once."""
     inserts = C.order_insert_entries(entries).select("entry_id", "logged_at", "rows")
     inserts = first_in_partition(inserts, ["entry_id", "logged_at"])
-    unique = inserts.withWatermark("logged_at", lateness).dropDuplicates(["entry_id", "logged_at"])
+    unique = inserts.dropDuplicates(["entry_id", "logged_at"])
     return unique.select("entry_id", "logged_at", F.posexplode("rows").alias("row_pos", "image"))
 
 
@@ -67,19 +65,10 @@ def rejected_stream(entries: DataFrame) -> DataFrame:
     return vals.where(~C.is_accepted(F.col("id"), F.col("create_time")))
 
 
-def hourly_amounts(orders: DataFrame, lateness: str = ORDER_LATENESS) -> DataFrame:
-    """Order count and exact amount per hour of the feed and hour of creation.
-
-    State is bounded by the time at which the database logged an order, which
-    moves with the feed; a mistaken creation time far ahead closes no hour.
-    A creation hour's figures are the sum over its feed hours.
-    """
-    counts = (
-        orders.withWatermark("logged_at", lateness)
-        .groupBy(F.window("logged_at", "1 hour"), F.date_trunc("hour", "event_time").alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
-    )
-    return counts.select(F.col("window.start").alias("logged_hour"), "window_start", "orders", "amount")
+def hourly_amounts(orders: DataFrame) -> DataFrame:
+    """Order count and exact amount per hour of creation; state is one row an hour, and no hour is ever closed."""
+    return (orders.groupBy(F.date_trunc("hour", "event_time").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
 
 
 def relay_messages(entries: DataFrame) -> DataFrame:

@@ -55,6 +55,25 @@ def test_live_hourly_order_amount_matches_sql(spark, base):
     assert_same_rows(ST.live_hourly_order_amount(spark, base), duck(base), ST.LIVE_HOURLY_ORDER_AMOUNT_SQL)
 
 
+def test_streams_lose_nothing_of_a_table_whose_files_are_in_no_time_order(spark, tmp_path, monkeypatch):
+    from functools import partial
+
+    from shoplens.sources import tables
+
+    small, mixed = sf_dir("0.001"), str(tmp_path)
+    for name in (tables.APP_LOG_LINES, tables.BINLOG_ENTRIES):
+        tables.read_table(spark, small, name).repartition(4).write.parquet(tables.table_path(mixed, name))
+    monkeypatch.setattr(tables, "stream_table", partial(tables.stream_table, files_per_batch=1))
+    assert_same_rows(ST.order_stream(spark, mixed), duck(small), ST.ORDER_STREAM_SQL)
+    assert_same_rows(ST.order_stream_rejects(spark, mixed), duck(small), O.ORDER_REJECTS_SQL)
+    assert_same_rows(ST.live_hourly_order_amount(spark, mixed), duck(small), ST.LIVE_HOURLY_ORDER_AMOUNT_SQL)
+    assert_same_rows(ST.dedup_batch_counts(spark, mixed), duck(small), ST.DEDUP_BATCH_COUNTS_SQL)
+    assert ST.change_feed_to_order_topic(spark, mixed).count() == O.order_topic_messages(spark, small).count()
+    devices = A.dau_daily_first_start(spark, small).count()
+    assert ST.dau_stream(spark, mixed).count() == devices
+    assert ST.live_hourly_dau(spark, mixed).agg(F.sum("devices")).first()[0] == devices
+
+
 def test_relay_publishes_each_image_once(spark, base):
     got = ST.change_feed_to_order_topic(spark, base)
     batch = O.order_topic_messages(spark, base)
