@@ -10,15 +10,37 @@ from shoplens.llm.tables import documents, stored
 # Signs the surrogates; whoever holds it can repeat the replacement, nobody can undo it.
 DEFAULT_KEY = "shoplens"
 
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
+TITLES = ("Mr", "Mrs", "Ms", "Miss", "Mx", "Dr", "Doctor", "Prof", "Professor", "Sir", "Herr", "Frau", "Monsieur", "Madame",
+          "Mme", "Mlle", "Señor", "Señora", "Sr", "Sra", "Signor", "Signora", "Господин", "Госпожа")
+
+# Names that a credential is stored under, what stands before its value, and a value that isn't just a mask.
+_PASSWORD = r"(?:password|passwd|passphrase|pwd)"
+_KEY = r"(?:token|secret|(?:api|access|private|secret|auth)[_ -]?key)"
+_GIVEN = r"[\"']?\s{0,2}[:=]\s{0,2}"
+_VALUE = r"(?=[^\s\"']*[\p{L}\p{N}])[^\s\"']{6,}"
 
 # What each kind of entity looks like.  A name is found by its title, which also tells the gender.
 PATTERNS = {
+    # The short looks behind spare most places the long ones.  A key without quotes must hold a digit, as code and prose don't.
+    "secret": (r"\bAKIA[0-9A-Z]{16}\b|\b(?:gh[pousr]_|sk-|xox[abprs]-|AIza)[0-9A-Za-z_-]{20,}"
+               rf"|(?<=[\s\"':=])(?<=[:=]\s{{0,2}}[\"']?)(?:(?<=(?i:{_PASSWORD}){_GIVEN}[\"']?){_VALUE}"
+               rf"|(?<=(?i:{_KEY}){_GIVEN}[\"']){_VALUE}|(?<=(?i:{_KEY}){_GIVEN})(?=[^\s\"'()]*\d)[^\s\"'()\[\]]{{12,}})"),
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\d(?:[ .-]?\d{2}){4})(?!\d)",
+    "iban": (r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|"
+             r" [A-Z0-9]{4}(?: (?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]*\d)[A-Z0-9]{1,3})?)(?![\p{L}\p{N}])"),
+    # Social security numbers, British insurance numbers and Chinese identity numbers.
+    "id": (r"(?<![\p{L}\d.-])(?:(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}|[A-CEGHJ-PR-TW-Z]{2}(?: ?\d{2}){3} ?[A-D]"
+           r"|[1-9]\d{5}(?:19|20)\d{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])\d{3}[\dX])(?![\p{L}\d-])"),
+    # With a country code; then American, other national ones with a leading 0 (but no dates), and Chinese mobile numbers.
+    "phone": (r"\+\d{1,3}[ .-]?(?:\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\d(?:[ .-]?\d{2}){4})(?!\d)"
+              r"|\+\d{1,3}(?: ?\(0\))?(?:[ .-]?\d{2,5}){3,5}(?!\d)"
+              r"|(?<![\p{L}\d.,+-])(?:(?:1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}([.-])\d{3}\1|[2-9]\d{2} [2-9]\d{2}[ -])\d{4}"
+              r"|(?!\d\d[ /-]\d\d[ /-]\d{4})(?=\(?0[1-9](?:\)?[ /-]?\d){7,9}(?![ /-]?\d))\(?0\d{1,4}\)?(?:[ /-]?\d{2,8}){1,4}"
+              r"|1[3-9]\d([ -]?)\d{4}\2\d{4})(?![\p{L}\d:-]|[.,]\d)"),
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=\bpassword=)[^\s\"']{6,}|(?<=\btoken = \")[0-9A-Za-z_-]{20,}",
+    "ipv6": (r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+             r"|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\p{L}\p{N}:])"),
     "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(PATTERNS.values())
@@ -38,7 +60,7 @@ WIDEN_AFTER = 3
 
 def _holds_entity(text: Column) -> Column:
     """Whether a text has an entity; quick searches for a digit, an @ or a title spare most texts the full patterns."""
-    hint = text.rlike("[0-9@]") | text.contains("password=") | text.contains("token = ")
+    hint = text.rlike(rf"[0-9@]|(?i:{_PASSWORD}|{_KEY}){_GIVEN}")
     for title in TITLES:
         hint = hint | text.contains(f"{title} ") | text.contains(f"{title}. ")
     return F.coalesce(hint & text.rlike(ANY), F.lit(False))
@@ -70,6 +92,13 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value)
 
 
+def _iban_rest(iban: Column) -> Column:
+    """Remainder of an account number by 97; that of a valid one is 1."""
+    moved = F.concat(F.substr(iban, F.lit(5)), F.substr(iban, F.lit(1), F.lit(4)))
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: F.when(
+        c.rlike("[0-9]"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97))
+
+
 def _kind(mention: Column) -> Column:
     kind = F.lit(None)
     for name, pattern in reversed(PATTERNS.items()):
@@ -80,7 +109,8 @@ def _kind(mention: Column) -> Column:
 
 def _identity(kind: Column, mention: Column) -> Column:
     """What mentions of one entity share: an address without case, the digits of a number, a name without its title."""
-    return (F.when(kind == "email", F.lower(mention)).when(kind.isin("phone", "card"), F.regexp_replace(mention, r"\D", ""))
+    return (F.when(kind.isin("email", "ipv6"), F.lower(mention)).when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
+            .when(kind.isin("phone", "card"), F.regexp_replace(mention, r"\D", ""))
             .when(kind == "name", F.regexp_replace(mention, r"^\p{L}+\.? ", "")).otherwise(mention))
 
 
@@ -99,10 +129,18 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
     name = F.concat_ws(" ", F.transform(F.split(identity, " "), lambda word, i: F.concat(
         _letters(F.substr(word, F.lit(1), F.length(word) - 1), F.concat(seed, i.cast("string"))),
         F.substr(word, F.length(word), F.lit(1)))))
-    secret = (F.when(identity.startswith("AKIA"), _letters(identity, seed, 4))
+    account = _letters(F.substr(identity, F.lit(5)), seed)
+    country = F.substr(identity, F.lit(1), F.lit(2))
+    check = F.lpad((98 - _iban_rest(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
+    ipv6 = F.when(wide, F.regexp_replace(F.substr(seed, F.lit(1), F.lit(32)), "(.{4})(?!$)", "$1:")).otherwise(
+        _letters(identity, seed, alphabets=HEX))
+    # A secret without letters that can be exchanged is drawn from the seed in the end.
+    secret = (F.when(wide, F.substr(seed, F.lit(1), F.greatest(F.length(identity), F.lit(12))))
+              .when(identity.rlike("^(?:AKIA|gh._|sk-|xox|AIza)"), _letters(identity, seed, 4))
               .when(identity.rlike("^[0-9a-f]+$"), _letters(identity, seed, alphabets=HEX)).otherwise(_letters(identity, seed)))
     return (F.when(kind == "email", email).when(kind == "ip", F.concat_ws(".", octets)).when(kind == "card", card)
-            .when(kind == "name", name).when(kind == "phone", _letters(identity, seed, 2))
+            .when(kind == "iban", F.concat(country, check, account)).when(kind == "ipv6", ipv6)
+            .when(kind == "id", _letters(identity, seed)).when(kind == "name", name).when(kind == "phone", _letters(identity, seed, 2))
             .otherwise(secret))
 
 
@@ -110,10 +148,10 @@ def _worded(kind: Column, mention: Column, surrogate: Column) -> Column:
     """Write a surrogate the way the mention is written: its separators, or the title before its name."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
     spaced = F.aggregate(F.split(mention, ""), start, lambda done, c: F.when(
-        c.rlike(r"\d"), F.struct(F.concat(done["text"], F.substr(surrogate, done["next"], F.lit(1))).alias("text"),
+        c.rlike(r"\d") | ((kind == "iban") & (c != " ")), F.struct(F.concat(done["text"], F.substr(surrogate, done["next"], F.lit(1))).alias("text"),
                                 (done["next"] + 1).alias("next")))
         .otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["next"].alias("next"))))["text"]
-    return (F.when(kind.isin("phone", "card"), spaced)
+    return (F.when(kind.isin("phone", "card", "iban"), spaced)
             .when(kind == "name", F.concat(F.regexp_extract(mention, r"^\p{L}+\.? ", 0), surrogate)).otherwise(surrogate))
 
 
@@ -123,11 +161,12 @@ def entity_surrogates(mentions: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     Mentions of one entity share a surrogate wherever they stand.  Surrogates
     that meet another entity's surrogate, or a real entity, are drawn again
     until all are distinct.  Digit runs that are no valid card number keep
-    their text.  Returns mention, kind and surrogate.
+    their text, as do account numbers with a wrong checksum.  Returns mention, kind and surrogate.
     """
     kind, identity = F.col("kind"), F.col("identity")
     named = mentions.distinct().withColumn("kind", _kind(F.col("mention"))).withColumn("identity", _identity(kind, F.col("mention")))
-    named = stored(named.where((kind != "card") | (_luhn_sum(identity) % 10 == 0)), "mentions")
+    valid = F.when(kind == "card", _luhn_sum(identity) % 10 == 0).when(kind == "iban", _iban_rest(identity) == 1).otherwise(True)
+    named = stored(named.where(valid), "mentions")
     real = named.select("kind", "identity").distinct()
     drawn = stored(real.withColumn("attempt", F.lit(0))
                    .withColumn("surrogate", _surrogate(kind, identity, F.col("attempt"), key)), "drawn")
@@ -148,8 +187,8 @@ def entity_surrogates(mentions: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """Replace personal data and credentials in ``text`` and add n_replaced, the number of places changed.
 
-    Finds e-mail addresses, phone numbers, IP addresses, card numbers, names
-    after a title, and keys or passwords.  All other text, and documents
+    Finds e-mail addresses, phone numbers, IP addresses, card and account
+    numbers, national ids, names after a title, and keys or passwords.  All other text, and documents
     without such data, stay as they are; null stays null.  Repeated rows are
     changed alike.
     """

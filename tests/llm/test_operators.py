@@ -215,6 +215,27 @@ def test_surrogates_keep_type_identity_and_the_rest(spark):
     assert (got[5].text, got[5].n_replaced, got[6].text) == ("nothing here 12", 0, None)
 
 
+PRIVATE = ["(555) 123-4567", "555-123-4567", "555.123.4567", "020 7946 0958", "07700 900123", "01 23 45 67 89", "138 0013 8000",
+           "+44 (0)20 7946 0958", "2001:db8:85a3:0:0:8a2e:370:7334", "fe80::1ff:fe23:4567:890a", "DE89 3704 0044 0532 0130 00",
+           "GB82WEST12345698765432", "123-45-6789", "AB 12 34 56 C", "11010519491231002X"]
+SECRETS = ['token="{}"', "token = '{}'", "password: {}", 'password="{}"', "PASSWORD = {}", 'api_key = "{}"', '"apiKey": "{}"',
+           "secret_key={}", "passwd={}"]
+PUBLIC = ["on 2024-01-02 10:30:45", "on 01-02-2024 10:30", "std::vector<a::b>", "1,234,567.89 of 100 200 300", "version 1.2.3-4",
+          "token = tokenizer.encode(text)", "AB12 CDEF 1234 5678", "password: ******", "row 1234567890 at 1591344000000"]
+
+
+def test_surrogates_cover_common_layouts(spark):
+    """Made-up numbers, addresses and credentials."""
+    texts = [f"Use {p} now" for p in PRIVATE] + [s.format("hunter2Xy9kQ4") for s in SECRETS] + PUBLIC
+    rows = surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+    for private, text in zip(PRIVATE, got):
+        assert text.startswith("Use ") and text.endswith(" now") and text[4:-4] != private
+        assert re.sub(r"\w", "x", text[4:-4]) == re.sub(r"\w", "x", private)
+    assert not [t for t in got[len(PRIVATE):-len(PUBLIC)] if "hunter2" in t]
+    assert got[-len(PUBLIC):] == PUBLIC
+
+
 def test_surrogates_stay_distinct(spark):
     addresses = [f"1.{i}.{j}.9" for i in range(1, 10) for j in range(1, 10)]
     found = surrogates.entity_surrogates(spark.createDataFrame([(a,) for a in addresses], "mention string")).collect()
