@@ -13,6 +13,10 @@ DEFAULT_KEY = "shoplens"
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Mx", "Dr", "Doctor", "Prof", "Professor", "Sir", "Herr", "Frau", "Monsieur", "Madame",
           "Mme", "Mlle", "Señor", "Señora", "Sr", "Sra", "Signor", "Signora", "Господин", "Госпожа")
 
+# One word of a name; a possessive s is not part of it.
+NAME_WORD = r"\p{Lu}[\p{L}\p{M}]*(?:['’][\p{L}\p{M}]{2,})*(?<=[\p{L}\p{M}]{2})"
+ANY_NAME_WORD = rf"(?<![\p{{L}}\p{{M}}\p{{N}}]){NAME_WORD}"
+
 # Names that a credential is stored under, what stands before its value, and a value that isn't just a mask.
 _PASSWORD = r"(?:password|passwd|passphrase|pwd)"
 _KEY = r"(?:token|secret|(?:api|access|private|secret|auth)[_ -]?key)"
@@ -41,7 +45,7 @@ PATTERNS = {
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "ipv6": (r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
              r"|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\p{L}\p{N}:])"),
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? (?:\p{{Lu}}\. ?){{0,2}}{NAME_WORD}(?:[ -](?:\p{{Lu}}\. ?)?{NAME_WORD}){{0,2}}",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -108,10 +112,9 @@ def _kind(mention: Column) -> Column:
 
 
 def _identity(kind: Column, mention: Column) -> Column:
-    """What mentions of one entity share: an address without case, the digits of a number, a name without its title."""
+    """What mentions of one entity share: an address without case, the digits of a number."""
     return (F.when(kind.isin("email", "ipv6"), F.lower(mention)).when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
-            .when(kind.isin("phone", "card"), F.regexp_replace(mention, r"\D", ""))
-            .when(kind == "name", F.regexp_replace(mention, r"^\p{L}+\.? ", "")).otherwise(mention))
+            .when(kind.isin("phone", "card"), F.regexp_replace(mention, r"\D", "")).otherwise(mention))
 
 
 def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
@@ -126,9 +129,8 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
     card = F.concat(F.substr(_letters(identity, seed, 1), F.lit(1), F.length(identity) - 1), F.lit("0"))
     card = F.concat(F.substr(card, F.lit(1), F.length(card) - 1), F.pmod(-_luhn_sum(card), F.lit(10)).cast("string"))
     # The ending of a name often tells the gender, so its last letter stays.
-    name = F.concat_ws(" ", F.transform(F.split(identity, " "), lambda word, i: F.concat(
-        _letters(F.substr(word, F.lit(1), F.length(word) - 1), F.concat(seed, i.cast("string"))),
-        F.substr(word, F.length(word), F.lit(1)))))
+    word = F.concat(identity, F.repeat(F.lower(identity), F.greatest(attempt - WIDEN_AFTER + 1, F.lit(0))))
+    name = F.concat(_letters(F.substr(word, F.lit(1), F.length(word) - 1), seed), F.substr(word, F.length(word), F.lit(1)))
     account = _letters(F.substr(identity, F.lit(5)), seed)
     country = F.substr(identity, F.lit(1), F.lit(2))
     check = F.lpad((98 - _iban_rest(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
@@ -144,29 +146,43 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
             .otherwise(secret))
 
 
+def _renamed(text: Column, names: Column) -> Column:
+    """Exchange the words of a text that are keys of ``names``."""
+    between, found = F.split(text, ANY_NAME_WORD, -1), F.regexp_extract_all(text, F.lit(ANY_NAME_WORD), F.lit(0))
+    changed = F.transform(found, lambda word: F.coalesce(F.element_at(names, word), word))
+    return F.concat_ws("", F.flatten(F.zip_with(between, changed, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
+
+
+def _untitled(mention: Column) -> Column:
+    return F.regexp_replace(mention, r"^\p{L}+\.? ", "")
+
+
 def _worded(kind: Column, mention: Column, surrogate: Column) -> Column:
-    """Write a surrogate the way the mention is written: its separators, or the title before its name."""
+    """Write a surrogate the way the mention is written, with its separators."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
     spaced = F.aggregate(F.split(mention, ""), start, lambda done, c: F.when(
         c.rlike(r"\d") | ((kind == "iban") & (c != " ")), F.struct(F.concat(done["text"], F.substr(surrogate, done["next"], F.lit(1))).alias("text"),
                                 (done["next"] + 1).alias("next")))
         .otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["next"].alias("next"))))["text"]
-    return (F.when(kind.isin("phone", "card", "iban"), spaced)
-            .when(kind == "name", F.concat(F.regexp_extract(mention, r"^\p{L}+\.? ", 0), surrogate)).otherwise(surrogate))
+    return F.when(kind.isin("phone", "card", "iban"), spaced).otherwise(surrogate)
 
 
 def entity_surrogates(mentions: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """The surrogate of each distinct mention, from rows (mention).
 
-    Mentions of one entity share a surrogate wherever they stand.  Surrogates
+    Mentions of one entity share a surrogate wherever they stand.  Each word of
+    a name has its own, so a surname is the same with and without a first name.  Surrogates
     that meet another entity's surrogate, or a real entity, are drawn again
     until all are distinct.  Digit runs that are no valid card number keep
-    their text, as do account numbers with a wrong checksum.  Returns mention, kind and surrogate.
+    their text, as do account numbers with a wrong checksum.  Returns mention, kind,
+    surrogate and names, a map of a name's words to theirs (null for other kinds).
     """
     kind, identity = F.col("kind"), F.col("identity")
     named = mentions.distinct().withColumn("kind", _kind(F.col("mention"))).withColumn("identity", _identity(kind, F.col("mention")))
     valid = F.when(kind == "card", _luhn_sum(identity) % 10 == 0).when(kind == "iban", _iban_rest(identity) == 1).otherwise(True)
-    named = stored(named.where(valid), "mentions")
+    words = F.regexp_extract_all(_untitled(F.col("mention")), F.lit(ANY_NAME_WORD), F.lit(0))
+    named = named.where(valid).withColumn("identity", F.explode(F.when(kind == "name", F.array_distinct(words)).otherwise(F.array(identity))))
+    named = stored(named, "mentions")
     real = named.select("kind", "identity").distinct()
     drawn = stored(real.withColumn("attempt", F.lit(0))
                    .withColumn("surrogate", _surrogate(kind, identity, F.col("attempt"), key)), "drawn")
@@ -181,14 +197,20 @@ def entity_surrogates(mentions: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
         attempt = F.col("attempt") + F.col("again").cast("int")
         drawn = stored(checked.select("kind", "identity", attempt.alias("attempt"), F.when(
             F.col("again"), _surrogate(kind, identity, attempt, key)).otherwise(F.col("surrogate")).alias("surrogate")), "drawn")
-    return named.join(drawn, ["kind", "identity"]).select("mention", "kind", _worded(kind, F.col("mention"), F.col("surrogate")).alias("surrogate"))
+    parts = (named.join(drawn, ["kind", "identity"]).groupBy("mention", "kind")
+             .agg(F.map_from_entries(F.collect_list(F.struct("identity", "surrogate"))).alias("parts")))
+    mention, names = F.col("mention"), F.when(kind == "name", F.col("parts"))
+    title = F.regexp_extract(mention, r"^\p{L}+\.? ", 0)
+    return parts.select("mention", "kind", F.when(kind == "name", F.concat(title, _renamed(_untitled(mention), names))).otherwise(
+        _worded(kind, mention, F.map_values("parts")[0])).alias("surrogate"), names.alias("names"))
 
 
 def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """Replace personal data and credentials in ``text`` and add n_replaced, the number of places changed.
 
     Finds e-mail addresses, phone numbers, IP addresses, card and account
-    numbers, national ids, names after a title, and keys or passwords.  All other text, and documents
+    numbers, national ids, names after a title (and their words wherever
+    else the document has them), and keys or passwords.  All other text, and documents
     without such data, stay as they are; null stays null.  Repeated rows are
     changed alike.
     """
@@ -200,7 +222,8 @@ def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
                                                .alias("mention")), "found")
     surrogates = stored(entity_surrogates(mentions.select("mention"), key), "surrogates")
     changes = (mentions.distinct().join(surrogates, "mention").groupBy("of_doc", "of_text")
-               .agg(F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("changes")))
+               .agg(F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("changes"),
+                    F.map_from_entries(F.array_distinct(F.flatten(F.collect_list(F.map_entries("names"))))).alias("names_found")))
     between, found = F.split(text, ANY, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     changed = F.transform(found, lambda mention: F.coalesce(F.element_at("changes", mention), mention))
     replaced = F.concat_ws("", F.flatten(F.zip_with(between, changed, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
@@ -209,6 +232,11 @@ def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
                                         & (F.xxhash64("text") == F.col("of_text")), "left")
                  .withColumn("n_replaced", F.when(F.col("changes").isNull(), 0).otherwise(count).cast("bigint"))
                  .withColumn("text", F.when(F.col("changes").isNull(), text).otherwise(replaced)))
+    # Surrogates are no real names, so this finds only words that stand without their title.
+    names = F.col("names_found")
+    again = F.size(F.filter(F.regexp_extract_all(text, F.lit(ANY_NAME_WORD), F.lit(0)), lambda word: F.element_at(names, word).isNotNull()))
+    rewritten = (rewritten.withColumn("n_replaced", F.col("n_replaced") + F.when(F.size(names) > 0, again).otherwise(0))
+                 .withColumn("text", F.when(F.size(names) > 0, _renamed(text, names)).otherwise(text)))
     kept = docs.where(~holds).withColumn("n_replaced", F.lit(0).cast("bigint"))
     return kept.unionByName(rewritten.select(*kept.columns))
 

@@ -236,6 +236,18 @@ def test_surrogates_cover_common_layouts(spark):
     assert got[-len(PUBLIC):] == PUBLIC
 
 
+def test_surrogates_of_names_agree_in_all_mentions(spark):
+    """Made-up people."""
+    rows = [(1, "Mr John Smith came. Mr Smith's dog and John Smith left; Smith smiled. Green tea."), (2, "Dr. J. Smith met Smithson, Li and Mr Li.")]
+    got = {r.doc_id: r for r in surrogates.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    first, last = re.match(r"Mr (\w+) (\w+) came", got[1].text).groups()
+    assert first != "John" and last != "Smith"
+    assert got[1].text == f"Mr {first} {last} came. Mr {last}'s dog and {first} {last} left; {last} smiled. Green tea."
+    li = re.search(r"Mr (\w+)", got[2].text)[1]
+    assert li != "Li" and got[2].text == f"Dr. J. {last} met Smithson, {li} and Mr {li}."
+    assert (got[1].n_replaced, got[2].n_replaced) == (5, 3)
+
+
 def test_surrogates_stay_distinct(spark):
     addresses = [f"1.{i}.{j}.9" for i in range(1, 10) for j in range(1, 10)]
     found = surrogates.entity_surrogates(spark.createDataFrame([(a,) for a in addresses], "mention string")).collect()
