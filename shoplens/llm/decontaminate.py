@@ -161,9 +161,14 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents without any window of a benchmark item; rows without a doc_id stay."""
-    found = stored(benchmark_hits(docs, items).where("contaminated").select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Documents without any window of a benchmark item; rows without a doc_id stay.
+
+    Each row is judged by its own text, also where rows share a doc_id.
+    """
+    row = F.struct(F.col("doc_id").alias("of_doc"), F.xxhash64("text").alias("of_text"))
+    hits = benchmark_hits(docs.select(row.alias("doc_id"), "text"), items)
+    found = stored(hits.where("contaminated").select("doc_id.*").distinct(), "contaminated")
+    return docs.join(found, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left_anti")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

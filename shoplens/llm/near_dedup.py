@@ -169,15 +169,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """Documents without their near duplicates: of each component, the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    Different texts under one doc_id are documents of their own.  Of rows that
+    repeat both one stays; rows without a doc_id all stay.
     """
-    found = stored(near_duplicates(docs), "components")
-    kept = docs.join(found.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = stored(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    keyed = docs.withColumn("near_text", F.xxhash64("text"))
+    copies = stored(keyed.where("doc_id is not null").groupBy("doc_id", "near_text").count(), "copies")
+    if copies.groupBy("doc_id").count().where("count > 1").isEmpty():
+        keyed = keyed.withColumn("near_key", F.col("doc_id").cast("bigint"))
+    else:
+        # Numbers in order of doc_id tell the texts apart.
+        keys = stored(copies.select("doc_id", "near_text").orderBy(F.col("doc_id").cast("bigint"), "near_text")
+                      .withColumn("near_key", F.monotonically_increasing_id()), "keys")
+        keyed = stored(keyed.join(keys, ["doc_id", "near_text"], "left"), "keyed")
+    found = stored(near_duplicates(keyed.select(F.col("near_key").alias("doc_id"), "text")), "components")
+    kept = keyed.join(found.where(~F.col("kept")).select(F.col("doc_id").alias("near_key")).distinct(), "near_key", "left_anti")
+    repeated = copies.where("count > 1").select("doc_id", "near_text")
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(docs.columns)
+    same = ["doc_id", "near_text"]
+    single = kept.join(repeated, same, "left_semi").dropDuplicates(same)
+    return kept.join(repeated, same, "left_anti").select(docs.columns).unionByName(single.select(docs.columns))
 
 
 def _shared(index: DataFrame) -> DataFrame:

@@ -70,6 +70,16 @@ def test_near_duplicates(docs, corpus):
     assert got == {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_texts_under_one_id_are_judged_apart(spark):
+    rng = random.Random(5)
+    first, second, third, item = (sentence(rng, 40) for _ in range(4))
+    rows = [(1, first), (2, first + " more"), (2, second), (2, second), (3, third), (3, f"{third[::-1]} {item}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(near_dedup.one_of_each(docs).collect()) == sorted({rows[0], rows[2], rows[4], rows[5]})
+    items = spark.createDataFrame([("i", item)], "item_id string, text string")
+    assert sorted(decontaminate.clean_documents(docs, items).collect()) == sorted(rows[:5])
+
+
 def test_long_chains_form_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.components(links).collect()}
@@ -296,7 +306,7 @@ def test_odd_rows_and_empty_tables(odd, labelled, spark):
     items = spark.createDataFrame([("i", "same row twice same row twice")], "item_id string, text string")
     labels = labelled[1]
     runs = {
-        "near": (near_dedup.near_duplicates, 6), "one": (near_dedup.one_of_each, 4), "passages": (substring_dedup.without_repeated_passages, 6),
+        "near": (near_dedup.near_duplicates, 6), "one": (near_dedup.one_of_each, 5), "passages": (substring_dedup.without_repeated_passages, 6),
         "hits": (lambda d: decontaminate.benchmark_hits(d, items), 6), "clean": (lambda d: decontaminate.clean_documents(d, items), 4),
         "copies": (mixing.with_copies, 6), "shards": (sharding.with_shards, 6), "surrogates": (surrogates.with_surrogates, 6),
         "fingerprints": (fingerprints.compare_neighbours, 6), "quality": (lambda d: quality.with_quality(d, labels), 6),
