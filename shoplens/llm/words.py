@@ -81,8 +81,8 @@ class Words:
                 for a, b in zip(self.starts[first:last], self.ends[first:last])]
 
 
-def words_of(column: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Lower-case A-Z and split each text into its words."""
+def spans_of(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased bytes (A-Z) of several texts, the spans of their words, and each text's range of words."""
     data, offsets = text_bytes(column)
     data = _LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
@@ -94,15 +94,21 @@ def words_of(column: pa.Array, word_bytes: np.ndarray) -> Words:
     after = inside[1:].copy()
     after[offsets[(offsets > 0) & (offsets <= len(data))] - 1] = False
     ends = np.flatnonzero(inside[:-1] & ~after) + 1
+    return data, starts, ends, np.searchsorted(starts, offsets)
+
+
+def words_of(column: pa.Array, word_bytes: np.ndarray) -> Words:
+    """Lower-case A-Z and split each text into its words."""
+    data, starts, ends, ranges = spans_of(column, word_bytes)
     if len(starts):
         lengths = ends - starts
         first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
         place = np.arange(lengths.sum()) - np.repeat(first, lengths)
         powers = np.multiply.accumulate(np.full(lengths.max(), _PLACE, dtype=np.uint64))
-        hashes = mix(np.add.reduceat(_BYTE_CODES[data[inside[:-1]]] * powers[place], first))
+        hashes = mix(np.add.reduceat(_BYTE_CODES[data[word_bytes[data]]] * powers[place], first))
     else:
         hashes = np.empty(0, dtype=np.uint64)
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, hashes, ranges)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
