@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
@@ -25,9 +25,6 @@ CHUNKS, CHUNK_VALUES, CHUNK_ERRORS = 6, 5, 2
 HALF_VALUES = CHUNKS * CHUNK_VALUES
 MAX_DISTANCE = CHUNKS * (CHUNK_ERRORS + 1) - 1
 
-# Buckets over this size are split by the second half before pairs are made.
-BUCKET_SIZE = 64
-
 _CHOICES = np.array([[c * CHUNK_VALUES + i for i in kept]
                      for c in range(CHUNKS) for kept in combinations(range(CHUNK_VALUES), CHUNK_VALUES - CHUNK_ERRORS)])
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 2 * HALF_VALUES, dtype=np.uint64) | np.uint64(1)
@@ -59,34 +56,28 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n_shingles", "set_sum", "set_mix", "signature"])
 
 
-def _index(half: int):
-    """Make (bucket, node) rows: one bucket for each choice of values in each chunk, within the given bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = np.arange(1, len(_CHOICES) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        for batch in batches:
-            for a in range(0, len(batch), 2048):
-                part = batch.slice(a, 2048)
-                values = np.frombuffer(b"".join(part.column(2).to_pylist()), dtype=np.uint16)
-                values = values.reshape(-1, 2 * HALF_VALUES)[:, half * HALF_VALUES:(half + 1) * HALF_VALUES]
-                packed = np.zeros((len(values), len(_CHOICES)), dtype=np.uint64)
-                for i in range(_CHOICES.shape[1]):
-                    packed = (packed << np.uint64(16)) | values[:, _CHOICES[:, i]]
-                within = part.column(0).to_numpy().view(np.uint64)[:, None]
-                buckets = mix(mix(packed + salt) ^ within)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(buckets.ravel().view(np.int64)),
-                     pa.array(np.repeat(part.column(1).to_numpy(), len(_CHOICES)))], names=["bucket", "node"])
-    return run
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make (bucket, node) rows: one bucket for each choice of values in each chunk of the first half."""
+    salt = np.arange(1, len(_CHOICES) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for batch in batches:
+        for a in range(0, len(batch), 2048):
+            part = batch.slice(a, 2048)
+            values = np.frombuffer(b"".join(part.column(1).to_pylist()), dtype=np.uint16).reshape(-1, 2 * HALF_VALUES)
+            packed = np.zeros((len(values), len(_CHOICES)), dtype=np.uint64)
+            for i in range(_CHOICES.shape[1]):
+                packed = (packed << np.uint64(16)) | values[:, _CHOICES[:, i]]
+            yield pa.RecordBatch.from_arrays([pa.array(mix(packed + salt).ravel().view(np.int64)),
+                                              pa.array(np.repeat(part.column(0).to_numpy(), len(_CHOICES)))], names=["bucket", "node"])
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose signatures are within the distance in both halves."""
+    """Keep pairs whose signatures are within the distance in at least one half."""
     for batch in batches:
         if not len(batch):
             continue
         a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint16).reshape(-1, 2, HALF_VALUES)
                 for i in (2, 3))
-        keep = ((a != b).sum(axis=2) <= MAX_DISTANCE).all(axis=1)
+        keep = ((a != b).sum(axis=2) <= MAX_DISTANCE).any(axis=1)
         yield batch.select([0, 1]).filter(pa.array(keep))
 
 
@@ -106,27 +97,75 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make (node, shingle) rows of whole texts."""
+    for batch in batches:
+        for a, b in pieces(batch.column(1)):
+            words = words_of(batch.column(1).slice(a, b - a), SPACED)
+            sets = [shingle_set(words.hashes[i:j], SHINGLE_WORDS) for i, j in zip(words.ranges, words.ranges[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column(0).slice(a, b - a).to_numpy(), [len(s) for s in sets])),
+                 pa.array(np.concatenate(sets).view(np.int64))], names=["node", "shingle"])
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One text of each wanted node, as (node, text)."""
+    return (docs.join(wanted.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            .select(F.col("doc_id").alias("node"), "text"))
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Of candidate pairs (a, b), those that are near by signature and then confirmed on whole texts."""
     sides = [nodes.select(F.col("node").alias(x), F.col("signature").alias(f"sig_{x}")) for x in "ab"]
     near = stored(pairs.distinct().join(sides[0], "a").join(sides[1], "b").select("a", "b", "sig_a", "sig_b")
                   .mapInArrow(_near, "a bigint, b bigint"), "near")
-    wanted = stored(docs.join(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct(), "doc_id",
-                              "left_semi"), "texts")
-    texts = [wanted.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
+    wanted = stored(_texts(docs, near.select(F.col("a").alias("node")).union(near.select("b"))), "texts")
+    texts = [wanted.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
     return stored(near.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b")
                   .mapInArrow(_confirm, "a bigint, b bigint"), "confirmed")
 
 
+def pairs_by_rare_shingles(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs (a, b) from different components that can be similar enough, judged by their rarest shingles.
+
+    ``sets`` has rows (node, shingle), ``labels`` the component of each node
+    and its number of shingles.  Each set is sorted by how many sets hold a
+    shingle.  Similar sets share most of their shingles, so the first one they
+    share stands near the front of both.  A document with many shingles of its
+    own therefore meets nobody, however many documents hold the rest of it.
+    """
+    common = sets.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = sets.join(common, "shingle")
+    by_rarity = Window.partitionBy("node").orderBy("holders", "shingle")
+    placed = shared.select("node", "shingle", F.row_number().over(by_rarity).alias("rank"),
+                           F.count("*").over(Window.partitionBy("node")).alias("n_shared"))
+    # Shingles that nobody shares come first.
+    front = placed.join(labels, "node").withColumn("at", F.col("n_shingles") - F.col("n_shared") + F.col("rank") - 1).where(
+        F.col("n_shingles") - F.col("at") >= F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100))
+    front = stored(front.select("shingle", "node", "component", "n_shingles", "at"), "rare")
+    # Most holders of a shingle may be in one component; only the others look for partners.
+    main = front.groupBy("shingle").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
+                                        F.max("component").alias("high")).where("low != high")
+    seekers = front.join(main.select("shingle", "main"), "shingle").where("component != main")
+    a, b = seekers.alias("a"), front.alias("b")
+    size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
+    overlap = (size_a + size_b) * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT) - 1e-6
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+                  & (size_a - F.col("a.at") >= overlap) & (size_b - F.col("b.at") >= overlap)
+                  ).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of each document under 'five-word shingle sets are at least 75% alike'.
 
     Words are lower-cased runs between white space.  Documents with the same
     shingle set form one node.  Nodes meet in buckets of the multi-index; each
-    bucket first compares its members with its smallest one, which joins
-    large groups of near copies without pairing them all.  Members left in
-    different components are then compared with each other, large buckets
-    after a split by the signature's second half.
+    bucket compares its members with its smallest one, which joins large
+    groups of near copies without pairing them all.  Members left in different
+    components are then compared where they share one of their rarest
+    shingles.  Pairs are confirmed on their full sets.  A pair at a similarity
+    of exactly 0.75 is missed about once in 25,000, where its signatures are
+    too far apart; above that, far less often.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable)
     and kept (doc_id = component_id).  A null or empty text has no shingles
@@ -141,28 +180,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                    "nodes")
     texts = docs.where("doc_id is not null")
 
-    index = stored(_shared(nodes.select(F.lit(0).cast("bigint").alias("within"), "node", "signature")
-                           .mapInArrow(_index(0), "bucket bigint, node bigint")), "index")
+    index = stored(_shared(nodes.select("node", "signature").mapInArrow(_index, "bucket bigint, node bigint")), "index")
     links = _links(_stars(index), nodes, texts)
-    joined = _labelled(index, components(links))
-
-    wide = _mixed(joined)
-    sizes = wide.groupBy("bucket").agg(F.count("*").alias("members"))
-    wide = stored(wide.join(sizes, "bucket"), "unsettled")
-    split = (wide.where(F.col("members") > BUCKET_SIZE).join(nodes.select("node", "signature"), "node")
-             .select("bucket", "node", "signature").mapInArrow(_index(1), "bucket bigint, node bigint"))
-    split = _mixed(_labelled(_shared(split), joined.select("node", "component").distinct()))
-    rest = stored(wide.where(F.col("members") <= BUCKET_SIZE).select("bucket", "node", "component")
-                  .union(split.select("bucket", "node", "component")), "rest")
-    a = rest.select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    b = rest.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    more = _links(a.join(b, "bucket").where("a < b and of_a != of_b").select("a", "b"), nodes, texts)
-
-    same_id = filled.join(nodes.select(*same_set, "node"), same_set)
-    repeated = same_id.where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    found = components(links.union(more).union(repeated)).withColumnRenamed("node", "doc_id")
-    return (signed.join(found, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    unsettled = stored(_mixed(_labelled(index, components(links))).select("node", "component").distinct(), "unsettled")
+    sizes = unsettled.join(nodes.select("node", "n_shingles"), "node")
+    sets = stored(_texts(texts, unsettled).mapInArrow(_spread, "node bigint, shingle bigint"), "sets")
+    more = _links(pairs_by_rare_shingles(sets, sizes), nodes, texts)
+
+    members = stored(signed.drop("signature").join(nodes.drop("signature"), same_set, "left")
+                     .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")), "members")
+    # An id on rows with different texts links their nodes.
+    several = members.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"),
+                                                                     F.collect_set("node").alias("nodes")).where("a != b")
+    repeated = several.select("a", F.explode("nodes").alias("b")).where("a != b")
+    found = components(links.union(more).union(repeated))
+    return (members.join(found, "node", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
