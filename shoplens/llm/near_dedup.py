@@ -20,10 +20,13 @@ SIMILAR_PERCENT = 75
 # A signature half has 6 chunks of 5 values of 16 bits.  Two signatures that
 # differ in at most 17 of the 30 values agree in 3 values of some chunk, so
 # indexing every choice of 3 values per chunk finds them all.  At a
-# similarity of 0.75, more than 17 values differ once in 25,000 pairs.
+# similarity of 0.75, more than 17 values differ once in 20,000 pairs.
 CHUNKS, CHUNK_VALUES, CHUNK_ERRORS = 6, 5, 2
 HALF_VALUES = CHUNKS * CHUNK_VALUES
-MAX_DISTANCE = CHUNKS * (CHUNK_ERRORS + 1) - 1
+
+# Pairs whose whole signatures differ in more of the 60 values are not compared
+# further; at a similarity of 0.75 that happens once in a million pairs.
+MAX_DISTANCE = 32
 
 _CHOICES = np.array([[c * CHUNK_VALUES + i for i in kept]
                      for c in range(CHUNKS) for kept in combinations(range(CHUNK_VALUES), CHUNK_VALUES - CHUNK_ERRORS)])
@@ -71,13 +74,13 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose signatures are within the distance in at least one half."""
+    """Keep pairs whose whole signatures are within the distance."""
     for batch in batches:
         if not len(batch):
             continue
-        a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint16).reshape(-1, 2, HALF_VALUES)
+        a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint16).reshape(-1, 2 * HALF_VALUES)
                 for i in (2, 3))
-        keep = ((a != b).sum(axis=2) <= MAX_DISTANCE).any(axis=1)
+        keep = (a != b).sum(axis=1) <= MAX_DISTANCE
         yield batch.select([0, 1]).filter(pa.array(keep))
 
 
@@ -164,7 +167,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups of near copies without pairing them all.  Members left in different
     components are then compared where they share one of their rarest
     shingles.  Pairs are confirmed on their full sets.  A pair at a similarity
-    of exactly 0.75 is missed about once in 25,000, where its signatures are
+    of exactly 0.75 is missed about once in 20,000, where its signatures are
     too far apart; above that, far less often.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable)
