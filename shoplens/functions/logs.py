@@ -14,15 +14,21 @@ def clean_body(body: Column) -> Column:
     return F.regexp_replace(body, _AROUND, "")
 
 
-def parse_object(body: Column) -> Column:
-    """The body as a VARIANT when it parses as one JSON object, else null.
+def parse_line(body: Column) -> Column:
+    """The body followed by its own hash, parsed as a JSON array; see ``only_object``."""
+    clean = clean_body(body)
+    return F.try_parse_json(F.concat(F.lit("["), clean, F.lit(',"'), F.sha1(clean), F.lit('"]')))
+
+
+def only_object(parsed: Column, body: Column) -> Column:
+    """The body as a VARIANT when it is one JSON object and nothing else, else null.
 
-    The parser stops after the first value, so text or another object behind
-    it is found by counting the values of the body put into an array.
+    The parser stops after the first value, so whatever closes the array early
+    or adds a value to it keeps the hash out of the second place.
     """
     clean = clean_body(body)
-    alone = F.json_array_length(F.concat(F.lit("["), clean, F.lit("]"))) == 1
-    return F.when(clean.startswith("{") & alone, F.try_parse_json(clean))
+    alone = F.try_variant_get(parsed, "$[1]", "string") == F.sha1(clean)
+    return F.when(clean.startswith("{") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def _field(v: Column, key: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Amount arithmetic is exact in decimals; results are rounded to cents and
-# turned into doubles only at the end.
-AMOUNT_TYPE = "decimal(38,6)"
+# turned into doubles only at the end.  20 digits before the point and 18 behind it.
+AMOUNT_TYPE = "decimal(38,18)"
 MASK = "********"
 
 
@@ -42,6 +42,6 @@ def snake_to_camel(name: Column) -> Column:
     """consignee_tel -> consigneeTel: first part kept, later parts capitalised."""
     parts = F.split(name, "_")
     head = F.get(parts, 0)
-    rest = F.slice(parts, 2, 1 << 20)
-    cap = F.transform(rest, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 20)))
+    rest = F.slice(parts, F.lit(2), F.size(parts))
+    cap = F.transform(rest, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, F.lit(2), F.length(p))))
     return F.concat(head, F.array_join(cap, ""))

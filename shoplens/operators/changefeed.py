@@ -23,6 +23,8 @@ from shoplens.functions import values as V
 ROW_DATA = "ROWDATA"
 ORDER_TABLE = "order_info"
 INSERT = "INSERT"
+UPDATE = "UPDATE"
+DELETE = "DELETE"
 
 
 def order_insert_entries(entries: DataFrame) -> DataFrame:
@@ -41,6 +43,13 @@ def explode_images(entries: DataFrame) -> DataFrame:
     )
 
 
+def changed_images(entries: DataFrame, table: str, events: Sequence[str]) -> DataFrame:
+    """(entry_id, row_pos, event_type, image) for every row image of a table's changes of the given kinds."""
+    wanted = entries.where((F.col("entry_type") == F.lit(ROW_DATA)) & (F.col("table_name") == F.lit(table))
+                           & F.col("event_type").isin(list(events)))
+    return wanted.select("entry_id", F.posexplode("rows").alias("row_pos", "image"), "event_type")
+
+
 def image_value(name: str, image: Column | None = None) -> Column:
     """Text value of the (first) pair called ``name`` in an image; null when absent."""
     image = F.col("image") if image is None else image

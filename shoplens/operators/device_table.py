@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators import devices as D
+from shoplens.session import path_exists
 
 LOAD_SCHEMA = T.StructType([
     T.StructField("load_no", T.IntegerType()), T.StructField("mid", T.StringType()),
@@ -31,13 +32,6 @@ DEVICE_SCHEMA = T.StructType([
 DEVICE_COLUMNS = ["log_date", "mid", "line_id", "ts", "log_hour", "log_hour_minute"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_loads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOAD_SCHEMA).parquet(path).select(*LOAD_COLUMNS)
 
@@ -45,16 +39,22 @@ def read_loads(spark: SparkSession, path: str) -> DataFrame:
 def load_increment(startups: DataFrame, path: str, load_no: int) -> int:
     """Append the load's new (log_date, mid) pairs, each with its earliest line in this load.
 
-    Returns the number of pairs added.
+    Only the table's days that the load touches are read.  Returns the number of pairs added.
     """
     spark = startups.sparkSession
     firsts = D.first_startup_per_device(startups).select(
         F.lit(load_no).alias("load_no"), "mid", "line_id", "ts", "log_hour", "log_date")
-    if _exists(spark, path):
-        firsts = D.drop_seen_devices(firsts, read_loads(spark, path))
-    added = Observation(f"load_{load_no}")
-    firsts.observe(added, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("log_date").parquet(path)
-    return int(added.get["n"])
+    firsts = firsts.persist()
+    try:
+        fresh = firsts
+        if path_exists(spark, path):
+            days = [r.log_date for r in firsts.select("log_date").distinct().collect()]
+            fresh = D.drop_seen_devices(firsts, read_loads(spark, path).where(F.col("log_date").isin(days)))
+        added = Observation(f"load_{load_no}")
+        fresh.observe(added, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("log_date").parquet(path)
+        return int(added.get["n"])
+    finally:
+        firsts.unpersist()
 
 
 def read_devices(spark: SparkSession, path: str) -> DataFrame:

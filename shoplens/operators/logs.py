@@ -32,17 +32,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     and each body is parsed several times.
     """
     others = [c for c in lines.columns if c != "body"]
-    return lines.select(*others, F.explode(F.array(L.parse_object(F.col("body")))).alias("obj")).withColumn(
+    parsed = lines.select("*", F.explode(F.array(L.parse_line(F.col("body")))).alias("parsed"))
+    return parsed.select(*others, L.only_object(F.col("parsed"), F.col("body")).alias("obj")).withColumn(
         "ts", T.epoch_ms(F.col("received_at"))
     )
 
 
 def reject_bad_lines(lines: DataFrame) -> DataFrame:
     """Lines whose body is not one JSON object, exactly as posted."""
-    return (
-        lines.select("line_id", "received_at", "body")
-        .where(L.parse_object(F.col("body")).isNull())
-    )
+    rows = parse_lines(lines.select("line_id", "received_at", "body", F.col("body").alias("posted")))
+    return rows.where(F.col("obj").isNull()).select("line_id", "received_at", F.col("posted").alias("body"))
 
 
 def may_be_startup(body: Column) -> Column:

@@ -55,7 +55,7 @@ def _scan(low: Column, starts: Column) -> Column:
     def step(acc, i):
         word = F.coalesce(F.element_at(starts, i), F.lit(0))
         ch = F.substring(low, i, 1)
-        run = F.regexp_extract(F.substring(low, i, 1 << 20), _RUN, 0)
+        run = F.regexp_extract(F.substring(low, i, F.length(low)), _RUN, 0)
         take = (
             F.when(word > 0, F.struct((i + word).alias("next"), F.array_append(acc["toks"], F.substring(low, i, word)).alias("toks")))
             .when(ch.rlike(_HAN), F.struct((i + 1).alias("next"), F.array_append(acc["toks"], ch).alias("toks")))

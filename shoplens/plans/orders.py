@@ -139,4 +139,25 @@ def order_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def order_topic_messages(spark: SparkSession, base: str) -> DataFrame:
     """Each inserted order image as one camelCase JSON message (the order topic's payload)."""
-    return SO.relay_messages(_entries(spark, base)).drop("topic")
+    return SO.relay_messages(SO.order_images(_entries(spark, base))).drop("logged_date")
+
+
+def first_order_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Every accepted order with 1 if it is its user's first by creation time, else 0.
+
+    The flags join back on the order's own key, so a user with very many orders loads no single task.
+    """
+    orders = C.accepted_orders(_entries(spark, base), ["user_id"]).select("entry_id", "row_pos", "id", "user_id", "create_time")
+    first = F.min(F.struct("create_time", "entry_id", "row_pos")).alias("first")
+    firsts = orders.where(F.length("user_id") > 0).groupBy("user_id").agg(first).select(
+        "first.entry_id", "first.row_pos", F.lit(1).alias("is_first"))
+    return orders.join(firsts, ["entry_id", "row_pos"], "left").select(
+        "entry_id", "row_pos", "id", "user_id", "create_time", F.coalesce("is_first", F.lit(0)).alias("is_first_order"))
+
+
+FIRST_ORDER_FLAGS_SQL = "WITH" + ORDER_IMAGES_SQL + """
+, users AS (SELECT *, (list_filter(img, lambda p: p.name = 'user_id'))[1].value AS user_id FROM accepted)
+SELECT entry_id, row_pos, id, user_id, create_time,
+  CAST(length(user_id) > 0 AND row_number() OVER (PARTITION BY user_id ORDER BY create_time, entry_id, row_pos) = 1 AS INTEGER) AS is_first_order
+FROM users
+"""

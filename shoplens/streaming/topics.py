@@ -1,45 +1,19 @@
-"""Topic sources and sinks.
+"""Topics as sources of streams.
 
-With ``format="kafka"`` these are Kafka topics (the Spark Kafka connector
-must be on the classpath); any other file format stands in for a topic with
-a folder, partitioned by topic name.
+With ``format="kafka"`` a topic is a Kafka topic (the Spark Kafka connector
+must be on the classpath).  Any file format stands in for topics with a
+folder, partitioned by topic name and then by the batch that published.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 
 def read_topic(spark: SparkSession, topic: str, format: str = "kafka", options: dict | None = None,
                path: str | None = None) -> DataFrame:
-    """A stream of the topic's messages as a ``value`` string column."""
+    """A stream of the topic's messages, from the first one, as a ``value`` string column."""
     reader = spark.readStream.format(format).options(**(options or {}))
     if format == "kafka":
-        return reader.option("subscribe", topic).load().selectExpr("CAST(value AS STRING) AS value", "offset")
-    return reader.schema("value string").load(f"{path}/topic={topic}")
-
-
-def write_topic(messages: DataFrame, checkpoint: str, format: str = "kafka", options: dict | None = None,
-                path: str | None = None) -> DataStreamWriter:
-    """Publish rows with ``topic`` and ``value`` columns (other columns are kept in file sinks)."""
-    if format == "kafka":
-        return messages.select("topic", "value").writeStream.format("kafka").options(**(options or {})).option(
-            "checkpointLocation", checkpoint)
-    writer = messages.writeStream.format(format).options(**(options or {})).option("checkpointLocation", checkpoint)
-    return writer.outputMode("append").partitionBy("topic").option("path", path)
-
-
-def lines_from_topic(messages: DataFrame) -> DataFrame:
-    """Stamped topic messages as log lines (line_id, received_at, body) for the device stream.
-
-    The collector has already replaced ``ts`` with the server time, so that is
-    the line's time.  Kafka's offset stands in for the line id (a folder topic
-    has none); the stream keeps whichever line of a device-day arrives first.
-    """
-    from pyspark.sql import functions as F
-
-    offset = F.col("offset") if "offset" in messages.columns else F.lit(None)
-    ts = F.get_json_object(F.col("value"), "$.ts").cast("long")
-    return messages.select(offset.cast("long").alias("line_id"), F.timestamp_millis(ts).alias("received_at"),
-                           F.col("value").alias("body"))
+        return reader.option("subscribe", topic).option("startingOffsets", "earliest").load().selectExpr("CAST(value AS STRING) AS value")
+    return reader.schema("value string").load(f"{path}/topic={topic}/*")

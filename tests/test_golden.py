@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from shoplens.operators import changefeed as C
 from shoplens.operators import logs as LG
 from shoplens.operators import search as S
+from shoplens.plans.streams import run_batches
 from shoplens.streaming import devices as SD
 from shoplens.streaming import orders as SO
 from shoplens.streaming.collector import stamped
-from shoplens.streaming.replay import run_available
 
 UTC = dt.timezone.utc
 LINES_SCHEMA = "line_id long, received_at timestamp, collector string, body string"
@@ -43,7 +43,7 @@ DEDUP_BATCHES = [
 
 
 def test_stream_dedup_across_batches_midnight_and_late_rows(spark, tmp_path):
-    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "out")
     line_id = 0
     last = None
     for batch in DEDUP_BATCHES:
@@ -53,19 +53,16 @@ def test_stream_dedup_across_batches_midnight_and_late_rows(spark, tmp_path):
             rows.append((line_id, at(ms), "c1", startup(mid)))
         spark.createDataFrame(rows, LINES_SCHEMA).write.mode("append").parquet(feed)
         stream = spark.readStream.schema(LINES_SCHEMA).parquet(feed)
-        w = (SD.daily_devices(stream).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ckpt).partitionBy("log_date"))
-        progress = run_available(w)
+        progress = run_batches(stream, SD.device_writer(root), f"{root}/ckpt")
         last = progress[-1] if progress else last
-    got = spark.read.schema(SD.DEVICE_TABLE_SCHEMA).parquet(out)
     per_day = {}
-    for r in got.collect():
+    for r in SD.read_device_table(spark, root).collect():
         per_day.setdefault(r.log_date.isoformat(), []).append((r.mid, r.log_hour))
-    assert sorted(per_day["2020-06-05"]) == [("a", "00"), ("b", "10"), ("c", "12"), ("l", "01")]
+    assert sorted(per_day["2020-06-05"]) == [("a", "00"), ("b", "10"), ("c", "12"), ("l", "01"), ("late", "03")]
     assert per_day["2020-06-06"] == [("a", "00")]
     assert per_day["2020-06-08"] == [("z", "12")]
-    # Only the open day's device remains in state.
-    assert last.stateOperators[0].numRowsTotal == 1
+    # No device of a closed day remains in state.
+    assert sum(op.numRowsTotal for op in last.stateOperators) <= 1
 
 
 def test_batch_dedup_keeps_the_earliest_line(spark):
@@ -95,6 +92,8 @@ def test_collector_stamps_routes_and_rejects(spark):
         '{"a":1} trailing',
         '{"a":1}{"b":2}',
         '\f{"type":"startup","mid":"b"}\r\n',
+        '{"type":"startup","mid":"x"}] garbage',
+        '{"type":"startup","mid":"x"}],[{"b":2}',
         '{"price":1.0,"n":1,"n":2,"a \\"b\\"":"x\\n1.0","none":null,\n"list":[100.00,\n true]}',
     ]
     lines = spark.createDataFrame([(i, now, "c1", b) for i, b in enumerate(bodies)], LINES_SCHEMA)
@@ -104,10 +103,10 @@ def test_collector_stamps_routes_and_rejects(spark):
     assert routed[1].topic == "event"
     assert json.loads(routed[1].value) == {"type": "event", "pgid": 3, "x": {"y": 1}, "ts": stamp}
     assert routed[2].topic == "event" and routed[3].topic == "event" and routed[4].topic == "event"
-    assert json.loads(routed[10].value, parse_float=str) == {
+    assert json.loads(routed[12].value, parse_float=str) == {
         "price": "1.0", "n": 2, 'a "b"': "x\n1.0", "none": None, "list": ["100.0", True], "ts": stamp}
-    assert "\n" not in routed[10].value
-    assert sorted(r.line_id for r in LG.reject_bad_lines(lines).collect()) == [5, 6, 7, 8]
+    assert "\n" not in routed[12].value
+    assert sorted(r.line_id for r in LG.reject_bad_lines(lines).collect()) == [5, 6, 7, 8, 10, 11]
     events = {r.line_id: r for r in LG.event_rows(lines).collect()}
     assert events[1].pgid == 3 and events[4].type == " event" and events[4].mid == ""
     assert LG.startup_rows(lines).count() == 2
@@ -142,7 +141,7 @@ def change_feed(spark):
 
 def test_change_feed_orders(spark):
     entries = change_feed(spark)
-    orders = {r.id: r for r in SO.accepted_stream(entries).collect()}
+    orders = {r.id: r for r in SO.accepted_orders(SO.order_images(entries)).collect()}
     assert sorted(orders) == ["1", "2", "3", "4"]
     assert orders["1"].consignee_tel == "138********" and orders["2"].consignee_tel == "12********"
     assert orders["3"].consignee_tel is None
@@ -151,7 +150,7 @@ def test_change_feed_orders(spark):
     hours = C.amount_by(C.accepted_orders(entries).where(F.col("create_date") == F.to_date(F.lit("2020-06-05"))),
                         "create_hour")
     assert {r.create_hour: r.order_amount for r in hours.collect()} == {"09": 100.30, "23": 50.00}
-    messages = [json.loads(r.value) for r in SO.relay_messages(entries).collect()]
+    messages = [json.loads(r.value) for r in SO.relay_messages(SO.order_images(entries)).collect()]
     assert {"id": "3", "totalAmount": "50.00", "createTime": "2020-06-05 23:59:59"} in messages
     assert len(messages) == 5
 

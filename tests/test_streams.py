@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shoplens.plans import activity as A
 from shoplens.plans import orders as O
 from shoplens.plans import streams as ST
+from shoplens.streaming import devices as SD
+from shoplens.streaming import mirror as SM
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 
@@ -124,34 +126,57 @@ def test_collector_archive_and_quarantine(spark, base, tmp_path):
     assert sum(per_day.values()) == archive.count()
 
 
-def test_device_stream_from_published_topic(spark, base, tmp_path):
-    from shoplens.streaming import devices as SD
-    from shoplens.streaming.topics import lines_from_topic, read_topic
+def test_topic_devices_survive_restarts_and_repeated_messages(spark, base, tmp_path):
+    """The topic grows between runs, once by messages that were delivered before and one without a device."""
+    published = f"{tmp_path}/collected"
+    ST.run_collector(spark, base, published)
+    messages = spark.read.parquet(f"{published}/topics").where("topic = 'startup'").select("value").persist()
+    topics, root = f"{tmp_path}/topics", f"{tmp_path}/job"
+    halves = messages.randomSplit([0.5, 0.5], seed=1)
+    for n, part in enumerate([*halves, halves[0].limit(100).union(spark.createDataFrame([('{"type":"startup","mid":7}',)], "value string"))]):
+        part.write.parquet(f"{topics}/topic=startup/batch_id={n}")
+        ST.run_topic_devices(spark, topics, root)
+    rows = SD.read_device_table(spark, root).collect()
+    keys = [(r.log_date, r.mid) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == {(r.log_date, r.mid) for r in A.dau_daily_first_start(spark, base).collect()}
+    unusable = {r.value for r in messages.collect() if not json.loads(r.value).get("mid")} | {'{"type":"startup","mid":7}'}
+    assert {r.value for r in spark.read.parquet(f"{root}/quarantine").collect()} == unusable
 
-    topics = ST.collect_app_logs(spark, base)
-    root = str(tmp_path)
-    topics.select("value", F.lit("startup").alias("topic")).where(
-        F.get_json_object("value", "$.type") == "startup").write.partitionBy("topic").parquet(f"{root}/topics")
-    stream = lines_from_topic(read_topic(spark, "startup", format="parquet", path=f"{root}/topics"))
-    w = (SD.daily_devices(stream).writeStream.format("parquet").option("path", f"{root}/devices")
-         .option("checkpointLocation", f"{root}/ckpt").partitionBy("log_date"))
-    from shoplens.streaming.replay import run_available
-
-    run_available(w)
-    got = {(r.log_date, r.mid) for r in spark.read.schema(SD.DEVICE_TABLE_SCHEMA).parquet(f"{root}/devices").collect()}
-    assert got == {(r.log_date, r.mid) for r in A.dau_daily_first_start(spark, base).collect()}
-
-
-def test_first_in_partition_cuts_a_hot_key_to_one_row_per_partition(spark):
-    from shoplens.streaming.combine import first_in_partition
-
-    # A made-up hot device holding most rows, spread over four partitions.
-    rows = [(i, "hot" if i % 4 else f"d{i}") for i in range(2000)]
-    df = spark.createDataFrame(rows, "n long, mid string").repartition(4)
-    out = first_in_partition(df.withColumn("day_start", F.lit("2020-01-01").cast("timestamp")), ["day_start", "mid"])
-    got = out.collect()
-    assert sum(1 for r in got if r.mid == "hot") <= 4
-    assert {r.mid for r in got} == {m for _, m in rows}
+
+def test_order_mirror_matches_sql(spark, base):
+    assert_same_rows(ST.order_table_mirror(spark, base), duck(base), ST.ORDER_TABLE_MIRROR_SQL)
+
+
+def test_mirror_and_amounts_follow_changes_in_any_order(spark, tmp_path):
+    """Made-up changes: an update, a move to another hour, a delete, and old entries delivered late and again."""
+    from tests.test_golden import ENTRY_SCHEMA, _image
+
+    def entry(n, event, id_, amount, hour):
+        row = [_image(id_, amount, f"2020-06-05 {hour}:05:00", "13800000000")]
+        return (n, dt.datetime(2020, 6, 5, 10, tzinfo=dt.timezone.utc), "ROWDATA", "db", "order_info", event, row)
+
+    batches = [
+        ([entry(1, "INSERT", "a", "1.001", "09"), entry(2, "INSERT", "b", "2", "09"), entry(3, "INSERT", None, "5", "09")],
+         {9: (2, 3.0)}, {"a", "b"}),
+        ([entry(7, "DELETE", "b", "2", "09"), entry(5, "UPDATE", "a", "4.00", "10")], {10: (1, 4.0)}, {"a"}),
+        ([entry(2, "INSERT", "b", "2", "09"), entry(4, "UPDATE", "a", "9", "11"), entry(6, "INSERT", "c", None, "09")],
+         {9: (1, 0.0), 10: (1, 4.0)}, {"a", "c"}),
+    ]
+    folder, root = f"{tmp_path}/binlog_entries.parquet", f"{tmp_path}/job"
+    for n, (rows, hours, ids) in enumerate(batches):
+        spark.createDataFrame(rows, ENTRY_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        ST.run_mirror(spark, str(tmp_path), root, with_hourly=True)
+        if n == 1:
+            SM.merge_changes(spark, root)
+        assert {r.window_start.hour: (r.orders, r.order_amount) for r in SM.current_amounts(spark, root).collect()} == hours
+        table = SM.current_orders(spark, root).collect()
+        assert {r.id for r in table} == ids and {r.consignee_tel for r in table} == {"138********"}
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+
+
+def test_live_current_amounts_match_sql(spark, base):
+    assert_same_rows(ST.live_current_order_amount(spark, base), duck(base), ST.LIVE_CURRENT_ORDER_AMOUNT_SQL)
 
 
 def test_amounts_survive_an_order_dated_far_ahead(spark, tmp_path):
