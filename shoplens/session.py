@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_MADE: set[str] = set()
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shoplens") -> SparkSession:
     """Session with the settings the jobs assume: UTC, AQE on, no web UI."""
@@ -52,12 +54,26 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     path = f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    _MADE.add(path)
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the file system that the path names."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_dir`` made in this session."""
+    if path in _MADE:
+        files, hadoop_path = _file_system(spark, path)
+        files.delete(hadoop_path, True)
+        _MADE.remove(path)
