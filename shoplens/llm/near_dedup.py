@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
-from shoplens.llm.tables import documents, stored
+from shoplens.llm.tables import documents, passing_tables, stored
 from shoplens.llm.words import SPACED, mix, pieces, shingle_set, words_of
 
 SHINGLE_WORDS = 5
@@ -176,27 +176,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A row without a doc_id is linked with nothing, has a null component and is kept.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stored(docs.mapInArrow(_sign, _SIGNED), "signed")
-    same_set = ["n_shingles", "set_sum", "set_mix"]
-    filled = signed.where("doc_id is not null and n_shingles > 0")
-    nodes = stored(filled.groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")),
-                   "nodes")
-    texts = docs.where("doc_id is not null")
-
-    index = stored(_shared(nodes.select("node", "signature").mapInArrow(_index, "bucket bigint, node bigint")), "index")
-    links = _links(_stars(index), nodes, texts)
-    unsettled = stored(_mixed(_labelled(index, components(links))).select("node", "component").distinct(), "unsettled")
-    sizes = unsettled.join(nodes.select("node", "n_shingles"), "node")
-    sets = stored(_texts(texts, unsettled).mapInArrow(_spread, "node bigint, shingle bigint"), "sets")
-    more = _links(pairs_by_rare_shingles(sets, sizes), nodes, texts)
-
-    members = stored(signed.drop("signature").join(nodes.drop("signature"), same_set, "left")
-                     .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")), "members")
-    # An id on rows with different texts links their nodes.
-    several = members.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"),
-                                                                     F.collect_set("node").alias("nodes")).where("a != b")
-    repeated = several.select("a", F.explode("nodes").alias("b")).where("a != b")
-    found = components(links.union(more).union(repeated))
+    with passing_tables(docs.sparkSession):
+        signed = stored(docs.mapInArrow(_sign, _SIGNED), "signed")
+        same_set = ["n_shingles", "set_sum", "set_mix"]
+        filled = signed.where("doc_id is not null and n_shingles > 0")
+        nodes = stored(filled.groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")),
+                       "nodes")
+        texts = docs.where("doc_id is not null")
+
+        index = stored(_shared(nodes.select("node", "signature").mapInArrow(_index, "bucket bigint, node bigint")), "index")
+        links = _links(_stars(index), nodes, texts)
+        unsettled = stored(_mixed(_labelled(index, components(links))).select("node", "component").distinct(), "unsettled")
+        sizes = unsettled.join(nodes.select("node", "n_shingles"), "node")
+        sets = stored(_texts(texts, unsettled).mapInArrow(_spread, "node bigint, shingle bigint"), "sets")
+        more = _links(pairs_by_rare_shingles(sets, sizes), nodes, texts)
+
+        members = stored(signed.drop("signature").join(nodes.drop("signature"), same_set, "left")
+                         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")), "members", keep=True)
+        # An id on rows with different texts links their nodes.
+        several = members.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"),
+                                                                         F.collect_set("node").alias("nodes")).where("a != b")
+        repeated = several.select("a", F.explode("nodes").alias("b")).where("a != b")
+        found = components(links.union(more).union(repeated))
     return (members.join(found, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -86,10 +86,15 @@ def _scaled(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def fit_neighbours(counts: np.ndarray, labels: np.ndarray) -> Neighbours:
     """Weigh terms by rarity in the sample and keep its strongest latent directions."""
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    scaled = _scaled(counts, weights)
-    _, directions = np.linalg.eigh(scaled.T @ scaled)
-    model = Neighbours(weights, directions[:, ::-1][:, :TOPICS], np.empty((0, TOPICS), np.float32), labels)
-    model.vectors = model.place(counts)
+    blocks = [counts[a:a + BLOCK_ROWS] for a in range(0, len(counts), BLOCK_ROWS)]
+    products = np.zeros((TERMS, TERMS))
+    for block in blocks:
+        scaled = _scaled(block, weights)
+        products += scaled.T @ scaled
+    _, directions = np.linalg.eigh(products)
+    nothing = np.empty((0, TOPICS), np.float32)
+    model = Neighbours(weights, directions[:, ::-1][:, :TOPICS].copy(), nothing, labels)
+    model.vectors = np.concatenate([nothing, *map(model.place, blocks)])
     return model
 
 
@@ -125,10 +130,10 @@ def with_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None = N
     """
     held_out = F.lit(False) if held_out is None else held_out
     sample = labelled_sample(docs, labels, "quality", held_out, SAMPLE_PER_CLASS).mapInArrow(
-        _count_terms, "counts binary, label int").toArrow()
-    counts = np.frombuffer(b"".join(sample.column("counts").to_pylist()), dtype=np.float32).reshape(-1, TERMS)
-    order = np.lexsort((sample.column("label").to_numpy(), *counts.T[:8]))
-    model = fit_neighbours(counts[order].astype(np.float64), sample.column("label").to_numpy()[order].astype(np.float64))
+        _count_terms, "counts binary, label int").orderBy("label", "counts").toArrow().combine_chunks()
+    counts = np.frombuffer(b"".join(v.as_buffer() for v in sample.column("counts").chunk(0)), dtype=np.float32).reshape(-1, TERMS) \
+        if len(sample) else np.empty((0, TERMS), dtype=np.float32)
+    model = fit_neighbours(counts, sample.column("label").to_numpy().astype(np.float64))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("score")
     schema = ", ".join(["score double", *(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.session import run_dir
+from shoplens.session import remove_run_dir, run_dir
 from shoplens.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -16,13 +19,31 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, DOCUMENTS)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Folders written within each open ``passing_tables`` block.
+_PASSING: list[list[str]] = []
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write a frame under the cluster's checkpoint folder and read it back.
 
     Cuts the lineage and lets several later steps share one computation; the
-    files outlive lost executors.
+    files outlive lost executors.  Within ``passing_tables``, only a table to
+    ``keep`` outlives the block.
     """
     spark = df.sparkSession
-    path = f"{run_dir(spark, 'llm')}/{name}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = run_dir(spark, "llm")
+    if _PASSING and not keep:
+        _PASSING[-1].append(folder)
+    df.write.parquet(f"{folder}/{name}")
+    return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables stored within the block when it ends."""
+    _PASSING.append([])
+    try:
+        yield
+    finally:
+        for folder in _PASSING.pop():
+            remove_run_dir(spark, folder)
