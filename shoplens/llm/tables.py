@@ -38,12 +38,18 @@ def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables stored within the block when it ends."""
+    """Delete the tables stored within the block when it ends, and shuffle files as soon as each is written."""
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
     _PASSING.append([])
     try:
         yield
     finally:
         for folder in _PASSING.pop():
             remove_run_dir(spark, folder)
+        spark.conf.set(_CLEAN_SHUFFLES, before)
