@@ -49,7 +49,7 @@ def test_figures_from_the_stored_tables(spark, tmp_path):
     base, day, root = sf_dir("0.01"), "2025-06-10", str(tmp_path)
     A.dau_backfill(spark, base, ("2025-05-31", *(f"2025-06-{d:02d}" for d in range(1, 15))), f"{root}/devices")
     devices = DT.read_devices(spark, f"{root}/devices")
-    ST.run_orders(spark, base, root, with_rejects=False)
+    ST.run_orders(spark, base, root)
     orders = spark.read.schema(SO.ORDER_TABLE_SCHEMA).parquet(f"{root}/orders")
 
     def rows(df):
