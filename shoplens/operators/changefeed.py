@@ -43,11 +43,14 @@ def explode_images(entries: DataFrame) -> DataFrame:
     )
 
 
-def changed_images(entries: DataFrame, table: str, events: Sequence[str]) -> DataFrame:
-    """(entry_id, row_pos, event_type, image) for every row image of a table's changes of the given kinds."""
+def changed_images(entries: DataFrame, table: str, events: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """(entry_id, row_pos, image, event_type) for every row image of a table's changes of the given kinds.
+
+    ``keep`` names more columns of the entry to keep.
+    """
     wanted = entries.where((F.col("entry_type") == F.lit(ROW_DATA)) & (F.col("table_name") == F.lit(table))
                            & F.col("event_type").isin(list(events)))
-    return wanted.select("entry_id", F.posexplode("rows").alias("row_pos", "image"), "event_type")
+    return wanted.select("entry_id", F.posexplode("rows").alias("row_pos", "image"), "event_type", *keep)
 
 
 def image_value(name: str, image: Column | None = None) -> Column:

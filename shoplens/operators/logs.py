@@ -106,3 +106,22 @@ def event_rows(lines: DataFrame) -> DataFrame:
         "ts",
         T.utc_date(F.col("ts")).alias("log_date"),
     )
+
+
+def device_lines(lines: DataFrame) -> DataFrame:
+    """Every valid line that names its device: line_id, received_at, ts, log_date, mid, type, ch and evid."""
+    parsed = parse_lines(lines.select("line_id", "received_at", "body")).where(F.col("obj").isNotNull())
+    rows = _with_fields(parsed, ["mid", "type", "ch", "evid"], [])
+    named = rows.select("line_id", "received_at", "ts", T.utc_date(F.col("ts")).alias("log_date"),
+                        *[L.typed_string(F.col("f"), key).alias(key) for key in ["mid", "type", "ch", "evid"]])
+    return named.where(F.length("mid") > 0)
+
+
+def archived_startups(archive: DataFrame) -> DataFrame:
+    """Startup rows from the collector's text archive (value, log_date), timed by the stamp in each line."""
+    parsed = archive.where(may_be_startup(F.col("value"))).select(
+        "log_date", F.explode(F.array(F.try_parse_json("value"))).alias("obj"))
+    return parsed.where(L.is_startup(F.col("obj"))).select(
+        "log_date", L.json_string(F.col("obj"), "mid").alias("mid"),
+        *[L.json_string(F.col("obj"), key).alias(name) for name, key in STARTUP_FIELDS],
+        F.try_variant_get("obj", "$.ts", "bigint").alias("ts"))

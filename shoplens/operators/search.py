@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import text as X
 from shoplens.functions import values as V
+from shoplens.operators.ranking import rank_within
 
 K1 = 1.2
 B = 0.75
@@ -290,30 +291,45 @@ def scored_titles(requests: DataFrame, sales: DataFrame, pattern: str = X.TOKEN_
     return by_tokens
 
 
+def page_levels(requests: DataFrame, scores: DataFrame, sales: DataFrame) -> DataFrame:
+    """The titles of ``scores`` whose hits can stand on their request's page, with ``above``, the hits ranked before them all.
+
+    Hits of equal score form a level.  A score depends only on a title's length
+    and term counts, so a request has few levels however many hits it has.
+    """
+    rows = sales.groupBy("dt", "sku_name").agg(F.count(F.lit(1)).alias("rows"))
+    level = F.round("score", 6)
+    levels = join_titles(scores, rows).groupBy("request_id", level.alias("level")).agg(F.sum("rows").alias("rows"))
+    down = Window.partitionBy("request_id").orderBy(F.col("level").desc())
+    spans = levels.withColumn("end", F.sum("rows").over(down)).join(requests, "request_id").where(
+        (F.col("end") > (F.col("start_page") - 1) * F.col("page_size"))
+        & (F.col("end") - F.col("rows") < F.col("start_page") * F.col("page_size")))
+    wanted = spans.groupBy("request_id").agg(F.min("level").alias("lowest"), F.max("level").alias("highest"),
+                                             F.min(F.col("end") - F.col("rows")).alias("above"))
+    return scores.join(wanted, "request_id").where(level.between(F.col("lowest"), F.col("highest"))).drop("lowest", "highest")
+
+
 def request_pages(requests: DataFrame, sales: DataFrame, tie_break: Sequence[str] = (),
                   pattern: str = X.TOKEN_PATTERN) -> DataFrame:
     """Each request's requested page of ranked hits (requests need start_page >= 1).
 
-    The deepest page bounds how many rows any request needs; that bound is a
-    literal, so Spark keeps a per-partition top-k before each shuffle
-    (WindowGroupLimit).  Blank keywords all rank a day the same way (every
-    score is 0), so each requested day is ranked once and shared.
+    Counts per score level tell which hits can be on the page; only those are
+    ranked, by a range sort in which no task holds all hits of a request.
+    Blank keywords all rank a day the same way (every score is 0), so each day
+    that such a request asks for is ranked once and shared.
     """
-    deepest = int(requests.agg(F.max(F.col("start_page") * F.col("page_size"))).first()[0] or 0)
+    bounds = requests.select("request_id", "start_page", "page_size")
     day_sales = sales.join(requests.select("dt").distinct(), "dt", "left_semi")
-    scores = scored_titles(requests, sales, pattern)
-    rows = join_titles(scores, day_sales)
-    per_request = Window.partitionBy("request_id").orderBy(*rank_order(tie_break))
-    by_keyword = rows.withColumn("rank", F.row_number().over(per_request).cast("bigint")).where(
-        F.col("rank") <= F.lit(deepest))
-    per_day = Window.partitionBy("dt").orderBy(*rank_order(tie_break))
-    day_top = day_sales.withColumn("score", F.lit(0.0)).withColumn(
-        "rank", F.row_number().over(per_day).cast("bigint")).where(F.col("rank") <= F.lit(deepest))
+    scores = page_levels(bounds, scored_titles(requests, sales, pattern), day_sales)
+    by_keyword = join_titles(scores, day_sales)
     blank = request_terms(requests, pattern).where(F.col("blank")).select("request_id", "dt")
-    by_day = blank.join(day_top, "dt")
-    ranked = by_keyword.unionByName(by_day.select(*by_keyword.columns))
-    bounds = requests.select("request_id", "start_page", "page_size")
-    return ranked.join(bounds, "request_id").where(
+    by_day = (day_sales.join(blank.select("dt").distinct(), "dt", "left_semi").withColumn("score", F.lit(0.0))
+              .withColumn("above", F.lit(0).cast("bigint"))
+              .withColumn("request_id", F.lit(None).cast(requests.schema["request_id"].dataType)))
+    ranked = rank_within(by_keyword.unionByName(by_day), ["request_id", "dt"], rank_order(tie_break))
+    ranked = ranked.withColumn("rank", F.col("rank") + F.col("above")).drop("above")
+    shared = blank.join(ranked.where(F.col("request_id").isNull()).drop("request_id"), "dt")
+    return ranked.where(F.col("request_id").isNotNull()).unionByName(shared).join(bounds, "request_id").where(
         (F.col("rank") > (F.col("start_page") - 1) * F.col("page_size"))
         & (F.col("rank") <= F.col("start_page") * F.col("page_size"))
     )

@@ -8,16 +8,20 @@ work folder.  The result is the job's output table read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators import device_table as DT
 from shoplens.operators import logs as LG
-from shoplens.plans.activity import LOG_OBJECTS_SQL
+from shoplens.plans.activity import BACKFILL_DAYS, LOG_OBJECTS_SQL
 from shoplens.plans.orders import ORDER_IMAGES_SQL
 from shoplens.session import run_dir
 from shoplens.sources import tables
 from shoplens.streaming import collector as SC
 from shoplens.streaming import devices as SD
+from shoplens.streaming import history as SH
 from shoplens.streaming import mirror as SM
 from shoplens.streaming import orders as SO
 from shoplens.streaming.append import read_appended
@@ -122,6 +126,21 @@ def live_current_order_amount(spark: SparkSession, base: str) -> DataFrame:
     return SM.current_amounts(spark, root)
 
 
+def order_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every order, with the change that ended it."""
+    root = run_dir(spark, "order_history")
+    run_batches(tables.stream_table(spark, base, tables.BINLOG_ENTRIES), SH.history_writer(root), f"{root}/ckpt/history")
+    return SH.read_history(spark, root)
+
+
+def archive_dau_backfill(spark: SparkSession, base: str, days: Sequence[str] = BACKFILL_DAYS) -> DataFrame:
+    """Closed days of the daily-device table rebuilt from the collector's text archive."""
+    root = run_dir(spark, "archive_backfill")
+    run_collector(spark, base, root)
+    DT.backfill_from_archive(spark, f"{root}/archive", days, f"{root}/devices")
+    return DT.read_archived_devices(spark, f"{root}/devices", days)
+
+
 def run_collector(spark: SparkSession, base: str, root: str, topic_format: str = "parquet",
                   topic_options: dict | None = None) -> None:
     """Validate, stamp, publish and archive the log lines since the last run."""
@@ -212,3 +231,28 @@ FROM current_orders
 WHERE regexp_full_match(create_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 GROUP BY 1
 """
+
+ORDER_HISTORY_SQL = r"""
+WITH changes AS (
+  SELECT entry_id, logged_at, event_type, CAST(generate_subscripts(rows, 1) - 1 AS INTEGER) AS row_pos, unnest(rows) AS img
+  FROM (SELECT DISTINCT ON (entry_id) * FROM binlog_entries
+        WHERE entry_type = 'ROWDATA' AND table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE'))
+),
+named AS (SELECT *, (list_filter(img, lambda p: p.name = 'id'))[1].value AS id FROM changes),
+linked AS (
+  SELECT *, lead(entry_id) OVER w AS next_entry_id, lead(logged_at) OVER w AS valid_to
+  FROM named WHERE length(id) > 0 WINDOW w AS (PARTITION BY id ORDER BY entry_id, row_pos)
+)
+SELECT id, entry_id, row_pos, logged_at AS valid_from, next_entry_id, valid_to,
+  (list_filter(img, lambda p: p.name = 'user_id'))[1].value AS user_id,
+  (list_filter(img, lambda p: p.name = 'consignee'))[1].value AS consignee,
+  substr((list_filter(img, lambda p: p.name = 'consignee_tel'))[1].value, 1, 3) || '********' AS consignee_tel,
+  (list_filter(img, lambda p: p.name = 'order_status'))[1].value AS order_status,
+  (list_filter(img, lambda p: p.name = 'payment_way'))[1].value AS payment_way,
+  (list_filter(img, lambda p: p.name = 'delivery_address'))[1].value AS delivery_address,
+  (list_filter(img, lambda p: p.name = 'province_id'))[1].value AS province_id,
+  CAST(TRY_CAST((list_filter(img, lambda p: p.name = 'total_amount'))[1].value AS DECIMAL(38, 18)) AS DOUBLE) AS total_amount,
+  (list_filter(img, lambda p: p.name = 'create_time'))[1].value AS create_time,
+  (list_filter(img, lambda p: p.name = 'operate_time'))[1].value AS operate_time
+FROM linked WHERE event_type <> 'DELETE'
+"""

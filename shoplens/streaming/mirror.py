@@ -8,6 +8,8 @@ batches so far into one, which later readers start from.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +34,10 @@ def latest_images(images: DataFrame) -> DataFrame:
     return images.groupBy("id").agg(newest).select("id", "newest.*")
 
 
-def order_changes(entries: DataFrame) -> DataFrame:
-    """Every inserted, updated or deleted order image, phones masked."""
-    images = C.changed_images(entries, C.ORDER_TABLE, [C.INSERT, C.UPDATE, C.DELETE])
-    return images.select("entry_id", "row_pos", "event_type", *C.image_columns(["id", *AS_GIVEN]),
+def order_changes(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every inserted, updated or deleted order image, phones masked; ``keep`` names columns of its entry to keep."""
+    images = C.changed_images(entries, C.ORDER_TABLE, [C.INSERT, C.UPDATE, C.DELETE], keep)
+    return images.select("entry_id", "row_pos", "event_type", *keep, *C.image_columns(["id", *AS_GIVEN]),
                          V.mask_prefix(C.image_value("consignee_tel")).alias("consignee_tel"),
                          V.parse_amount(C.image_value("total_amount")).alias("amount"))
 
