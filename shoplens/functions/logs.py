@@ -5,29 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space at the ends and one leading byte-order mark are not part of the body.
-_AROUND = r"^\s*\x{FEFF}?\s*|\s+$"
+_SPACE = " \t\n\x0b\f\r"
 
 
 def clean_body(body: Column) -> Column:
     """The body without a leading byte-order mark and the white space around it."""
-    return F.regexp_replace(body, _AROUND, "")
+    return F.regexp_replace(F.rtrim(body, F.lit(_SPACE)), r"^\s*\x{FEFF}?\s*", "")
 
 
-def parse_line(body: Column) -> Column:
-    """The body followed by its own hash, parsed as a JSON array; see ``only_object``."""
-    clean = clean_body(body)
-    return F.try_parse_json(F.concat(F.lit("["), clean, F.lit(',"'), F.sha1(clean), F.lit('"]')))
+def parse_marked(clean: Column, mark: Column) -> Column:
+    """The cleaned body followed by a mark, parsed as a JSON array; see ``only_object``."""
+    return F.try_parse_json(F.concat(F.lit("["), clean, F.lit(',"'), mark, F.lit('"]')))
 
 
-def only_object(parsed: Column, body: Column) -> Column:
+def only_object(parsed: Column, clean: Column, mark: Column) -> Column:
     """The body as a VARIANT when it is one JSON object and nothing else, else null.
 
     The parser stops after the first value, so whatever closes the array early
-    or adds a value to it keeps the hash out of the second place.
+    or adds a value to it keeps the mark, a hash of the body, out of the second place.
     """
-    clean = clean_body(body)
-    alone = F.try_variant_get(parsed, "$[1]", "string") == F.sha1(clean)
+    alone = F.try_variant_get(parsed, "$[1]", "string") == mark
     return F.when(clean.startswith("{") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
@@ -62,15 +59,34 @@ def is_startup_topic(v: Column) -> Column:
     return F.coalesce(json_string(v, "type") == F.lit("startup"), F.lit(False))
 
 
+# A key of an object without escapes, and the top-level time with its value.
+_KEY = r'"[^"]*"\s*:'
+_TS = r'"ts"\s*:'
+_TS_VALUE = _TS + r'\s*(?:"[^"]*"|[^\s,{}\[\]"]+)'
+
+
 def stamp_time(v: Column, body: Column, ts_ms: Column) -> Column:
     """JSON text of the object with ``ts`` replaced by the server time in epoch ms.
 
-    Strings are written from the parsed object ``v``; other values are taken
-    from the ``body``, where 1.0 is still 1.0.  The last of repeated keys
-    counts.  Key order is not kept.
+    A flat object on one line, without escapes or repeated keys, keeps its
+    text, so its numbers keep all their digits.  Any other is written anew.
+    """
+    clean, stamp = clean_body(body), F.concat(F.lit('"ts":'), ts_ms.cast("string"))
+    keys = F.size(F.try_variant_get(v, "$", "map<string,variant>"))
+    as_written = ~clean.rlike(r"[\\\n\r]") & (F.regexp_count(clean, F.lit(_KEY)) == keys)
+    return (F.when(as_written & clean.rlike(_TS_VALUE), F.regexp_replace(clean, F.lit(_TS_VALUE), stamp))
+            .when(as_written & ~clean.rlike(_TS), F.concat(F.lit("{"), stamp, F.when(keys > 0, ",").otherwise(""), F.substr(clean, F.lit(2))))
+            .otherwise(_rewritten(v, clean, stamp)))
+
+
+def _rewritten(v: Column, clean: Column, stamp: Column) -> Column:
+    """The object written anew with the stamp, without the order of its keys.
+
+    Strings are written from the parsed object; other values are taken from
+    the text, where 1.0 is still 1.0.  The last of repeated keys counts.
     """
     parsed = F.try_variant_get(v, "$", "map<string,variant>")
-    written = F.map_entries(F.from_json(clean_body(body), "map<string,string>"))
+    written = F.map_entries(F.from_json(clean, "map<string,string>"))
 
     def field(key: Column, value: Column) -> Column:
         text = F.element_at(F.filter(written, lambda e: e["key"] == key), -1)["value"]
@@ -81,8 +97,7 @@ def stamp_time(v: Column, body: Column, ts_ms: Column) -> Column:
 
     kept = F.filter(F.map_entries(parsed), lambda e: e["key"] != F.lit("ts"))
     fields = F.transform(kept, lambda e: field(e["key"], e["value"]))
-    stamp = F.array(F.concat(F.lit('"ts":'), ts_ms.cast("string")))
-    return F.concat(F.lit("{"), F.array_join(F.concat(fields, stamp), ","), F.lit("}"))
+    return F.concat(F.lit("{"), F.array_join(F.concat(fields, F.array(stamp)), ","), F.lit("}"))
 
 
 def typed_fields(v: Column, string_keys: list[str], int_keys: list[str]) -> Column:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import shared_dir
+
 
 def with_last_known(rows: DataFrame, key: str, time: str, ties: Sequence[str], value: Column, name: str) -> DataFrame:
     """Adds ``name``: the last non-null ``value`` of the same key up to and including the row.
@@ -19,7 +21,9 @@ def with_last_known(rows: DataFrame, key: str, time: str, ties: Sequence[str], v
     Rows are ordered by ``time``, then ``ties``.  Keys and times must not be null.
     """
     hour, order = F.date_trunc("hour", F.col(time)), F.struct(time, *ties)
-    rows = rows.withColumn("_hour", hour).withColumn("_value", value)
+    shared_dir(rows.sparkSession)
+    # The rows are read twice, and what they come from (raw log lines, say) only once.
+    rows = rows.withColumn("_hour", hour).withColumn("_value", value).checkpoint()
     so_far = Window.partitionBy(key, "_hour").orderBy(time, *ties).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = rows.groupBy(key, "_hour").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), order)).alias("_end"))

@@ -27,17 +27,24 @@ EVENT_INT_FIELDS = ["pgid", "npgid", "itemid"]
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replaces ``body`` with ``obj`` (the body as a VARIANT object, null when invalid) and adds ``ts``.
 
-    The parse sits inside a one-element generator.  Without it the optimizer
-    copies the parse expression into every filter pushed below the projection,
-    and each body is parsed several times.
+    Each step sits inside a one-element generator.  Without it the optimizer
+    copies the step into every expression that uses its result, and each body
+    is cleaned, hashed and parsed several times.
     """
     others = [c for c in lines.columns if c != "body"]
-    parsed = lines.select("*", F.explode(F.array(L.parse_line(F.col("body")))).alias("parsed"))
-    return parsed.select(*others, L.only_object(F.col("parsed"), F.col("body")).alias("obj")).withColumn(
+    clean, mark = F.col("clean"), F.col("mark")
+    rows = lines.select(*others, _once(L.clean_body(F.col("body"))).alias("clean"))
+    rows = rows.select("*", _once(F.sha1(clean)).alias("mark"))
+    rows = rows.select("*", _once(L.parse_marked(clean, mark)).alias("parsed"))
+    return rows.select(*others, _once(L.only_object(F.col("parsed"), clean, mark)).alias("obj")).withColumn(
         "ts", T.epoch_ms(F.col("received_at"))
     )
 
 
+def _once(value: Column) -> Column:
+    return F.explode(F.array(value))
+
+
 def reject_bad_lines(lines: DataFrame) -> DataFrame:
     """Lines whose body is not one JSON object, exactly as posted."""
     rows = parse_lines(lines.select("line_id", "received_at", "body", F.col("body").alias("posted")))

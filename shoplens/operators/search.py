@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import text as X
 from shoplens.functions import values as V
 from shoplens.operators.ranking import rank_within
+from shoplens.session import shared_dir
 
 K1 = 1.2
 B = 0.75
@@ -320,7 +321,9 @@ def request_pages(requests: DataFrame, sales: DataFrame, tie_break: Sequence[str
     """
     bounds = requests.select("request_id", "start_page", "page_size")
     day_sales = sales.join(requests.select("dt").distinct(), "dt", "left_semi")
-    scores = page_levels(bounds, scored_titles(requests, sales, pattern), day_sales)
+    shared_dir(sales.sparkSession)
+    # The range sort reads its input twice; the scores are not worked out again for that.
+    scores = page_levels(bounds, scored_titles(requests, sales, pattern).checkpoint(), day_sales).checkpoint()
     by_keyword = join_titles(scores, day_sales)
     blank = request_terms(requests, pattern).where(F.col("blank")).select("request_id", "dt")
     by_day = (day_sales.join(blank.select("dt").distinct(), "dt", "left_semi").withColumn("score", F.lit(0.0))
@@ -328,8 +331,8 @@ def request_pages(requests: DataFrame, sales: DataFrame, tie_break: Sequence[str
               .withColumn("request_id", F.lit(None).cast(requests.schema["request_id"].dataType)))
     ranked = rank_within(by_keyword.unionByName(by_day), ["request_id", "dt"], rank_order(tie_break))
     ranked = ranked.withColumn("rank", F.col("rank") + F.col("above")).drop("above")
-    shared = blank.join(ranked.where(F.col("request_id").isNull()).drop("request_id"), "dt")
-    return ranked.where(F.col("request_id").isNotNull()).unionByName(shared).join(bounds, "request_id").where(
-        (F.col("rank") > (F.col("start_page") - 1) * F.col("page_size"))
-        & (F.col("rank") <= F.col("start_page") * F.col("page_size"))
-    )
+    # Each request asks for certain ranks, so rows meet requests on the rank itself.
+    last = F.col("start_page").cast("bigint") * F.col("page_size")
+    asked = bounds.where("page_size >= 1").select("request_id", F.explode(F.sequence(last - F.col("page_size") + 1, last)).alias("rank"))
+    shared = blank.join(asked, "request_id").join(ranked.where(F.col("request_id").isNull()).drop("request_id"), ["dt", "rank"])
+    return ranked.where(F.col("request_id").isNotNull()).join(asked, ["request_id", "rank"]).unionByName(shared)

@@ -55,3 +55,25 @@ def test_new_devices_sum_to_all_devices(spark):
     keys = LG.startup_keys(tables.app_log_lines(spark, sf_dir("0.01")))
     per_day = D.new_devices_per_day(keys).groupBy().sum("new_devices").first()[0]
     assert per_day == keys.select("mid").distinct().count()
+
+
+def test_stamped_lines_keep_their_numbers_and_any_shape(spark):
+    """Made-up bodies: long numbers, missing, nested, repeated, escaped and odd times, and a body over several lines."""
+    import json
+
+    from shoplens.streaming.collector import stamped
+
+    exact = {
+        '{"a":12345678901234567890.123456789,"ts":5,"b":100.00}': '{"a":12345678901234567890.123456789,"ts":0,"b":100.00}',
+        ' {"a":1e400} ': '{"ts":0,"a":1e400}',
+        "{}": '{"ts":0}',
+        '{"ts" : "x, }","a":"b"}': '{"ts":0,"a":"b"}',
+    }
+    same = ['{"a":{"ts":1},"ts":2}', '{"a":{"ts":1}}', '{"ts":{"b":1},"a":[1,"2"]}', '{"ts":[1],"a":null}', '{"a":1,"a":2,"ts":1,"ts":2}',
+            '{"t\\u0073":7,"a":"\\"ts\\":1"}', '{\n"a": 1,\n"ts": 2}', '{":k":1,"b":"x",":ts":2}', '{"a":"$1","b":"ts"}']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate([*exact, *same])], "line_id long, body string").selectExpr(
+        "line_id", "timestamp_millis(0) AS received_at", "body")
+    got = {r.body: r.value for r in stamped(rows).collect()}
+    assert {b: got[b] for b in exact} == exact
+    for body in same:
+        assert json.loads(got[body]) == json.loads(body) | {"ts": 0} and "\n" not in got[body], body
