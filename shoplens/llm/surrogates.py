@@ -56,6 +56,12 @@ ALPHABETS = (
     "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
 )
 
+# First and last letter of other scripts' ranges; letters of these are exchanged within their range.
+SCRIPT_RANGES = (
+    ("Ա", "Ֆ"), ("ա", "ֆ"), ("א", "ת"), ("ا", "غ"), ("ف", "ي"), ("क", "ह"), ("ก", "ฮ"), ("ა", "ჰ"), ("ぁ", "ゖ"), ("ァ", "ヺ"),
+    ("一", "龥"), ("가", "힣"), ("А", "Я"), ("а", "я"),
+)
+
 HEX = ("0123456789", "abcdef")
 
 # After so many clashes the format of short addresses is widened.
@@ -75,8 +81,12 @@ def _draw(seed: Column, place: Column, count: int) -> Column:
 
 
 def _exchanged(char: Column, seed: Column, place: Column, alphabets: tuple[str, ...]) -> Column:
-    """A keyed character from the same alphabet; marks and other scripts stay."""
-    chosen = char
+    """A keyed character from the same alphabet or script; a letter of no listed script becomes a Latin one, and marks stay."""
+    latin = "bcdfghjklmnpqrstvwxyz"
+    chosen = F.when(char.rlike(r"\p{L}"), F.substr(F.lit(latin), _draw(seed, place, len(latin)) + 1, F.lit(1))).otherwise(char)
+    for first, last in SCRIPT_RANGES:
+        code = F.lpad(F.hex(_draw(seed, place, ord(last) - ord(first) + 1) + ord(first)), 4, "0")
+        chosen = F.when(char.between(first, last), F.decode(F.unhex(code), "UTF-16BE")).otherwise(chosen)
     for letters in alphabets:
         chosen = F.when(F.instr(F.lit(letters), char) > 0,
                         F.substr(F.lit(letters), _draw(seed, place, len(letters)) + 1, F.lit(1))).otherwise(chosen)
@@ -168,17 +178,21 @@ def _worded(kind: Column, mention: Column, surrogate: Column) -> Column:
 
 
 def entity_surrogates(mentions: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    """The surrogate of each distinct mention, from rows (mention).
+    """The surrogate of each distinct mention, from rows (mention) or (mention, is_secret).
+
+    A mention that stands where a credential does is one, whatever it looks like.
 
     Mentions of one entity share a surrogate wherever they stand.  Each word of
     a name has its own, so a surname is the same with and without a first name.  Surrogates
     that meet another entity's surrogate, or a real entity, are drawn again
     until all are distinct.  Digit runs that are no valid card number keep
-    their text, as do account numbers with a wrong checksum.  Returns mention, kind,
+    their text, as do account numbers with a wrong checksum.  Returns mention, is_secret, kind,
     surrogate and names, a map of a name's words to theirs (null for other kinds).
     """
     kind, identity = F.col("kind"), F.col("identity")
-    named = mentions.distinct().withColumn("kind", _kind(F.col("mention"))).withColumn("identity", _identity(kind, F.col("mention")))
+    if "is_secret" not in mentions.columns:
+        mentions = mentions.withColumn("is_secret", F.lit(False))
+    named = mentions.distinct().withColumn("kind", F.when(F.col("is_secret"), "secret").otherwise(_kind(F.col("mention")))).withColumn("identity", _identity(kind, F.col("mention")))
     valid = F.when(kind == "card", _luhn_sum(identity) % 10 == 0).when(kind == "iban", _iban_rest(identity) == 1).otherwise(True)
     words = F.regexp_extract_all(_untitled(F.col("mention")), F.lit(ANY_NAME_WORD), F.lit(0))
     named = named.where(valid).withColumn("identity", F.explode(F.when(kind == "name", F.array_distinct(words)).otherwise(F.array(identity))))
@@ -197,11 +211,11 @@ def entity_surrogates(mentions: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
         attempt = F.col("attempt") + F.col("again").cast("int")
         drawn = stored(checked.select("kind", "identity", attempt.alias("attempt"), F.when(
             F.col("again"), _surrogate(kind, identity, attempt, key)).otherwise(F.col("surrogate")).alias("surrogate")), "drawn")
-    parts = (named.join(drawn, ["kind", "identity"]).groupBy("mention", "kind")
+    parts = (named.join(drawn, ["kind", "identity"]).groupBy("mention", "is_secret", "kind")
              .agg(F.map_from_entries(F.collect_list(F.struct("identity", "surrogate"))).alias("parts")))
     mention, names = F.col("mention"), F.when(kind == "name", F.col("parts"))
     title = F.regexp_extract(mention, r"^\p{L}+\.? ", 0)
-    return parts.select("mention", "kind", F.when(kind == "name", F.concat(title, _renamed(_untitled(mention), names))).otherwise(
+    return parts.select("mention", "is_secret", "kind", F.when(kind == "name", F.concat(title, _renamed(_untitled(mention), names))).otherwise(
         _worded(kind, mention, F.map_values("parts")[0])).alias("surrogate"), names.alias("names"))
 
 
@@ -219,9 +233,10 @@ def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     row = [F.col("doc_id").alias("of_doc"), F.xxhash64("text").alias("of_text")]
     holds = _holds_entity(text)
     mentions = stored(docs.where(holds).select(*row, F.explode(F.array_distinct(F.regexp_extract_all(text, pattern, F.lit(0))))
-                                               .alias("mention")), "found")
-    surrogates = stored(entity_surrogates(mentions.select("mention"), key), "surrogates")
-    changes = (mentions.distinct().join(surrogates, "mention").groupBy("of_doc", "of_text")
+                                               .alias("mention"), F.regexp_extract_all(text, F.lit(PATTERNS["secret"]), F.lit(0)).alias("secrets"))
+                      .withColumn("is_secret", F.array_contains("secrets", F.col("mention"))).drop("secrets"), "found")
+    surrogates = stored(entity_surrogates(mentions.select("mention", "is_secret"), key), "surrogates")
+    changes = (mentions.distinct().join(surrogates, ["mention", "is_secret"]).groupBy("of_doc", "of_text")
                .agg(F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("changes"),
                     F.map_from_entries(F.array_distinct(F.flatten(F.collect_list(F.map_entries("names"))))).alias("names_found")))
     between, found = F.split(text, ANY, -1), F.regexp_extract_all(text, pattern, F.lit(0))

@@ -315,3 +315,16 @@ def test_odd_rows_and_empty_tables(odd, labelled, spark):
     for name, (run, count) in runs.items():
         assert (name, run(odd).count()) == (name, count)
         assert (name, run(odd.limit(0)).count()) == (name, 0)
+
+
+def test_no_real_character_of_an_entity_stays_in_any_script(spark):
+    """Made-up addresses, names and passwords: letters of every script change, and a password may look like a card number."""
+    from shoplens.llm.surrogates import with_surrogates
+
+    texts = ["Write to 张三@例子.com now", "Mr Արամ called", "password=1234567890123", "order 1234567890123 shipped", "mail דנה@דואר.com"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in with_surrogates(docs).orderBy("doc_id").collect()]
+    assert not set("张三例子") & set(got[0]) and got[0].startswith("Write to ") and got[0].endswith(".com now")
+    assert "Արա" not in got[1] and got[1].startswith("Mr ") and got[1].endswith(" called")
+    assert "1234567890123" not in got[2] and got[2].startswith("password=")
+    assert got[3] == texts[3] and "דנה" not in got[4]
