@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import LABELS, documents
+from shoplens.llm.tables import LABELS, documents, free_name
 from shoplens.llm.training import fold, labelled_sample
 from shoplens.llm.words import ALPHANUMERIC, Words, mix, pieces, text_bytes, words_of
 from shoplens.sources.tables import read_table
@@ -115,6 +115,7 @@ def fit_sentences(found: Sentences, labels: np.ndarray) -> SentenceModel:
 
     A toxic document's gradient goes to its sentences in proportion to the
     blame they already carry; a clean document's lowers all its sentences.
+    Both classes weigh the same, however many documents they have.
     """
     model = SentenceModel(-6.0, np.zeros(TRAITS))
     if not len(found.trait) or labels.min() == labels.max():
@@ -124,12 +125,13 @@ def fit_sentences(found: Sentences, labels: np.ndarray) -> SentenceModel:
     used, trait = np.unique(found.trait[kept], return_inverse=True)
     sentence = found.sentence[kept]
     weights, bias = np.zeros(len(used)), model.bias
+    share = 1 / (2 * np.bincount(labels, minlength=2))
     fast, slow = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, EPOCHS + 1):
         logits = bias + np.bincount(sentence, weights[trait], minlength=len(found.text))
         p = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
         toxic = 1 - np.exp(np.bincount(found.text, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(labels)))
-        blame = np.where(labels == 1, (1 - toxic) / np.maximum(toxic, 1e-9), -1.0) / len(labels)
+        blame = np.where(labels == 1, (1 - toxic) / np.maximum(toxic, 1e-9), -1.0) * share[labels]
         pull = p * blame[found.text]
         gradient = np.append(np.bincount(trait, pull[sentence], minlength=len(used)) - 1e-5 * weights, pull.sum())
         fast = 0.9 * fast + 0.1 * gradient
@@ -184,7 +186,8 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column | None =
     docs = docs.drop("score", "offending")
     schema = ", ".join(["score double", "offending array<struct<text: string, score: double>>",
                         *(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)])
-    return docs.select(F.col("text").cast("string").alias("scored_text"), *docs.columns).mapInArrow(_scorer(shared), schema)
+    text = F.col("text").cast("string").alias(free_name(docs, "scored_text"))
+    return docs.select(text, *docs.columns).mapInArrow(_scorer(shared), schema)
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
