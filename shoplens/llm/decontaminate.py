@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import BENCHMARK, documents, stored
+from shoplens.llm.tables import BENCHMARK, documents, free_name, stored
 from shoplens.llm.words import ALPHANUMERIC, Words, pieces, shingle_hashes, words_of
 from shoplens.sources.tables import read_table
 
@@ -161,14 +161,15 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents without any window of a benchmark item; rows without a doc_id stay.
+    """Documents without any window of a benchmark item, unchanged.
 
     Each row is judged by its own text, also where rows share a doc_id.
     """
-    row = F.struct(F.col("doc_id").alias("of_doc"), F.xxhash64("text").alias("of_text"))
+    of_doc, of_text = free_name(docs, "of_doc"), free_name(docs, "of_text")
+    row = F.struct(F.col("doc_id").alias(of_doc), F.xxhash64("text").alias(of_text))
     hits = benchmark_hits(docs.select(row.alias("doc_id"), "text"), items)
     found = stored(hits.where("contaminated").select("doc_id.*").distinct(), "contaminated")
-    return docs.join(found, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left_anti")
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(of_doc)) & (F.xxhash64("text") == F.col(of_text)), "left_anti")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

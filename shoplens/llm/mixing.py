@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.ordering import running_sums
-from shoplens.llm.tables import documents, stored
+from shoplens.llm.tables import documents, free_name, stored
 
 # Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -72,23 +72,26 @@ def with_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int
 
     Adds source_size, target and copies (0 to ``epochs``).  Documents without
     a source form a source of their own, last in order.  Empty texts count no
-    words; repeated rows are taken or left together.
+    words; repeated rows are taken or left together.  Columns of the added
+    names are replaced.
     """
     plan = stored(mixing_plan(docs.select("doc_id", "text", "source"), weights, epochs), "plan")
-    plan = plan.select(*[F.col(c).alias(f"plan_{c}") for c in plan.columns])
-    once_more = F.coalesce(_order_key() < F.col("plan_cut"), F.lit(True)) & (
-        F.col("plan_target") > F.col("plan_repeats") * F.col("plan_source_size"))
+    of_plan = {c: free_name(docs, f"plan_{c}") for c in plan.columns}
+    source, source_size, target, repeats, cut = map(F.col, of_plan.values())
+    once_more = F.coalesce(_order_key() < cut, F.lit(True)) & (target > repeats * source_size)
     return (docs.drop("source_size", "target", "copies")
-            .join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
-            .withColumn("copies", F.col("plan_repeats") + once_more.cast("bigint"))
-            .withColumnsRenamed({"plan_source_size": "source_size", "plan_target": "target"})
-            .drop("plan_source", "plan_repeats", "plan_cut"))
+            .join(plan.withColumnsRenamed(of_plan), F.col("source").eqNullSafe(source))
+            .withColumns({"source_size": source_size, "target": target, "copies": repeats + once_more.cast("bigint")})
+            .drop(*of_plan.values()))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    return (with_copies(docs).where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
-            .select(docs.columns))
+    """Documents as often as the mix takes them, with all their columns unchanged."""
+    added = ("source_size", "target", "copies")
+    own = {c: free_name(docs, c) for c in docs.columns if c.lower() in added}
+    return (with_copies(docs.withColumnsRenamed(own)).where("copies > 0")
+            .withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).drop(*added)
+            .withColumnsRenamed({aside: c for c, aside in own.items()}).select(docs.columns))
 
 
 def mixed_words(spark: SparkSession, base: str) -> DataFrame:

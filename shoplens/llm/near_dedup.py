@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
-from shoplens.llm.tables import documents, passing_tables, stored
+from shoplens.llm.tables import documents, free_name, passing_tables, stored
 from shoplens.llm.words import SPACED, mix, pieces, shingle_set, words_of
 
 SHINGLE_WORDS = 5
@@ -209,21 +209,22 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Different texts under one doc_id are documents of their own.  Of rows that
     repeat both one stays; rows without a doc_id all stay.
     """
-    keyed = docs.withColumn("near_text", F.xxhash64("text"))
-    copies = stored(keyed.where("doc_id is not null").groupBy("doc_id", "near_text").count(), "copies")
+    near_text, near_key = free_name(docs, "near_text"), free_name(docs, "near_key")
+    keyed = docs.withColumn(near_text, F.xxhash64("text"))
+    copies = stored(keyed.where("doc_id is not null").groupBy("doc_id", near_text).count(), "copies")
     if copies.groupBy("doc_id").count().where("count > 1").isEmpty():
-        keyed = keyed.withColumn("near_key", F.col("doc_id").cast("bigint"))
+        keyed = keyed.withColumn(near_key, F.col("doc_id").cast("bigint"))
     else:
         # Numbers in order of doc_id tell the texts apart.
-        keys = stored(copies.select("doc_id", "near_text").orderBy(F.col("doc_id").cast("bigint"), "near_text")
-                      .withColumn("near_key", F.monotonically_increasing_id()), "keys")
-        keyed = stored(keyed.join(keys, ["doc_id", "near_text"], "left"), "keyed")
-    found = stored(near_duplicates(keyed.select(F.col("near_key").alias("doc_id"), "text")), "components")
-    kept = keyed.join(found.where(~F.col("kept")).select(F.col("doc_id").alias("near_key")).distinct(), "near_key", "left_anti")
-    repeated = copies.where("count > 1").select("doc_id", "near_text")
+        keys = stored(copies.select("doc_id", near_text).orderBy(F.col("doc_id").cast("bigint"), near_text)
+                      .withColumn(near_key, F.monotonically_increasing_id()), "keys")
+        keyed = stored(keyed.join(keys, ["doc_id", near_text], "left"), "keyed")
+    found = stored(near_duplicates(keyed.select(F.col(near_key).alias("doc_id"), "text")), "components")
+    kept = keyed.join(found.where(~F.col("kept")).select(F.col("doc_id").alias(near_key)).distinct(), near_key, "left_anti")
+    repeated = copies.where("count > 1").select("doc_id", near_text)
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    same = ["doc_id", "near_text"]
+    same = ["doc_id", near_text]
     single = kept.join(repeated, same, "left_semi").dropDuplicates(same)
     return kept.join(repeated, same, "left_anti").select(docs.columns).unionByName(single.select(docs.columns))
 

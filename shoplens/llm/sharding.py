@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.ordering import running_sums
-from shoplens.llm.tables import documents, stored
+from shoplens.llm.tables import documents, free_name, stored
 
 SHARDS = 40
 ROW_BYTES = 16
@@ -137,13 +137,14 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def with_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Add the column shard to whole documents; see ``shard_rows``."""
+    """Add the column shard to whole documents, in place of one of that name; see ``shard_rows``."""
     docs = docs.drop("shard")
+    of_doc, of_text = free_name(docs, "of_doc"), free_name(docs, "of_text")
     placed = (shard_rows(docs, shards).groupBy("doc_id", "text_hash").agg(F.min("shard").alias("shard"))
-              .select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "shard"))
+              .select(F.col("doc_id").alias(of_doc), F.col("text_hash").alias(of_text), "shard"))
     text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return (docs.join(placed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (text_hash == F.col("of_text")))
-            .drop("of_doc", "of_text"))
+    return (docs.join(placed, F.col("doc_id").eqNullSafe(F.col(of_doc)) & (text_hash == F.col(of_text)))
+            .drop(of_doc, of_text))
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:

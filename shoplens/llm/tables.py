@@ -19,6 +19,14 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, DOCUMENTS)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores as tell it from the columns of a frame."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 # Folders written within each open ``passing_tables`` block.
 _PASSING: list[list[str]] = []
 

@@ -20,8 +20,8 @@ _BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE_FACTORS = _RNG.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
 
 # Words are runs of bytes other than ASCII white space.
 SPACED = np.ones(256, dtype=bool)
@@ -84,7 +84,7 @@ class Words:
 def spans_of(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lower-cased bytes (A-Z) of several texts, the spans of their words, and each text's range of words."""
     data, offsets = text_bytes(column)
-    data = _LOWER[data]
+    data = LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = word_bytes[data]
     before = np.zeros(len(data) + 1, dtype=bool)

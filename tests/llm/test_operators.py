@@ -302,6 +302,36 @@ def test_classifiers_on_held_out_documents(labelled, score, label):
         assert all(re.search("grobble|snarfy", s.text.lower()) for r in rows for s in r.offending)
 
 
+def test_random_letters_are_no_good_text(labelled, spark):
+    """Good texts score high, and the same texts with made-up consonants for all small letters score low."""
+    docs, labels = labelled
+    rng = random.Random(2)
+    good = [r.text for r in docs.where("doc_id % 5 = 1").limit(40).collect()]
+    salad = [re.sub("[a-zà-ÿ]", lambda _: rng.choice("bcdfghjklmnpqrstvwxz"), text) for text in good]
+    rows = spark.createDataFrame([(1000 + i, text) for i, text in enumerate(good + salad)], "doc_id long, text string")
+    scores = {r.doc_id - 1000: r.score for r in quality.with_quality(docs.union(rows), labels).where("doc_id >= 1000").collect()}
+    assert min(scores[i] for i in range(40)) > quality.ACCEPTED_SCORE > max(scores[i] for i in range(40, 80))
+
+
+def test_columns_of_the_caller_stay_as_they_are(corpus, labelled, spark):
+    """Columns named like those that the operators use pass through unchanged."""
+    own = ("score", "scored_text", "source_size", "target", "copies", "plan_target", "of_doc", "of_text", "near_key", "bucket")
+    docs = spark.createDataFrame([r for r in corpus if len(r[1] or "") < 5000], SCHEMA).withColumns(
+        {c: F.concat(F.lit(f"{c} of "), "doc_id") for c in own})
+    items = spark.createDataFrame([("i", corpus[0][1])], "item_id string, text string")
+    before = {r.doc_id: r for r in docs.collect()}
+    runs = {
+        "quality": lambda: quality.good_documents(docs, labelled[1]), "near": lambda: near_dedup.one_of_each(docs),
+        "clean": lambda: decontaminate.clean_documents(docs, items), "mix": lambda: mixing.mixed_documents(docs),
+        "shards": lambda: sharding.with_shards(docs).drop("shard"),
+    }
+    for name, run in runs.items():
+        after = run()
+        assert (name, after.columns) == (name, docs.columns)
+        rows = after.collect()
+        assert rows and all(r == before[r.doc_id] for r in rows), name
+
+
 def test_odd_rows_and_empty_tables(odd, labelled, spark):
     items = spark.createDataFrame([("i", "same row twice same row twice")], "item_id string, text string")
     labels = labelled[1]
