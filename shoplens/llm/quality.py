@@ -23,9 +23,9 @@ ACCEPTED_SCORE = 0.3
 LAYOUT_TERMS = 512
 LETTER_TERMS = 512
 TERMS = LAYOUT_TERMS + LETTER_TERMS
-LAYOUT_WEIGHT = 3.0
+LAYOUT_WEIGHT = 2.0
 TOPICS = 64
-STRANGERS = 1500
+STRANGERS = 500
 NEIGHBOURS = 25
 BLOCK_ROWS = 512
 
