@@ -27,6 +27,7 @@ def with_last_known(rows: DataFrame, key: str, time: str, ties: Sequence[str], v
     so_far = Window.partitionBy(key, "_hour").orderBy(time, *ties).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = rows.groupBy(key, "_hour").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), order)).alias("_end"))
-    carried = hours.select(key, "_hour", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    # One row per key and hour grows with the input, but Spark takes rows from parsed logs for few and would broadcast them.
+    carried = hours.select(key, "_hour", F.last("_end", ignorenulls=True).over(earlier).alias("_carried")).hint("merge")
     return (rows.withColumn(name, F.last("_value", ignorenulls=True).over(so_far)).join(carried, [key, "_hour"])
             .withColumn(name, F.coalesce(name, "_carried")).drop("_hour", "_value", "_carried"))

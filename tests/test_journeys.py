@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators.asof import with_last_known
 from shoplens.operators.ranking import rank_within
 from shoplens.plans import activity as A
 from shoplens.plans import journeys as J
@@ -88,3 +89,12 @@ def test_deep_pages_match_sql(spark, tmp_path, page):
     pages = RQ.serve_search_request_pages(spark, str(tmp_path))
     assert pages.where("request_id = 'blank'").count() == 50
     assert_same_rows(pages, con, RQ.SERVE_SEARCH_REQUEST_PAGES_SQL)
+
+
+def test_values_carried_over_are_not_broadcast(spark):
+    """There is one for every hour of every device, far more than fit the driver, however small the plan takes them to be."""
+    rows = spark.sql("""VALUES ('a', timestamp'2020-01-01 10:05:00', 1, 7), ('a', timestamp'2020-01-01 12:00:00', 2, NULL),
+                        ('b', timestamp'2020-01-01 12:00:00', 3, NULL) AS rows(k, t, n, v)""")
+    got = with_last_known(rows, "k", "t", ["n"], F.col("v"), "last")
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {r.n: r["last"] for r in got.collect()} == {1: 7, 2: 7, 3: None}
