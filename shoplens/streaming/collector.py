@@ -1,6 +1,8 @@
 """The log collector as one stream: validate, stamp server time, route, archive and quarantine.
 
-Each micro-batch is parsed once.  Its three outputs are written with the
+Each micro-batch is parsed once, into a passing table of files: Spark splits
+files into parts of bounded size, while a cached partition is as large as what
+one task has parsed.  Its three outputs are written from there with the
 batch id as the innermost partition and dynamic partition overwrite, so a
 batch replayed after a failure replaces exactly what it wrote before: the
 outputs stay exactly-once without three separate queries parsing the lines.
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import logs as L
 from shoplens.functions import timecols as T
 from shoplens.operators import logs as LG
+from shoplens.session import remove_run_dir, run_dir
 
 PUBLISHED_SCHEMA = "line_id long, ts long, log_date date, value string, topic string, batch_id long"
 QUARANTINE_SCHEMA = "line_id long, received_at timestamp, body string, batch_id long"
@@ -44,8 +47,13 @@ def batch_writer(topics: str, archive: str, quarantine: str, topic_format: str =
     """A ``foreachBatch`` function writing the published lines, the text archive and the quarantine."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = stamped(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        spark, posted = batch.sparkSession, ["received_at", "body"]
+        # Only rejected lines are kept as they were posted.
+        lines = stamped(batch).withColumns({c: F.when(~F.col("valid"), F.col(c)) for c in posted})
+        folder = run_dir(spark, "collector_batch")
         try:
+            lines.write.partitionBy("valid").parquet(f"{folder}/lines")
+            rows = spark.read.schema(lines.schema).parquet(f"{folder}/lines").withColumn("batch_id", F.lit(batch_id).cast("long"))
             valid = rows.where(F.col("valid"))
             if topic_format == "kafka":
                 valid.select("topic", "value").write.format("kafka").options(**(topic_options or {})).save()
@@ -56,6 +64,6 @@ def batch_writer(topics: str, archive: str, quarantine: str, topic_format: str =
             _replace(rows.where(~F.col("valid")).select("line_id", "received_at", "body", "batch_id"), quarantine,
                      ["batch_id"])
         finally:
-            rows.unpersist()
+            remove_run_dir(spark, folder)
 
     return write

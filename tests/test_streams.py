@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import activity as A
 from shoplens.plans import orders as O
 from shoplens.plans import streams as ST
+from shoplens.streaming import collector as SC
 from shoplens.streaming import devices as SD
 from shoplens.streaming import mirror as SM
 from tests.conftest import assert_same_rows, duck, sf_dir
@@ -196,3 +197,19 @@ def test_amounts_survive_an_order_dated_far_ahead(spark, tmp_path):
     assert spark.read.parquet(f"{root}/orders").count() == 3
     got = {r.window_start.year: (r.orders, r.order_amount) for r in ST.live_hourly_order_amount(spark, str(tmp_path)).collect()}
     assert got == {2020: (2, 5.0), 2099: (1, 2.5)}
+
+
+def test_collector_keeps_no_batch_in_memory(spark, tmp_path, monkeypatch):
+    """A cached partition is as large as what one task has parsed; files are read in parts.  The lines are made up."""
+    lines = spark.sql("""VALUES (1L, timestamp'2020-01-01 10:00:00', '{"type":"startup","mid":"a"}'), (2L, timestamp'2020-01-01 11:00:00', '{}'),
+                         (3L, timestamp'2020-01-02 10:00:00', 'no object') AS lines(line_id, received_at, body)""")
+    monkeypatch.setattr(type(lines), "persist", None)
+    monkeypatch.setattr(type(lines), "cache", None)
+    folders = [f"{tmp_path}/{name}" for name in ["topics", "archive", "quarantine"]]
+    write = SC.batch_writer(*folders)
+    for _ in range(2):
+        write(lines, 0)
+    topics, archive, quarantine = (spark.read.format(f).load(path) for f, path in zip(["parquet", "text", "parquet"], folders))
+    assert {(r.line_id, r.topic) for r in topics.collect()} == {(1, "startup"), (2, "event")}
+    assert topics.count() == archive.count() == 2
+    assert [(r.line_id, r.received_at.hour, r.body) for r in quarantine.collect()] == [(3, 10, "no object")]
