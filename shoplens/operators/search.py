@@ -306,16 +306,37 @@ def page_levels(requests: DataFrame, scores: DataFrame, sales: DataFrame) -> Dat
         (F.col("end") > (F.col("start_page") - 1) * F.col("page_size"))
         & (F.col("end") - F.col("rows") < F.col("start_page") * F.col("page_size")))
     wanted = spans.groupBy("request_id").agg(F.min("level").alias("lowest"), F.max("level").alias("highest"),
-                                             F.min(F.col("end") - F.col("rows")).alias("above"))
+                                             F.min(F.col("end") - F.col("rows")).alias("above"),
+                                             F.first(F.col("start_page").cast("bigint") * F.col("page_size")).alias("last"))
     return scores.join(wanted, "request_id").where(level.between(F.col("lowest"), F.col("highest"))).drop("lowest", "highest")
 
 
+def leading_hits(scores: DataFrame, sales: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+    """The rows of each title in ``scores`` that can stand on or before their request's page.
+
+    All rows of a title have the same score, so they keep one order in every
+    request, and a title's n-th row has n - 1 hits before it.  Rows beyond the
+    page's last rank are never joined to the request.
+    """
+    order = [F.col(c).asc_nulls_first() for c in [*TIE_BREAK, *tie_break]]
+    # Places 1, 2-3, 4-7 and so on form groups, so that a request meets only groups that its page reaches.
+    group = F.floor(F.log2(F.col("place"))).cast("int")
+    placed = rank_within(sales.join(scores.select("dt").distinct(), "dt", "left_semi"), ["dt", "sku_name"], order, "place")
+    placed = placed.withColumn("_group", group)
+    reach = scores.withColumn("place", F.col("last") - F.col("above")).withColumn("_of_group", F.explode(F.sequence(F.lit(0), group)))
+    rows = placed.withColumnsRenamed({"dt": "_dt", "sku_name": "_sku_name", "place": "_place"})
+    same = ((F.col("dt") == F.col("_dt")) & F.col("sku_name").eqNullSafe(F.col("_sku_name"))
+            & (F.col("_of_group") == F.col("_group")) & (F.col("_place") <= F.col("place")))
+    return reach.join(rows, same).drop("_dt", "_sku_name", "_place", "_group", "_of_group", "place", "last")
+
+
 def request_pages(requests: DataFrame, sales: DataFrame, tie_break: Sequence[str] = (),
                   pattern: str = X.TOKEN_PATTERN) -> DataFrame:
     """Each request's requested page of ranked hits (requests need start_page >= 1).
 
-    Counts per score level tell which hits can be on the page; only those are
-    ranked, by a range sort in which no task holds all hits of a request.
+    Counts per score level tell which titles can be on the page, and each
+    title's own order tells which of its rows; only those are ranked, by a range
+    sort in which no task holds all hits of a request.
     Blank keywords all rank a day the same way (every score is 0), so each day
     that such a request asks for is ranked once and shared.
     """
@@ -324,7 +345,7 @@ def request_pages(requests: DataFrame, sales: DataFrame, tie_break: Sequence[str
     shared_dir(sales.sparkSession)
     # The range sort reads its input twice; the scores are not worked out again for that.
     scores = page_levels(bounds, scored_titles(requests, sales, pattern).checkpoint(), day_sales).checkpoint()
-    by_keyword = join_titles(scores, day_sales)
+    by_keyword = leading_hits(scores, day_sales, tie_break)
     blank = request_terms(requests, pattern).where(F.col("blank")).select("request_id", "dt")
     by_day = (day_sales.join(blank.select("dt").distinct(), "dt", "left_semi").withColumn("score", F.lit(0.0))
               .withColumn("above", F.lit(0).cast("bigint"))

@@ -110,3 +110,13 @@ def test_search_service_response(spark):
 @pytest.mark.parametrize("base", BASES, ids=IDS)
 def test_request_pages_match_sql(spark, base):
     assert_same_rows(RQ.serve_search_request_pages(spark, base), duck(base), RQ.SERVE_SEARCH_REQUEST_PAGES_SQL)
+
+
+def test_requests_meet_only_rows_that_their_page_can_reach(spark):
+    """Made-up sales of one title: a request for its third page of 2 needs 6 of 1,000 rows, not all of them."""
+    from shoplens.operators import search as S
+
+    sales = spark.range(1000).selectExpr("'d' AS dt", "'phone' AS sku_name", "string(999 - id) AS user_id", "'s' AS sku_id")
+    scores = spark.sql("SELECT 'r' AS request_id, 'd' AS dt, 'phone' AS sku_name, 1.5D AS score, 0L AS above, 6L AS last")
+    got = [r.user_id for r in S.leading_hits(scores, sales).collect()]
+    assert sorted(got) == sorted(map(str, range(1000)))[:6]
