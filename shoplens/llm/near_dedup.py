@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
+from shoplens.llm.membership import split_by_ids
 from shoplens.llm.tables import documents, free_name, passing_tables, stored
 from shoplens.llm.words import SPACED, mix, pieces, shingle_set, words_of
 
@@ -113,8 +114,9 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One text of each wanted node, as (node, text)."""
-    return (docs.join(wanted.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .select(F.col("doc_id").alias("node"), "text"))
+    ids = wanted.select(F.col("node").alias("doc_id")).distinct()
+    near, _ = split_by_ids(docs, "doc_id", ids)
+    return near.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), "text")
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -220,13 +222,15 @@ def one_of_each(docs: DataFrame) -> DataFrame:
                       .withColumn(near_key, F.monotonically_increasing_id()), "keys")
         keyed = stored(keyed.join(keys, ["doc_id", near_text], "left"), "keyed")
     found = stored(near_duplicates(keyed.select(F.col(near_key).alias("doc_id"), "text")), "components")
-    kept = keyed.join(found.where(~F.col("kept")).select(F.col("doc_id").alias(near_key)).distinct(), near_key, "left_anti")
+    copied = found.where(~F.col("kept")).select(F.col("doc_id").alias(near_key)).distinct()
+    doubtful, single = split_by_ids(keyed, near_key, copied)
+    kept = single.unionByName(doubtful.join(copied, near_key, "left_anti"))
     repeated = copies.where("count > 1").select("doc_id", near_text)
     if repeated.isEmpty():
         return kept.select(docs.columns)
     same = ["doc_id", near_text]
-    single = kept.join(repeated, same, "left_semi").dropDuplicates(same)
-    return kept.join(repeated, same, "left_anti").select(docs.columns).unionByName(single.select(docs.columns))
+    one = kept.join(repeated, same, "left_semi").dropDuplicates(same)
+    return kept.join(repeated, same, "left_anti").select(docs.columns).unionByName(one.select(docs.columns))
 
 
 def _shared(index: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import (components, decontaminate, fingerprints, mixing, near_dedup, quality, sharding, substring_dedup,
-                          surrogates, token_counts, toxicity)
+from shoplens.llm import (components, decontaminate, fingerprints, membership, mixing, near_dedup, quality, sharding,
+                          substring_dedup, surrogates, token_counts, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 VOCABULARY = [a + b for a, b in itertools.product(["ka", "lo", "mé", "ri", "Tu"], ["ba", "den", "go", "ß", "7"])]
@@ -80,6 +80,30 @@ def test_texts_under_one_id_are_judged_apart(spark):
     assert sorted(decontaminate.clean_documents(docs, items).collect()) == sorted(rows[:5])
 
 
+def test_rows_are_split_by_ids_before_they_move(spark):
+    rows = spark.range(-5000, 20_000).select(F.when(F.col("id") != 7, F.col("id")).alias("doc_id"), F.lit("own").alias("bits"))
+    ids = spark.range(0, 20_000, 10).union(spark.range(5)).union(spark.sql("SELECT CAST(NULL AS BIGINT)")).toDF("node")
+    wanted = set(range(0, 20_000, 10)) | set(range(5))
+    near, rest = ([r.doc_id for r in part.collect()] for part in membership.split_by_ids(rows, "doc_id", ids))
+    assert len(near) + len(rest) == 25_000 and None in rest and not wanted & set(rest)
+    assert wanted <= set(near) and len(near) < len(wanted) + 50
+
+
+def test_texts_without_a_near_copy_are_not_shuffled(spark):
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 30)) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (300, rows[0][1]), (None, rows[1][1])], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_dedup.one_of_each(docs)
+        assert sorted(kept.collect(), key=str) == sorted([*rows, (None, rows[1][1])], key=str)
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "strategy=broadcast" in plan
+
+
 def test_long_chains_form_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.components(links).collect()}
