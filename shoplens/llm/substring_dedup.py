@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import documents, stored
+from shoplens.llm.membership import split_by_ids
+from shoplens.llm.tables import documents, passing_tables, stored
 from shoplens.llm.words import mix, pieces, text_bytes
 
 PASSAGE_BYTES = 50
@@ -331,17 +332,24 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    sizes = docs.where("doc_id is not null").select("doc_id", "text_hash", F.octet_length("text").cast("bigint").alias("size"))
-    originals = sizes.groupBy("text_hash").agg(F.min("doc_id").alias("original"))
-    copies = stored(sizes.join(originals, "text_hash").where("doc_id > original").distinct(), "copies")
-    copied = copies.groupBy("doc_id").agg(F.collect_set("text_hash").alias("copied"))
-
-    # Every join has all documents on its left and the same key, so their texts are shuffled once.
-    new = F.col("doc_id").isNotNull() & ~F.coalesce(F.array_contains("copied", F.col("text_hash")), F.lit(False))
-    found = (docs.join(copied, "doc_id", "left").select("doc_id", "text", new.alias("new")).mapInArrow(_find_anchors, _ANCHORS)
-             .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-             .mapInArrow(_repeated, "doc_id bigint, at bigint"))
-    wanted = found.groupBy("doc_id").agg(F.collect_set("at").alias("wanted"))
+    with passing_tables(docs.sparkSession):
+        sizes = docs.where("doc_id is not null").select("doc_id", "text_hash", F.octet_length("text").cast("bigint").alias("size"))
+        originals = sizes.groupBy("text_hash").agg(F.min("doc_id").alias("original"))
+        copies = stored(sizes.join(originals, "text_hash").where("doc_id > original").distinct(), "copies", keep=True)
+        copied = copies.groupBy("doc_id").agg(F.collect_set("text_hash").alias("copied"))
+
+        # Only texts that may be copies are moved to find out.  The anchors are
+        # by far the most rows and are gone from disk once the shared ones are known.
+        doubtful, single = split_by_ids(docs, "doc_id", copies.select("doc_id"))
+        new = ~F.coalesce(F.array_contains("copied", F.col("text_hash")), F.lit(False))
+        first = (doubtful.join(copied, "doc_id", "left").select("doc_id", "text", new.alias("new"))
+                 .union(single.select("doc_id", "text", F.col("doc_id").isNotNull())))
+        found = (first.mapInArrow(_find_anchors, _ANCHORS)
+                 .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+                 .mapInArrow(_repeated, "doc_id bigint, at bigint"))
+        wanted = stored(found.groupBy("doc_id").agg(F.collect_set("at").alias("wanted")), "wanted", keep=True)
+
+    # Both joins have all documents on their left and the same key, so their texts are shuffled once.
     segments = (docs.join(wanted, "doc_id", "left").select("doc_id", "text_hash", "text", "wanted")
                 .mapInArrow(_cut_segments, _SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc_id"))
     whole = copies.where(F.col("size") >= PASSAGE_BYTES).select(

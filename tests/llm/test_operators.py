@@ -152,6 +152,11 @@ def test_repeated_passages(docs, corpus):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == passages_removed(corpus)
 
 
+def test_anchors_are_off_the_disk_before_passages_are_cut(docs):
+    plan = substring_dedup.without_repeated_passages(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_cut_segments" in plan and "_find_anchors" not in plan
+
+
 @pytest.mark.parametrize("limit", [substring_dedup.SORTED_BYTES, 150])
 def test_an_anchor_is_sorted_in_turns(limit, monkeypatch):
     """One line stands between different words in many documents, so its anchors have more segments than fit a sort."""
