@@ -30,8 +30,10 @@ def test_refresh_reads_stored_tables_and_only_changed_days_are_summarised(spark,
     root = str(tmp_path)
     R.store_days(spark, sf_dir("0.001"), root)
     before = {r.id: r for r in R.refresh(spark, root, DAY).collect()}
-    plan = R.refresh(spark, root, DAY)._jdf.queryExecution().executedPlan().toString()
-    assert "body" not in plan and "rows" not in plan.split("ReadSchema", 1)[1] and f"{root}/hours" in plan
+    figures = R.refresh(spark, root, DAY)
+    plan = figures._jdf.queryExecution().executedPlan().toString()
+    assert "body" not in plan and "rows" not in plan.split("ReadSchema", 1)[1]
+    assert any(f"{root}/hours/" in path for path in figures.inputFiles())
     # Two late devices: one was active the day before, the other is made up.
     devices = spark.read.parquet(f"{root}/devices")
     known = devices.where("log_date = date'2025-06-09'").join(devices.where(F.col("log_date") == DAY), "mid", "left_anti").first().mid
